@@ -55,10 +55,20 @@ from lakeload.sources.files import (
 
 log = logging.getLogger(__name__)
 
-AUDIT_SCHEMA = T.StructType.fromDDL(
-    "path string, length bigint, modified timestamp, period string, total_rows bigint, "
-    "valid_rows bigint, invalid_rows bigint, status int, error string, loaded_at timestamp, "
-    "run_id string"
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modified", T.TimestampType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("total_rows", T.LongType()),
+        T.StructField("valid_rows", T.LongType()),
+        T.StructField("invalid_rows", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+    ]
 )
 
 # Longest error text kept in an audit row.

@@ -153,3 +153,113 @@ def range_source(spark: SparkSession, folder: str, partitions: int = 8) -> DataF
     """One id per person row, 0 to n - 1, spread over ``partitions`` partitions."""
     n = read_table(spark, folder, "people").count()
     return _range_source(spark, n, partitions)
+
+
+# Expected rows of the reports, in DuckDB SQL over the same tables registered as views
+# under their names. The tests compare each report with its statement.
+
+DIGITS_SQL = "regexp_replace({c}, '[^0-9]', '', 'g')"
+BAND_SQL = (
+    "CASE WHEN {t} BETWEEN 1 AND 30 THEN 'Nesse estilo você é do tipo que se conecta com as músicas que você escuta' "
+    "WHEN {t} > 31 THEN 'Nesse estilo você é do tipo, quanto mais variedade melhor' ELSE '----' END"
+)
+
+TOTALS_BY_CATEGORY_SQL = """
+SELECT p.name, p.cpf, l.style, substring(l.dat_ref, 1, 4) AS year,
+       sum(TRY_CAST(trim(l.number_music) AS DOUBLE)) AS total,
+       count(l.number_music) AS playlists
+FROM people p JOIN playlists l ON p.cpf = l.user_id
+GROUP BY p.name, p.cpf, l.style, substring(l.dat_ref, 1, 4)
+"""
+
+LABEL_BANDS_SQL = f"""
+SELECT name, cpf, style, year, total, {BAND_SQL.format(t="total")} AS perfil
+FROM ({TOTALS_BY_CATEGORY_SQL}) t
+"""
+
+JOIN_USER_ACTIVITY_SQL = """
+SELECT p.name, p.cpf, l.style, l.dat_ref, l.number_music
+FROM people p JOIN playlists l ON p.cpf = l.user_id
+"""
+
+FILTER_YEAR_SQL = "SELECT * FROM playlists WHERE substring(dat_ref, 1, 4) = '2022'"
+
+FILTER_EQUALS_SQL = "SELECT * FROM people WHERE age = '40'"
+
+PROJECT_COLUMNS_SQL = "SELECT name, age, cpf, dat_ref, timestamp_ing FROM people"
+
+STAMP_LOAD_TIME_SQL = (
+    "SELECT user_id, style, dat_ref, TIMESTAMPTZ '2025-02-01 00:00:00+00' AS load_time FROM playlists"
+)
+
+STAMP_DATE_KEYS_SQL = """
+SELECT timestamp_ing,
+       strftime(timestamp_ing AT TIME ZONE 'UTC', '%Y-%m-%d') AS day_dash,
+       strftime(timestamp_ing AT TIME ZONE 'UTC', '%Y%m%d') AS day,
+       strftime(timestamp_ing AT TIME ZONE 'UTC', '%Y%m') AS month,
+       strftime(timestamp_ing AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S') AS stamp
+FROM playlists
+"""
+
+CLEAN_TAX_ID_SQL = f"SELECT cpf, {DIGITS_SQL.format(c='cpf')} AS cpf_tratado FROM contacts"
+
+STRIP_TAX_ID_PUNCTUATION_SQL = "SELECT cpf, translate(cpf, '-.', '') AS cpf_tratado FROM contacts"
+
+STRIP_PHONE_PUNCTUATION_SQL = "SELECT telefone, translate(telefone, '-. ()', '') AS telefone_tratado FROM contacts"
+
+_PHONE_BOUNDED = (
+    "CASE WHEN length(d) > 11 THEN substring(d, 1, 2) || regexp_replace(substring(d, 3, 11), '^0+', '') "
+    "ELSE regexp_replace(d, '^0+', '') END"
+)
+_PHONE_DEFAULT = (
+    "CASE WHEN length(d) > 11 THEN substring(z, 1, 2) || regexp_replace(substring(z, 3), '^0+', '') ELSE z END"
+)
+
+CLEAN_PHONE_BOUNDED_SQL = f"""
+SELECT telefone, {_PHONE_BOUNDED} AS telefone_tratado
+FROM (SELECT telefone, {DIGITS_SQL.format(c='telefone')} AS d FROM contacts)
+"""
+
+CLEAN_PHONE_SQL = f"""
+SELECT telefone, {_PHONE_DEFAULT} AS telefone_tratado
+FROM (SELECT telefone, d, regexp_replace(d, '^0+', '') AS z
+      FROM (SELECT telefone, {DIGITS_SQL.format(c='telefone')} AS d FROM contacts))
+"""
+
+CLEANSE_CONTACTS_DEFAULT_SQL = f"""
+SELECT cpf, {DIGITS_SQL.format(c='cpf')} AS cpf_tratado, telefone, {_PHONE_DEFAULT} AS telefone_tratado
+FROM (SELECT cpf, telefone, d, regexp_replace(d, '^0+', '') AS z
+      FROM (SELECT cpf, telefone, {DIGITS_SQL.format(c='telefone')} AS d FROM contacts))
+"""
+
+REGEX_REPLACE_SQL = r"SELECT name, regexp_replace(name, '[ \t\n\x0B\f\r]+', ' ', 'g') AS name_clean FROM people"
+
+SQL_QUERY_SQL = "SELECT user_id, style, number_music FROM playlists WHERE style = 'rock'"
+
+STAGED_VIEW_SQL = "SELECT user_id, style, dt_ing FROM playlists WHERE dt_ing LIKE '2024%'"
+
+RANGE_SOURCE_SQL = "SELECT unnest(generate_series(0, (SELECT count(*) - 1 FROM people))) AS id"
+
+YEARLY_PROFILE_ORDERS_SQL = f"""
+SELECT c.c_name AS name, c.c_custkey AS custkey, p.p_type AS style,
+       sum(l.l_quantity) AS total, count(l.l_quantity) AS lines,
+       {BAND_SQL.format(t="sum(l.l_quantity)")} AS perfil, '1997' AS year_month
+FROM lineitem l
+JOIN orders o ON l.l_orderkey = o.o_orderkey
+JOIN part p ON l.l_partkey = p.p_partkey
+JOIN customer c ON c.c_custkey = o.o_custkey
+WHERE o.o_orderdate >= DATE '1997-01-01' AND o.o_orderdate < DATE '1998-01-01'
+GROUP BY c.c_name, c.c_custkey, p.p_type
+"""
+
+YEARLY_PROFILE_CLEAN_IDS_SQL = f"""
+SELECT p.name, {DIGITS_SQL.format(c='p.cpf')} AS cpf, l.style,
+       sum(TRY_CAST(trim(l.number_music) AS DOUBLE)) AS number_all_music_by_style,
+       count(l.number_music) AS number_playlist_used_by_style,
+       {BAND_SQL.format(t="sum(TRY_CAST(trim(l.number_music) AS DOUBLE))")} AS perfil,
+       '2022' AS year_month, '2022' AS dat_partition
+FROM people p JOIN playlists l
+  ON {DIGITS_SQL.format(c='p.cpf')} = {DIGITS_SQL.format(c='l.user_id')} AND {DIGITS_SQL.format(c='p.cpf')} <> ''
+WHERE l.dat_ref LIKE '2022%'
+GROUP BY p.name, {DIGITS_SQL.format(c='p.cpf')}, l.style
+"""

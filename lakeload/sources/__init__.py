@@ -4,6 +4,8 @@ from lakeload.sources.files import (
     CORRUPT_COLUMN,
     SOURCE_COLUMN,
     decoded_file_path,
+    feed_paths,
+    feed_records,
     file_manifest,
     file_name_of,
     period_of,
@@ -23,6 +25,8 @@ __all__ = [
     "CORRUPT_COLUMN",
     "SOURCE_COLUMN",
     "decoded_file_path",
+    "feed_paths",
+    "feed_records",
     "file_manifest",
     "file_name_of",
     "period_of",

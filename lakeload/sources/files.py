@@ -321,3 +321,31 @@ def read_for_table(
     return read_records(
         spark, paths, schema, sep=sep, header=header, encoding=encoding, corrupt_column=corrupt_column
     )
+
+
+def feed_records(
+    spark: SparkSession,
+    root: str,
+    match: str,
+    schema: T.StructType | str,
+    sep: str = ";",
+    header: bool = True,
+    encoding: str = "UTF-8",
+    quote: str = '"',
+) -> DataFrame:
+    """Records of every file under ``root`` whose relative path contains ``match``.
+
+    The listing (paths only) decides which files are scanned, so other feeds beside them
+    are never opened. Each record carries its file's relative path in ``source_file``.
+    """
+    files = file_manifest(spark, root, match).where(F.col("matched"))
+    paths = [r["file_path"] for r in files.select("file_path").collect()]
+    return read_records(
+        spark, paths, schema, sep=sep, header=header, encoding=encoding, quote=quote, root=root, with_source=True
+    )
+
+
+def feed_paths(spark: SparkSession, root: str, match: str) -> list[str]:
+    """Qualified paths of the files under ``root`` whose relative path contains ``match``."""
+    files = file_manifest(spark, root, match).where(F.col("matched"))
+    return [r["file_path"] for r in files.select("file_path").collect()]
