@@ -6,6 +6,7 @@ from lakeload.sinks.writes import (
     archive_raw_lines,
     archive_valid_rows,
     conform_to_table,
+    partition_columns,
     export_files,
     export_repartitioned,
     overwrite_dynamic,
@@ -20,6 +21,7 @@ __all__ = [
     "archive_raw_lines",
     "archive_valid_rows",
     "conform_to_table",
+    "partition_columns",
     "export_files",
     "export_repartitioned",
     "overwrite_dynamic",

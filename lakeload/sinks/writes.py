@@ -29,6 +29,18 @@ def conform_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFram
     return df.select(*[F.col(quote_identifier(c)).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target)])
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _grouped_for_write(spark: SparkSession, df: DataFrame, table: str, rebalance: bool) -> DataFrame:
+    """Ask adaptive execution to gather each partition's rows into few tasks before a
+    partitioned write, so each task writes one file per partition instead of one per
+    partition it happens to touch. Skewed partitions are still split across tasks."""
+    parts = partition_columns(spark, table) if rebalance else []
+    return df.hint("rebalance", *parts) if parts else df
+
+
 def overwrite_partition(
     spark: SparkSession,
     df: DataFrame,
@@ -57,14 +69,15 @@ def overwrite_partition(
     )
 
 
-def overwrite_dynamic(spark: SparkSession, df: DataFrame, table: str) -> None:
+def overwrite_dynamic(spark: SparkSession, df: DataFrame, table: str, rebalance: bool = True) -> None:
     """Write ``df`` by position, replacing only the partitions its rows hold.
 
     Rows are routed by the partition columns, which come last in table order. An
     unpartitioned table is replaced whole.
     """
+    rows = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
     with dynamic_partition_overwrite(spark):
-        conform_to_table(spark, df, table).write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
 
 
 def rewrite_table(spark: SparkSession, query: DataFrame, table: str) -> None:
@@ -73,9 +86,10 @@ def rewrite_table(spark: SparkSession, query: DataFrame, table: str) -> None:
     overwrite_dynamic(spark, query, table)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, table: str) -> None:
+def append_rows(spark: SparkSession, df: DataFrame, table: str, rebalance: bool = True) -> None:
     """Append ``df``'s rows by position; existing rows stay."""
-    conform_to_table(spark, df, table).write.insertInto(table, overwrite=False)
+    rows = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
+    rows.write.insertInto(table, overwrite=False)
 
 
 def export_files(
