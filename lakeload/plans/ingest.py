@@ -71,6 +71,16 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+_LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modified", T.TimestampType()),
+        T.StructField("period", T.StringType()),
+    ]
+)
+
 # Longest error text kept in an audit row.
 _ERROR_CHARS = 2000
 
@@ -194,11 +204,15 @@ def ingest_files(
     target = spark.table(spec.table)
     business = [f.name for f in _read_schema(spark, spec).fields if f.name != CORRUPT_COLUMN]
 
-    listed = files.select("path", "file_path", "length", "modified").withColumn(
-        "period", period_of(file_name_of(F.col("path")))
-    )
     # One row per file: the listing is metadata, like the file index Spark keeps anyway.
-    file_rows = listed.collect()
+    # It is fixed here, because the pending set is a query over the audit table that this
+    # run appends to at the end.
+    file_rows = (
+        files.select("path", "file_path", "length", "modified")
+        .withColumn("period", period_of(file_name_of(F.col("path"))))
+        .collect()
+    )
+    listed = spark.createDataFrame(file_rows, _LISTING_SCHEMA)
     if not file_rows:
         audit = spark.createDataFrame(
             [(None, None, None, None, 0, 0, 0, status_without_files, None, as_of, run_id)], AUDIT_SCHEMA
@@ -270,7 +284,9 @@ def ingest_directory(
     as_of = as_of or now_utc()
     ensure_audit_table(spark, spec.audit_table)
     manifest = file_manifest(spark, spec.landing_root, spec.file_match)
-    pending = pending_files(manifest, spark.table(spec.audit_table))
+    # Rows of this same run id do not count: repeating a run repeats all of its work.
+    earlier = spark.table(spec.audit_table).where(F.col("run_id") != run_id)
+    pending = pending_files(manifest, earlier)
     counts = manifest.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("matched")).alias("m")).first()
     empty_status = FAILED if counts["n"] > 0 and counts["m"] == 0 else NO_DATA
     return ingest_files(spark, spec, pending, run_id, as_of, status_without_files=empty_status)
