@@ -22,6 +22,7 @@ def spark(work_dir):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.warehouse.dir", os.path.join(work_dir, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(work_dir, "checkpoint"))
         .getOrCreate()
