@@ -12,6 +12,7 @@ from lakeload.sources.files import (
     read_delimited,
     read_drop_malformed,
     read_for_table,
+    read_json_records,
     read_records,
     read_text_lines,
     read_untyped,
@@ -34,6 +35,7 @@ __all__ = [
     "read_delimited",
     "read_drop_malformed",
     "read_for_table",
+    "read_json_records",
     "read_records",
     "read_text_lines",
     "read_untyped",

@@ -155,6 +155,7 @@ def read_records(
     corrupt_column: str = CORRUPT_COLUMN,
     root: str | None = None,
     with_source: bool = False,
+    parse_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Delimited records with the schema's columns plus a corrupt-record column.
 
@@ -184,6 +185,7 @@ def read_records(
         .load(paths)
     )
     options = {
+        **(parse_options or {}),
         "sep": sep,
         "quote": quote,
         "escape": escape,
@@ -213,23 +215,25 @@ def read_with_options(
     column is added when the schema lacks it. Delimited text goes through
     :func:`read_records`, so the valid/invalid split never depends on later projections.
     """
-    opts = {k.lower(): v for k, v in (options or {}).items()}
-    opts.pop("mode", None)
+    opts = {k: v for k, v in (options or {}).items() if k.lower() != "mode"}
     schema = _schema_of(schema)
     if fmt == "csv":
-        def flag(v):
-            return str(v).lower() == "true"
+        lower = {k.lower(): str(v) for k, v in opts.items()}
+        handled = {"sep", "delimiter", "header", "encoding", "charset", "quote", "escape", "columnnameofcorruptrecord"}
         return read_records(
             spark,
             paths,
             schema,
-            sep=opts.get("sep", opts.get("delimiter", ",")),
-            header=flag(opts.get("header", "false")),
-            encoding=opts.get("encoding", opts.get("charset", "UTF-8")),
-            quote=opts.get("quote", '"'),
-            escape=opts.get("escape", "\\"),
+            sep=lower.get("sep", lower.get("delimiter", ",")),
+            header=lower.get("header", "false").lower() == "true",
+            encoding=lower.get("encoding", lower.get("charset", "UTF-8")),
+            quote=lower.get("quote", '"'),
+            escape=lower.get("escape", "\\"),
             corrupt_column=corrupt_column,
+            parse_options={k: str(v) for k, v in opts.items() if k.lower() not in handled},
         )
+    if fmt == "json" and str(opts.get("multiLine", "false")).lower() != "true":
+        return read_json_records(spark, paths, schema, opts, corrupt_column)
     if corrupt_column not in schema.fieldNames():
         schema = schema.add(corrupt_column, T.StringType())
     return (
@@ -242,6 +246,33 @@ def read_with_options(
     )
 
 
+def read_json_records(
+    spark: SparkSession,
+    paths: PathArg,
+    schema: T.StructType | str,
+    options: dict[str, str] | None = None,
+    corrupt_column: str = CORRUPT_COLUMN,
+) -> DataFrame:
+    """UTF-8 JSON-lines records with a corrupt-record column, parsed per line by ``from_json``.
+
+    As with delimited text, the whole schema is always parsed, so a later projection
+    cannot change which lines are corrupt. Blank lines are no records.
+    """
+    schema = _schema_of(schema)
+    fields = [f for f in schema.fields if f.name != corrupt_column]
+    full = T.StructType(fields + [T.StructField(corrupt_column, T.StringType())])
+    paths = _as_list(paths)
+    if not paths:
+        return _empty(spark, full)
+    opts = {
+        **{k: str(v) for k, v in (options or {}).items() if k.lower() != "mode"},
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": corrupt_column,
+    }
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths).where(F.trim(F.col("value")) != "")
+    return lines.select(F.from_json(F.col("value"), full, opts).alias("r")).select("r.*")
+
+
 def read_delimited(
     spark: SparkSession,
     paths: PathArg,

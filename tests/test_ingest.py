@@ -196,3 +196,22 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     assert table_rows(spark, spec.table) == table_rows(spark, batch.table)
     audit = spark.table(spec.audit_table).where(F.col("path").isNotNull())
     assert audit.count() == audit.select("path").distinct().count() == 6
+
+
+def _jobs_of_load(spark, spec, group):
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        ingest_directory(spark, spec, run_id=group, as_of=AS_OF)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_file_count(spark, scratch):
+    few = make_spec(spark, os.path.join(scratch, "few"), "people_few")
+    many = make_spec(spark, os.path.join(scratch, "many"), "people_many")
+    for i in range(3):
+        write_file(few.landing_root, f"d/person_feed_2022010{i}.csv", [HEADER] + FIVE + ["bad"])
+    for i in range(12):
+        write_file(many.landing_root, f"d/person_feed_202201{i:02d}.csv", [HEADER] + FIVE + ["bad"])
+    assert _jobs_of_load(spark, few, "load-few") == _jobs_of_load(spark, many, "load-many")

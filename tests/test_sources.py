@@ -111,6 +111,27 @@ def test_read_with_options_overrides_failfast(spark, landing):
     assert df.count() == 11
 
 
+def test_read_with_options_passes_other_csv_options(spark, scratch):
+    root = os.path.join(scratch, "na")
+    write_file(root, "f.csv", ["a,b", "NA,1", "x,2,3"])
+    df = read_with_options(spark, root, "a string, b string", {"header": "true", "nullValue": "NA"})
+    rows = sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows == sorted([(None, "1", None), ("x", "2", "x,2,3")], key=repr)
+
+
+def test_read_with_options_json_lines(spark, scratch):
+    root = os.path.join(scratch, "json")
+    # Made-up records, one of them deliberately broken JSON.
+    write_file(root, "f.json", ['{"a": "x", "b": 1}', "", '{"a": "y", "b": ', '{"a": "z"}'])
+    df = read_with_options(spark, root, "a string, b int", {"mode": "FAILFAST"}, fmt="json")
+    assert df.columns == ["a", "b", "_corrupt_record"]
+    assert df.count() == 3
+    assert [r[0] for r in df.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record").collect()] == [
+        '{"a": "y", "b": '
+    ]
+    assert len(df.where(F.col("_corrupt_record").isNull()).select("a").collect()) == 2
+
+
 def test_read_delimited_and_untyped(spark, landing):
     typed = read_delimited(spark, landing + "/feed", PERSON)
     assert typed.columns == ["name", "age", "cpf", "dat_ref"] and typed.count() == 11
