@@ -6,6 +6,7 @@ from lakeload.operators.audit import (
     NO_DATA,
     file_status,
     load_audit,
+    load_history,
     pending_files,
     run_status,
     select_period_winners,
@@ -59,6 +60,7 @@ __all__ = [
     "join_user_activity",
     "label_bands",
     "load_audit",
+    "load_history",
     "order_profile",
     "partition_from_path",
     "pending_files",

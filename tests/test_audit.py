@@ -86,3 +86,19 @@ def test_period_winner_is_greatest_path_with_valid_rows(spark):
     df = spark.createDataFrame(rows, "path string, period string, valid_rows bigint")
     got = {r["period"]: r["path"] for r in select_period_winners(df).collect()}
     assert got == {"20220101": "landing/v2.1/x_20220101.csv"}
+
+
+def test_load_history(spark):
+    from lakeload.operators import load_history
+
+    rows = [
+        ("r1", "a", 0, 5, 4, 1),
+        ("r1", "b", 2, 1, 0, 1),
+        ("r1", "c", 1, 0, 0, 0),
+        ("r2", None, 2, 0, 0, 0),
+    ]
+    audit = spark.createDataFrame(
+        rows, "run_id string, path string, status int, total_rows bigint, valid_rows bigint, invalid_rows bigint"
+    )
+    got = {r["run_id"]: tuple(r)[1:] for r in load_history(audit).collect()}
+    assert got == {"r1": (0, 3, 1, 1, 1, 6, 4, 2), "r2": (2, 0, 0, 0, 1, 0, 0, 0)}
