@@ -96,16 +96,19 @@ def select_period_winners(audit: DataFrame) -> DataFrame:
 def load_history(audit: DataFrame, run_column: str = "run_id") -> DataFrame:
     """One row per run of an audit table: folded status and file and record counts.
 
-    ``files`` counts audited files (a run without files has none); ``loaded_files``,
-    ``failed_files`` and ``no_data_files`` split them by status; the row counts add up the
-    files' records.
+    ``files`` counts audited files; ``loaded_files``, ``failed_files`` and
+    ``no_data_files`` split them by status. A run that found no file at all has only its
+    marker row without a path, which sets the status but counts as no file. The row
+    counts add up the files' records.
     """
     s = F.col("status")
-    folded = run_status(audit, run_column)
+    is_file = F.col("path").isNotNull()
+    folded = run_status(audit, run_column).drop("failed_files")
     counts = audit.groupBy(run_column).agg(
         F.count("path").alias("files"),
-        F.count_if(s == LOADED).alias("loaded_files"),
-        F.count_if(s == NO_DATA).alias("no_data_files"),
+        F.count_if(is_file & (s == LOADED)).alias("loaded_files"),
+        F.count_if(is_file & (s == FAILED)).alias("failed_files"),
+        F.count_if(is_file & (s == NO_DATA)).alias("no_data_files"),
         F.coalesce(F.sum("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("valid_rows"), F.lit(0)).cast("bigint").alias("valid_rows"),
         F.coalesce(F.sum("invalid_rows"), F.lit(0)).cast("bigint").alias("invalid_rows"),
@@ -113,10 +116,7 @@ def load_history(audit: DataFrame, run_column: str = "run_id") -> DataFrame:
     return folded.join(counts, run_column).select(
         run_column,
         "status",
-        F.col("files").cast("bigint"),
-        F.col("loaded_files").cast("bigint"),
-        "failed_files",
-        F.col("no_data_files").cast("bigint"),
+        *[F.col(c).cast("bigint") for c in ("files", "loaded_files", "failed_files", "no_data_files")],
         "total_rows",
         "valid_rows",
         "invalid_rows",

@@ -101,4 +101,4 @@ def test_load_history(spark):
         rows, "run_id string, path string, status int, total_rows bigint, valid_rows bigint, invalid_rows bigint"
     )
     got = {r["run_id"]: tuple(r)[1:] for r in load_history(audit).collect()}
-    assert got == {"r1": (0, 3, 1, 1, 1, 6, 4, 2), "r2": (2, 0, 0, 0, 1, 0, 0, 0)}
+    assert got == {"r1": (0, 3, 1, 1, 1, 6, 4, 2), "r2": (2, 0, 0, 0, 0, 0, 0, 0)}
