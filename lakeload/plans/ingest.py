@@ -25,6 +25,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -126,8 +127,9 @@ def ensure_audit_table(spark: SparkSession, table: str) -> None:
 
 
 def _staging_dir(spark: SparkSession, spec: LoadSpec, run_id: str) -> str:
+    """A new folder per attempt, so staging never replaces files it did not make."""
     base = spec.work_root or shared_work_dir(spark) + "/lakeload-staging"
-    return f"{base.rstrip('/')}/{spec.job_name}/{run_id}"
+    return f"{base.rstrip('/')}/{spec.job_name}/{run_id}/{uuid.uuid4().hex}"
 
 
 def _read_schema(spark: SparkSession, spec: LoadSpec) -> T.StructType:
@@ -157,7 +159,7 @@ def _stage_records(
                 quote=spec.quote,
                 root=spec.landing_root,
                 with_source=True,
-            ).write.mode("overwrite").parquet(f"{staging}/records/chunk={tag}")
+            ).write.parquet(f"{staging}/records/chunk={tag}")
         except Exception as err:
             if len(chunk) == 1:
                 failures[chunk[0]] = str(err)[:_ERROR_CHARS]

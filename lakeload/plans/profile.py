@@ -7,6 +7,7 @@ The profile table holds one row per (name, cpf, style, year) and is partitioned
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,8 @@ def refresh_touched_years(
     if not year_list:
         return []
     as_of = as_of or now_utc()
-    stage = f"{work_dir or shared_work_dir(spark)}/profile-refresh-{as_of.strftime('%Y%m%dT%H%M%S%f')}"
-    all_years_profile(people, playlists, as_of, bands, years=years).write.mode("overwrite").parquet(stage)
+    stage = f"{work_dir or shared_work_dir(spark)}/profile-refresh-{uuid.uuid4().hex}"
+    all_years_profile(people, playlists, as_of, bands, years=years).write.parquet(stage)
     staged = spark.read.parquet(stage)
     overwrite_dynamic(spark, staged, table)
     written = {r[PROFILE_PARTITION] for r in staged.select(PROFILE_PARTITION).distinct().collect()}

@@ -8,11 +8,12 @@ run leaves one copy, not two.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.session import dynamic_partition_overwrite, quote_identifier
+from lakeload.session import conf_override, dynamic_partition_overwrite, quote_identifier
 from lakeload.sources.files import SOURCE_COLUMN
 
 RUN_COLUMN = "run_id"
@@ -33,12 +34,28 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def _grouped_for_write(spark: SparkSession, df: DataFrame, table: str, rebalance: bool) -> DataFrame:
+def _grouped_for_write(spark: SparkSession, df: DataFrame, table: str, rebalance: bool) -> tuple[DataFrame, bool]:
     """Ask adaptive execution to gather each partition's rows into few tasks before a
     partitioned write, so each task writes one file per partition instead of one per
-    partition it happens to touch. Skewed partitions are still split across tasks."""
+    partition it happens to touch. Skewed partitions are still split across tasks.
+    Returns the DataFrame and whether it was regrouped."""
     parts = partition_columns(spark, table) if rebalance else []
-    return df.hint("rebalance", *parts) if parts else df
+    return (df.hint("rebalance", *parts), True) if parts else (df, False)
+
+
+@contextmanager
+def _writer_tasks_by_shuffle_partitions(spark: SparkSession, regrouped: bool):
+    """For a regrouped partitioned write, keep ``spark.sql.shuffle.partitions`` writer tasks.
+
+    Coalescing by bytes alone would put a small write with thousands of table
+    partitions into one task that creates every file in turn; file count, not bytes,
+    is then the cost. Skewed partitions are still split.
+    """
+    if not regrouped:
+        yield
+        return
+    with conf_override(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def overwrite_partition(
@@ -75,8 +92,8 @@ def overwrite_dynamic(spark: SparkSession, df: DataFrame, table: str, rebalance:
     Rows are routed by the partition columns, which come last in table order. An
     unpartitioned table is replaced whole.
     """
-    rows = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
-    with dynamic_partition_overwrite(spark):
+    rows, regrouped = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
+    with dynamic_partition_overwrite(spark), _writer_tasks_by_shuffle_partitions(spark, regrouped):
         rows.write.insertInto(table, overwrite=True)
 
 
@@ -88,8 +105,9 @@ def rewrite_table(spark: SparkSession, query: DataFrame, table: str) -> None:
 
 def append_rows(spark: SparkSession, df: DataFrame, table: str, rebalance: bool = True) -> None:
     """Append ``df``'s rows by position; existing rows stay."""
-    rows = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
-    rows.write.insertInto(table, overwrite=False)
+    rows, regrouped = _grouped_for_write(spark, conform_to_table(spark, df, table), table, rebalance)
+    with _writer_tasks_by_shuffle_partitions(spark, regrouped):
+        rows.write.insertInto(table, overwrite=False)
 
 
 def export_files(

@@ -11,6 +11,7 @@ from lakeload.functions import (
     strip_tax_id_punctuation,
 )
 
+# Made-up tax IDs and phone numbers for the tests.
 CASES = [
     (clean_tax_id, "111.111.111-11", "11111111111"),
     (clean_tax_id, "00.111.222/0001-33", "00111222000133"),

@@ -26,6 +26,7 @@ from lakeload.plans.profile import (
 )
 
 AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
+# Made-up people and playlists for the tests; the tax IDs are invented.
 PEOPLE = [
     ("Alex", "30", "11111111111", "20220101"),
     ("Aline", "25", "22222222222", "20220101"),

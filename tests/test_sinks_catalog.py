@@ -132,6 +132,7 @@ def test_list_partitions_includes_emptied_ones(spark, table):
 
 
 def test_cleansed_view_is_persistent_and_live(spark):
+    # Made-up tax IDs and phones for the tests.
     spark.sql("DROP VIEW IF EXISTS contacts_view")
     spark.sql("DROP TABLE IF EXISTS contacts_src")
     catalog.create_table(spark, "contacts_src", "cpf string, telefone string, dat_ref string", partition_by=["dat_ref"])
@@ -152,6 +153,7 @@ def test_staged_view(spark):
 
 
 def test_contact_table_jobs(spark):
+    # Made-up tax IDs and phones for the tests.
     contacts = spark.createDataFrame(
         [
             ("00.111.222/0001-33", "(44)0000000000000098232-1239", "20240101"),
