@@ -159,7 +159,8 @@ def read_records(
 ) -> DataFrame:
     """Delimited records with the schema's columns plus a corrupt-record column.
 
-    A record is a non-empty line after each file's header. It is valid when it splits into
+    A record is a non-empty line after each file's header (a line of only white space
+    counts as empty, as in Spark's CSV source). It is valid when it splits into
     exactly as many fields as the schema has; then the marker is null. Otherwise its columns
     take the first fields it has (the rest null) and the marker holds the raw line. Empty
     fields are null and spaces are kept. With ``with_source`` a ``source_file`` column holds
