@@ -2,7 +2,6 @@ import gzip
 import os
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from lakeload import catalog
