@@ -214,3 +214,18 @@ def test_job_count_does_not_grow_with_file_count(spark, scratch):
     for i in range(12):
         write_file(many.landing_root, f"d/person_feed_202201{i:02d}.csv", [HEADER] + FIVE + ["bad"])
     assert _jobs_of_load(spark, few, "load-few") == _jobs_of_load(spark, many, "load-many")
+
+
+def test_command_line_returns_the_run_status(spark, scratch):
+    from lakeload.plans.ingest import main
+
+    spec = make_spec(spark, scratch, "people_cli")
+    build_landing(spec.landing_root)
+    args = [
+        "--table", spec.table, "--landing-root", spec.landing_root, "--file-match", "person_feed",
+        "--archive-root", spec.archive_root, "--error-root", spec.error_root,
+        "--audit-table", spec.audit_table, "--work-root", spec.work_root,
+    ]
+    assert main(args) == 0
+    assert main(args) == 1
+    assert spark.table(spec.table).count() == 6
