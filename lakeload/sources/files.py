@@ -194,12 +194,14 @@ def read_records(
         "columnNameOfCorruptRecord": corrupt_column,
     }
     parsed = F.from_csv(F.col("value"), ddl_of(full), options)
-    cols = [parsed.alias("r")]
+    cols = []
     if with_source:
         path = decoded_file_path()
         cols.append((relative_to(path, root) if root else path).alias(SOURCE_COLUMN))
-    df = lines.select(*cols).select("r.*", *([SOURCE_COLUMN] if with_source else []))
-    return df
+    # The parsed struct leaves through a one-row generator: a later filter on the marker
+    # then stays above the parse instead of being pushed below it with a second copy of
+    # the parse, so every line is parsed once.
+    return lines.select(F.inline(F.array(parsed)), *cols)
 
 
 def read_with_options(

@@ -47,3 +47,19 @@ def test_filters_reach_the_scan(spark, folder):
     assert "StringStartsWith(dat_ref,2022)" in plan_of(reports.filter_year(spark, folder))
     assert "EqualTo(age,40)" in plan_of(reports.filter_equals(spark, folder))
     assert "EqualTo(style,rock)" in plan_of(reports.sql_query(spark, folder))
+
+
+def test_records_are_parsed_once_per_line(spark, scratch):
+    import os
+
+    from lakeload.operators import invalid_rows, valid_rows
+    from lakeload.sources import read_records
+    from tests.conftest import write_file
+
+    root = os.path.join(scratch, "once")
+    write_file(root, "f.csv", ["a;b", "1;2", "3"])
+    recs = read_records(spark, [root], "a string, b string", with_source=True, root=root)
+    for df in (valid_rows(recs).select("a"), invalid_rows(recs), recs):
+        assert plan_of(df).count("from_csv(") == 1
+    assert [tuple(r) for r in valid_rows(recs).collect()] == [("1", "2", "f.csv")]
+    assert [r[0] for r in invalid_rows(recs).collect()] == ["3"]
