@@ -8,6 +8,7 @@ from lakeload.operators.audit import (
     load_audit,
     load_history,
     pending_files,
+    quarantine_summary,
     run_status,
     select_period_winners,
 )
@@ -64,6 +65,7 @@ __all__ = [
     "order_profile",
     "partition_from_path",
     "pending_files",
+    "quarantine_summary",
     "profile_rows",
     "project_columns",
     "run_status",

@@ -121,3 +121,26 @@ def load_history(audit: DataFrame, run_column: str = "run_id") -> DataFrame:
         "valid_rows",
         "invalid_rows",
     )
+
+
+def quarantine_summary(quarantined: DataFrame, audit: DataFrame, run_column: str = "run_id") -> DataFrame:
+    """Rejected lines per run and source file, beside the file's audited record count.
+
+    ``quarantined`` holds one row per set-aside line with ``run_id`` and ``source_file``
+    (as read back by :func:`lakeload.sources.read_quarantine`); ``audit`` is the audit
+    table. Lines are counted with a partial aggregation, so a file with many rejected lines
+    is never gathered in one task. ``rejected_share`` is rejected lines over records.
+    """
+    counts = quarantined.groupBy(run_column, SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rejected_lines"))
+    files = audit.where(F.col("path").isNotNull()).select(
+        run_column, F.col("path").alias(SOURCE_COLUMN), "total_rows", "invalid_rows"
+    )
+    joined = counts.join(files, [run_column, SOURCE_COLUMN], "left")
+    return joined.select(
+        run_column,
+        SOURCE_COLUMN,
+        F.col("rejected_lines").cast("bigint"),
+        F.col("total_rows").cast("bigint"),
+        (F.col("rejected_lines") == F.col("invalid_rows")).alias("matches_audit"),
+        (F.col("rejected_lines") / F.col("total_rows")).alias("rejected_share"),
+    )

@@ -383,3 +383,17 @@ def feed_paths(spark: SparkSession, root: str, match: str) -> list[str]:
     """Qualified paths of the files under ``root`` whose relative path contains ``match``."""
     files = file_manifest(spark, root, match).where(F.col("matched"))
     return [r["file_path"] for r in files.select("file_path").collect()]
+
+
+def read_quarantine(spark: SparkSession, error_root: str) -> DataFrame:
+    """Lines set aside by loads under ``error_root``, with their run and source file.
+
+    Partition values are read as text, so run ids and paths keep their exact form.
+    """
+    schema = "value string, run_id string, source_file string"
+    try:
+        return spark.read.schema(schema).option("basePath", error_root).text(error_root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return _empty(spark, T.StructType.fromDDL(schema))
+        raise

@@ -229,3 +229,19 @@ def test_command_line_returns_the_run_status(spark, scratch):
     assert main(args) == 0
     assert main(args) == 1
     assert spark.table(spec.table).count() == 6
+
+
+def test_quarantine_summary_agrees_with_the_audit(spark, scratch):
+    from lakeload.operators import quarantine_summary
+    from lakeload.sources import read_quarantine
+
+    spec = make_spec(spark, scratch, "people_quarantine")
+    assert read_quarantine(spark, spec.error_root).count() == 0
+    build_landing(spec.landing_root)
+    ingest_directory(spark, spec, run_id="run-q", as_of=AS_OF)
+    rows = quarantine_summary(read_quarantine(spark, spec.error_root), spark.table(spec.audit_table)).collect()
+    got = {r["source_file"]: (r["rejected_lines"], r["total_rows"], r["matches_audit"], r["rejected_share"]) for r in rows}
+    assert got == {
+        "cadastro/2022/person_feed_20220813.csv": (1, 5, True, 0.2),
+        "cadastro/2022/person_feed_20220815.csv": (2, 2, True, 1.0),
+    }
