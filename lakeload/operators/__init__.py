@@ -23,6 +23,7 @@ from lakeload.operators.profile import (
     join_user_activity,
     label_bands,
     order_profile,
+    profile_changes,
     profile_rows,
     totals_by_category,
     touched_years,
@@ -63,6 +64,7 @@ __all__ = [
     "load_audit",
     "load_history",
     "order_profile",
+    "profile_changes",
     "partition_from_path",
     "pending_files",
     "quarantine_summary",

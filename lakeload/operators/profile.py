@@ -234,3 +234,55 @@ def order_profile(
         band_of(total, bands).alias("perfil"),
         F.lit(str(year)).alias("year_month"),
     )
+
+
+# Relative tolerance under which two totals of one group count as equal: the same
+# numbers summed in another order may differ in the last bits.
+TOTAL_TOLERANCE = 1e-9
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Profile groups that differ between two profiles of the same years.
+
+    Both inputs have profile rows (``name``, ``cpf``, ``style``, ``year_month``, the total,
+    the count and ``perfil``). One full outer join on the group keys classifies each group
+    as ``new`` (only after), ``gone`` (only before) or ``changed`` (total, count or band
+    differ); unchanged groups are left out. Both sides are already one row per group, so
+    the join meets at most one row per key on each side.
+    """
+    keys = ["name", "cpf", "style", "year_month"]
+    cols = ["number_all_music_by_style", "number_playlist_used_by_style", "perfil"]
+    b = before.select(
+        *[F.col(k).alias(k + "_b") for k in keys],
+        *[F.col(c).alias(c + "_before") for c in cols],
+        F.lit(True).alias("_in_before"),
+    )
+    a = after.select(
+        *[F.col(k).alias(k + "_a") for k in keys],
+        *[F.col(c).alias(c + "_after") for c in cols],
+        F.lit(True).alias("_in_after"),
+    )
+    joined = b.join(a, [F.col(k + "_b").eqNullSafe(F.col(k + "_a")) for k in keys], "full_outer")
+    key_cols = [F.coalesce(F.col(k + "_b"), F.col(k + "_a")).alias(k) for k in keys]
+    tb, ta = F.col("number_all_music_by_style_before"), F.col("number_all_music_by_style_after")
+    same_total = tb.eqNullSafe(ta) | (F.abs(tb - ta) <= F.greatest(F.abs(tb), F.abs(ta)) * TOTAL_TOLERANCE)
+    same = (
+        same_total
+        & F.col("number_playlist_used_by_style_before").eqNullSafe(F.col("number_playlist_used_by_style_after"))
+        & F.col("perfil_before").eqNullSafe(F.col("perfil_after"))
+    )
+    change = (
+        F.when(F.col("_in_before").isNull(), F.lit("new"))
+        .when(F.col("_in_after").isNull(), F.lit("gone"))
+        .when(~F.coalesce(same, F.lit(False)), F.lit("changed"))
+    )
+    return joined.select(
+        *key_cols,
+        change.alias("change"),
+        tb.alias("total_before"),
+        ta.alias("total_after"),
+        F.col("number_playlist_used_by_style_before").alias("playlists_before"),
+        F.col("number_playlist_used_by_style_after").alias("playlists_after"),
+        F.col("perfil_before"),
+        F.col("perfil_after"),
+    ).where(F.col("change").isNotNull())

@@ -71,6 +71,20 @@ def yearly_profile_orders(spark: SparkSession, folder: str, year: int = 1997) ->
     )
 
 
+def profile_year_changes(
+    spark: SparkSession, folder: str, year: str = "2024", loaded_since: str = "20240601"
+) -> DataFrame:
+    """What loads since ``loaded_since`` changed in a year's profile: the profile from
+    rows loaded before the cutoff against the profile from all rows, per group."""
+    people, playlists = read_table(spark, folder, "people"), read_table(spark, folder, "playlists")
+    as_of = now_utc()
+    before = ops.yearly_profile(
+        people.where(F.col("dt_ing") < loaded_since), playlists.where(F.col("dt_ing") < loaded_since), year, as_of
+    )
+    after = ops.yearly_profile(people, playlists, year, as_of)
+    return ops.profile_changes(before, after)
+
+
 def filter_year(spark: SparkSession, folder: str, year: str = "2022") -> DataFrame:
     return ops.filter_year(read_table(spark, folder, "playlists"), year)
 
@@ -263,3 +277,31 @@ FROM people p JOIN playlists l
 WHERE l.dat_ref LIKE '2022%'
 GROUP BY p.name, {DIGITS_SQL.format(c='p.cpf')}, l.style
 """
+
+_PROFILE_2024 = """
+SELECT p.name, p.cpf, l.style, substring(l.dat_ref, 1, 4) AS year_month,
+       sum(TRY_CAST(trim(l.number_music) AS DOUBLE)) AS total, count(l.number_music) AS n,
+       {band} AS perfil
+FROM (SELECT * FROM people {where}) p JOIN (SELECT * FROM playlists {where}) l ON p.cpf = l.user_id
+WHERE l.dat_ref LIKE '2024%'
+GROUP BY p.name, p.cpf, l.style, substring(l.dat_ref, 1, 4)
+"""
+
+PROFILE_YEAR_CHANGES_SQL = f"""
+WITH b AS ({_PROFILE_2024.format(band=BAND_SQL.format(t="sum(TRY_CAST(trim(l.number_music) AS DOUBLE))"),
+                                   where="WHERE dt_ing < '20240601'")}),
+     a AS ({_PROFILE_2024.format(band=BAND_SQL.format(t="sum(TRY_CAST(trim(l.number_music) AS DOUBLE))"), where="")}),
+     j AS (
+       SELECT coalesce(b.name, a.name) AS name, coalesce(b.cpf, a.cpf) AS cpf,
+              coalesce(b.style, a.style) AS style, coalesce(b.year_month, a.year_month) AS year_month,
+              CASE WHEN b.year_month IS NULL THEN 'new' WHEN a.year_month IS NULL THEN 'gone'
+                   WHEN NOT ((b.total IS NOT DISTINCT FROM a.total
+                              OR abs(b.total - a.total) <= greatest(abs(b.total), abs(a.total)) * 1e-9)
+                             AND b.n = a.n AND b.perfil = a.perfil) THEN 'changed' END AS change,
+              b.total AS total_before, a.total AS total_after, b.n AS playlists_before, a.n AS playlists_after,
+              b.perfil AS perfil_before, a.perfil AS perfil_after
+       FROM b FULL OUTER JOIN a
+         ON b.name IS NOT DISTINCT FROM a.name AND b.cpf IS NOT DISTINCT FROM a.cpf
+        AND b.style IS NOT DISTINCT FROM a.style AND b.year_month = a.year_month)
+SELECT * FROM j WHERE change IS NOT NULL
+"""

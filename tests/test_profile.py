@@ -209,6 +209,7 @@ def _norm(rows):
         (reports.label_bands, reports.LABEL_BANDS_SQL, ["people", "playlists"]),
         (reports.join_user_activity, reports.JOIN_USER_ACTIVITY_SQL, ["people", "playlists"]),
         (reports.yearly_profile_orders, reports.YEARLY_PROFILE_ORDERS_SQL, ["customer", "orders", "lineitem", "part"]),
+        (reports.profile_year_changes, reports.PROFILE_YEAR_CHANGES_SQL, ["people", "playlists"]),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -245,3 +246,35 @@ def test_order_profile_handles_null_quantities(spark):
     part = spark.createDataFrame([(100, "T")], "p_partkey bigint, p_type string")
     row = order_profile(customer, orders, lineitem, part, 1997).first()
     assert row["total"] is None and row["lines"] == 0 and row["perfil"] == NO_BAND_LABEL
+
+
+def test_profile_changes_classify_groups(spark):
+    from lakeload.operators import profile_changes
+
+    cols = "name string, cpf string, style string, year_month string, number_all_music_by_style double, " \
+           "number_playlist_used_by_style bigint, perfil string"
+    nan = float("nan")
+    before = spark.createDataFrame(
+        [
+            ("A", "1", "rock", "2024", 10.0, 1, "L"),
+            ("B", "2", "pop", "2024", 5.0, 1, "L"),
+            ("C", None, "pop", "2024", None, 1, "-"),
+            ("D", "4", "mpb", "2024", nan, 1, "H"),
+            ("E", "5", "mpb", "2024", 0.1 + 0.2, 2, "-"),
+            ("F", "6", "mpb", "2024", 7.0, 1, "L"),
+        ],
+        cols,
+    )
+    after = spark.createDataFrame(
+        [
+            ("A", "1", "rock", "2024", 40.0, 2, "H"),
+            ("C", None, "pop", "2024", None, 1, "-"),
+            ("D", "4", "mpb", "2024", nan, 1, "H"),
+            ("E", "5", "mpb", "2024", 0.3, 2, "-"),
+            ("F", "6", "mpb", "2024", 7.0, 2, "L"),
+            ("G", "7", "rock", "2024", 3.0, 1, "L"),
+        ],
+        cols,
+    )
+    got = {r["name"]: r["change"] for r in profile_changes(before, after).collect()}
+    assert got == {"A": "changed", "B": "gone", "F": "changed", "G": "new"}
