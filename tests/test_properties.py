@@ -16,7 +16,7 @@ from lakeload.functions import (
 from lakeload.sources import read_records
 from tests.conftest import write_file
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 TEXT = st.one_of(st.none(), st.text(alphabet=list("0000123456789-.() /aZé\t+"), max_size=40))
 
