@@ -136,13 +136,24 @@ def _read_schema(spark: SparkSession, spec: LoadSpec) -> T.StructType:
     return table_read_schema(spark, spec.table, spec.partition_column, spec.load_time_column)
 
 
+# Error classes that name one unreadable input file; any other failure is not the
+# files' fault and is raised.
+_FILE_READ_FAILURES = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
+
+
+def _is_file_read_failure(err: Exception) -> bool:
+    text = str(err)
+    return any(tag in text for tag in _FILE_READ_FAILURES)
+
+
 def _stage_records(
     spark: SparkSession, spec: LoadSpec, paths: list[str], staging: str
 ) -> dict[str, str]:
     """Parse ``paths`` and write the records under ``staging``; returns unreadable files.
 
-    The common case is one scan and one write. Only when that fails is the set split in
-    halves, recursively, so ``k`` bad files among ``n`` cost about ``k log n`` retries.
+    The common case is one scan and one write. Only when it fails because a file cannot
+    be read is the set split in halves, recursively, so ``k`` bad files among ``n`` cost
+    about ``k log n`` retries; other failures are raised.
     """
     schema = _read_schema(spark, spec)
     failures: dict[str, str] = {}
@@ -161,6 +172,8 @@ def _stage_records(
                 with_source=True,
             ).write.parquet(f"{staging}/records/chunk={tag}")
         except Exception as err:
+            if not _is_file_read_failure(err):
+                raise
             if len(chunk) == 1:
                 failures[chunk[0]] = str(err)[:_ERROR_CHARS]
                 return

@@ -2,6 +2,7 @@ import gzip
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeload import catalog
@@ -245,3 +246,15 @@ def test_quarantine_summary_agrees_with_the_audit(spark, scratch):
         "cadastro/2022/person_feed_20220813.csv": (1, 5, True, 0.2),
         "cadastro/2022/person_feed_20220815.csv": (2, 2, True, 1.0),
     }
+
+
+def test_failures_that_are_not_file_reads_are_raised(spark, scratch):
+    from lakeload.plans.ingest import _is_file_read_failure
+
+    assert _is_file_read_failure(RuntimeError("[FAILED_READ_FILE.NO_HINT] Encountered error while reading file x"))
+    assert not _is_file_read_failure(RuntimeError("[DIVIDE_BY_ZERO] Division by zero"))
+    spec = make_spec(spark, scratch, "people_broken_spec")
+    build_landing(spec.landing_root)
+    broken = LoadSpec(**{**spec.__dict__, "quote": "<>"})
+    with pytest.raises(Exception):
+        ingest_directory(spark, broken, as_of=AS_OF)
