@@ -179,12 +179,14 @@ def all_years_profile(
 ) -> DataFrame:
     """Profile rows of every four-digit year in the playlists, in one pass.
 
-    ``years`` (one ``year`` column) restricts the result to those years; it has at most
-    10,000 rows, so it is broadcast.
+    ``years`` (one ``year`` column) restricts the result to those years. Only four-digit
+    years can match, and there are at most 10,000 of them, so the distinct years are
+    broadcast.
     """
     act = playlists
     if years is not None:
-        act = act.join(F.broadcast(years.select("year").distinct()), year_of(F.col("dat_ref")) == F.col("year"), "left_semi")
+        wanted = years.select("year").where(is_four_digit_year(F.col("year"))).distinct()
+        act = act.join(F.broadcast(wanted), year_of(F.col("dat_ref")) == F.col("year"), "left_semi")
     totals = totals_by_category(people, act, four_digit_years_only=True)
     return profile_rows(totals, as_of, bands)
 
