@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def sql_query(spark: SparkSession, statement: str, args: dict[str, Any] | None = None, **frames: DataFrame) -> DataFrame:
@@ -28,15 +29,21 @@ def scan_partitions(
     """Chosen columns of the rows whose ``column`` is one of ``values``.
 
     ``None`` means every row and an empty list means no row. When ``column`` is a partition
-    column only the listed partitions are read; values are compared as text, so they match
-    the column's stored form exactly ('007' stays '007').
+    column only the listed partitions are read. Values are converted to the column's type
+    (text stays text, so '007' matches only '007'); a value that does not convert matches
+    nothing instead of failing the query.
     """
     df = spark.table(table)
     if values is not None:
         if len(values) == 0:
             df = df.where(F.lit(False))
         else:
-            df = df.where(F.col(column).isin([str(v) for v in values]))
+            kind = df.schema[column].dataType
+            if isinstance(kind, T.StringType):
+                wanted = [F.lit(str(v)) for v in values]
+            else:
+                wanted = [F.lit(str(v)).try_cast(kind) for v in values]
+            df = df.where(F.col(column).isin(*wanted))
     return df.select(*columns)
 
 

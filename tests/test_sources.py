@@ -181,3 +181,12 @@ def test_range_source(spark):
     df = range_source(spark, 1000, 8)
     assert df.rdd.getNumPartitions() == 8
     assert sorted(r[0] for r in df.collect()) == list(range(1000))
+
+
+def test_scan_partitions_converts_values_to_the_column_type(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS scan_int (v string, p int) USING parquet PARTITIONED BY (p)")
+    spark.sql("INSERT OVERWRITE scan_int SELECT * FROM VALUES ('a', 7), ('b', 8) AS t(v, p)")
+    got = scan_partitions(spark, "scan_int", ["v", "p"], "p", ["007", "x", 9])
+    assert [tuple(r) for r in got.collect()] == [("a", 7)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "p=7" in plan
