@@ -5,6 +5,10 @@ stream itself) and hands each micro-batch's files to the batch loader. The check
 records which files each batch held, so a restart resumes after the last committed batch
 and no file is loaded twice. A batch's run id is derived from its batch id, so a batch
 replayed after a crash overwrites its own outputs instead of adding a second copy.
+
+The file stream remembers files by path: a delivery rewritten in place is not seen again.
+Run the batch :func:`lakeload.plans.ingest.ingest_directory` for such redeliveries; it
+matches files by path, size and time.
 """
 
 from __future__ import annotations
