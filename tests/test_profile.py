@@ -278,3 +278,18 @@ def test_profile_changes_classify_groups(spark):
     )
     got = {r["name"]: r["change"] for r in profile_changes(before, after).collect()}
     assert got == {"A": "changed", "B": "gone", "F": "changed", "G": "new"}
+
+
+def test_refresh_empties_a_touched_year_left_without_rows(spark, people, playlists):
+    table = "profile_refresh_empty_test"
+    run_profile_backfill(spark, people, playlists, table, AS_OF)
+    assert read_profile_year(spark, table, "2021").count() == 3
+    # A late load touches 2021, but none of its owners is a known person any more.
+    orphans = playlists.where(F.col("dat_ref").startswith("2021")).withColumn("user_id", F.lit("99999999999"))
+    loads = playlists.where(F.col("dat_ref").startswith("2022")).withColumn("dt_ing", F.lit("20220101")).unionByName(
+        orphans.withColumn("dt_ing", F.lit("20240701"))
+    )
+    years = refresh_touched_years(spark, people, loads, table, "20240601", AS_OF)
+    assert years == ["2021"]
+    assert read_profile_year(spark, table, "2021").count() == 0
+    assert read_profile_year(spark, table, "2022").count() == 7
