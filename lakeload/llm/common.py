@@ -161,3 +161,16 @@ def roots(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray
             queue.extend(outside[hit])
             outside = outside[~hit]
     return root
+
+
+def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Rows of a sorted stream that share a key."""
+    held: list[dict] = []
+    for batch in batches:
+        for row in (r for part in slices(batch, 64) for r in part.to_pylist()):
+            if held and row[key] != held[0][key]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held

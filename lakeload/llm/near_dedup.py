@@ -184,7 +184,8 @@ def near_duplicates(
     candidates = staged(connected_components(cells.mapInArrow(lambda b: _alike_sketches(b, 0.6), "a long, b long")), "candidates")
 
     sizes = staged(candidates.groupBy("component").agg(F.count("*").alias("n")), "sizes")
-    texts = rows.join(candidates, rows.doc_id == candidates.node).select("component", "doc_id", "text")
+    # Without the hint small inputs would broadcast the candidates and large ones would not.
+    texts = rows.join(candidates.hint("merge"), rows.doc_id == candidates.node).select("component", "doc_id", "text")
     compared = in_cells(texts, sizes, "component", "doc_id", cell_texts).select("component", "cell", "doc_id", "text")
     links = compared.mapInArrow(lambda b: _alike_texts(b, words, percent), "a long, b long")
     components = staged(connected_components(links), "components")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lakeload.llm.bpe import decode_tokens, encode_texts
 from lakeload.llm.exact_dedup import exact_duplicates, normalised
 from lakeload.llm.near_dedup import near_duplicates
+from lakeload.llm.passages import repeated_passages, without_passages
+from lakeload.llm.scoring import score_texts
 from lakeload.llm.token_counts import count_tokens
 
 
@@ -56,3 +58,18 @@ def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents")
     digests = docs.select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
     return exact_duplicates(docs).join(digests, "doc_id")
+
+
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut every passage of 35 words or more that occurs elsewhere out of the documents."""
+    docs = _table(spark, tables, "documents")
+    return without_passages(docs, repeated_passages(docs, window=35)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with a model that has not seen one in five of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = score_texts(_table(spark, tables, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
