@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.bpe import decode_tokens, encode_texts
 from lakeload.llm.exact_dedup import exact_duplicates, normalised
+from lakeload.llm.language import identify_languages, page_text, train_text_model
+from lakeload.llm.mixing import mix_sources
 from lakeload.llm.near_dedup import near_duplicates
 from lakeload.llm.passages import repeated_passages, without_passages
 from lakeload.llm.scoring import score_texts
+from lakeload.llm.sharding import balanced_shards
 from lakeload.llm.token_counts import count_tokens
+from lakeload.llm.vectors import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -73,3 +77,35 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = score_texts(_table(spark, tables, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Put every document into one of 24 shards with even row counts, equal texts together."""
+    docs = _table(spark, tables, "documents").select(
+        "doc_id", (_text_bytes() + 8).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
+    )
+    return balanced_shards(docs, "text_hash").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """A reading order of all documents in which small sources weigh more than their size."""
+    return mix_sources(_table(spark, tables, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that every embedding belongs to, and the one that stays."""
+    return near_duplicate_vectors(_table(spark, tables, "embeddings"))
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every web page, by its text, declared language and host."""
+    pages = _table(spark, tables, "pages").select(
+        "page_id", page_text("html").alias("text"), F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", 1).alias("declared"),
+        F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1).alias("host"),
+    )
+    model = train_text_model(pages, "text", "declared")
+    return identify_languages(pages, model, "page_id", "text", "declared", "host").withColumnRenamed("id", "page_id")
