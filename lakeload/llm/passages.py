@@ -127,9 +127,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows[0]["key"] >= 0:
             nodes = [np.frombuffer(r["nodes"], np.uint64) for r in rows]
             shared = [np.frombuffer(r["shared"], np.uint64) for r in rows]
-            names, count = np.unique(np.concatenate(nodes + shared + shared), return_counts=True)
-            names = names[count > 1]
-            hits = [np.isin(n, names) for n in nodes]
+            _, at, count = np.unique(np.concatenate(nodes + shared + shared), return_inverse=True, return_counts=True)
+            hits = np.split(count[at] > 1, np.cumsum([len(n) for n in nodes]))
             rows = [r | {"nodes": None, "places": None, "shared": _packed(_unpacked(r["places"])[h])} for r, h in zip(rows, hits) if h.any()]
         if rows:
             yield pa.RecordBatch.from_arrays(

@@ -219,7 +219,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model, share: float) -> It
             alone = (1 - model.unseen) * known / max(1, model.n_tokens)
             score = np.log10(share * follows[found] + (1 - share) * alone)
             base = np.log10((known + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-            per_text = [np.bincount(owner[found], w, len(sizes)) for w in (None, base, score)]
+            per_text = [np.bincount(owner[found], w, len(sizes)).astype(t) for w, t in ((None, int), (base, float), (score, float))]
             rare = ~found
             columns = [
                 np.append(ids, ids[owner[rare]]), np.append(_mixed(np.arange(len(ids)).astype(np.uint64) + names[0]), tokens[rare]).view(np.int64),

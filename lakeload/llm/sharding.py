@@ -63,8 +63,9 @@ def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", *, shard
 
     Returns the columns of ``docs`` (read once, so pass no long texts), ``shard`` and ``slot``, which
     counts the rows of a shard from 0. Repeated rows are placed each; an empty table gives an
-    empty result. ``docs`` may not have columns named ``shard``, ``slot`` or ``link_rank``.
+    empty result. Columns of ``docs`` that are named like those added are replaced.
     """
+    docs = docs.drop("shard", "slot", "link_rank", "place", "places", "gap")
     rows = staged(docs, "documents")
     total = rows.count()
     start = F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int")
