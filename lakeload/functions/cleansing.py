@@ -85,13 +85,18 @@ def clean_phone(c: ColumnOrName) -> Column:
     return clean_phone_from_digits(digits_only(c))
 
 
+# The cast alone would also take type suffixes ("12d") and infinity.
+_NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan))$"
+
+
 def read_number(c: ColumnOrName) -> Column:
     """A text measure as a double: spaces trimmed, decimals, exponents and NaN accepted.
 
     Text that does not read as a number gives null (so it adds nothing to a sum) instead of
     failing the query under ANSI mode.
     """
-    return F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def register_regex_replace(spark: SparkSession, name: str = "regex_replace") -> str:

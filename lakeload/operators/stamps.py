@@ -39,12 +39,16 @@ def stamp_date_keys(
     ``None`` formats in the session time zone. Seconds are truncated, never rounded.
     """
     ts = F.col(column)
-    if time_zone is not None:
-        session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-        if session_zone != time_zone:
-            ts = F.from_utc_timestamp(F.to_utc_timestamp(ts, session_zone), time_zone)
+    same_zone = time_zone in (None, df.sparkSession.conf.get("spark.sql.session.timeZone"))
     for name, pattern in (formats or DATE_KEY_FORMATS).items():
-        df = df.withColumn(name, F.date_format(ts, pattern))
+        if same_zone:
+            key = F.date_format(ts, pattern)
+        else:
+            # The JSON writer formats in a zone of its own. Shifting the timestamp instead would
+            # be an hour off around clock changes of the session's zone.
+            options = {"timeZone": time_zone, "timestampFormat": pattern}
+            key = F.get_json_object(F.to_json(F.struct(ts.cast("timestamp").alias("t")), options), "$.t")
+        df = df.withColumn(name, key)
     return df
 
 

@@ -29,6 +29,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,9 +83,6 @@ _LISTING_SCHEMA = T.StructType(
     ]
 )
 
-# Longest error text kept in an audit row.
-_ERROR_CHARS = 2000
-
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -175,7 +173,7 @@ def _stage_records(
             if not _is_file_read_failure(err):
                 raise
             if len(chunk) == 1:
-                failures[chunk[0]] = str(err)[:_ERROR_CHARS]
+                failures[chunk[0]] = str(err)
                 return
             mid = len(chunk) // 2
             attempt(chunk[:mid], tag + "l")
@@ -186,13 +184,13 @@ def _stage_records(
     return failures
 
 
-def _read_staged(spark: SparkSession, spec: LoadSpec, staging: str) -> DataFrame:
+def _read_staged(spark: SparkSession, spec: LoadSpec, staging: str, readable: bool) -> DataFrame:
+    """The staged records; there are none only if not one file was ``readable``."""
     schema = _read_schema(spark, spec)
     full = T.StructType(list(schema.fields) + [T.StructField(SOURCE_COLUMN, T.StringType())])
-    try:
-        return spark.read.schema(full).parquet(f"{staging}/records")
-    except Exception:
+    if not readable:
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(f"{staging}/records")
 
 
 def _previous_winners(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataFrame | None:
@@ -232,12 +230,12 @@ def ingest_files(
         audit = spark.createDataFrame(
             [(None, None, None, None, 0, 0, 0, status_without_files, None, as_of, run_id)], AUDIT_SCHEMA
         )
-        overwrite_dynamic(spark, audit, spec.audit_table)
+        overwrite_dynamic(spark, audit, spec.audit_table, rebalance=False)
         return LoadResult(run_id, status_without_files, 1 if status_without_files == FAILED else 0, audit)
 
     staging = _staging_dir(spark, spec, run_id)
     failures = _stage_records(spark, spec, [r["file_path"] for r in file_rows], staging)
-    staged = _read_staged(spark, spec, staging)
+    staged = _read_staged(spark, spec, staging, readable=len(failures) < len(file_rows))
 
     errors = spark.createDataFrame(
         [(p, e) for p, e in failures.items()], "file_path string, error string"
@@ -252,7 +250,11 @@ def ingest_files(
         candidates = candidates.join(previous, "period", "left").where(
             F.col("_previous").isNull() | (F.col("path") >= F.col("_previous"))
         ).drop("_previous")
+    # One row per period, written first: the join below then knows how small it is and does
+    # not shuffle the records.
     winners = candidates.select(F.col("path").alias(SOURCE_COLUMN), F.col("period").alias("_period"))
+    winners.write.parquet(f"{staging}/winners")
+    winners = spark.read.schema(winners.schema).parquet(f"{staging}/winners")
 
     valid = staged.where(F.col(CORRUPT_COLUMN).isNull())
     loaded = valid.join(winners, SOURCE_COLUMN, "inner")
@@ -280,7 +282,7 @@ def ingest_files(
         "path", "length", "modified", "period", "total_rows", "valid_rows", "invalid_rows", "status", "error",
         F.lit(as_of).cast("timestamp").alias("loaded_at"), F.lit(run_id).alias("run_id"),
     )
-    overwrite_dynamic(spark, audit_rows, spec.audit_table)
+    overwrite_dynamic(spark, audit_rows, spec.audit_table, rebalance=False)
     folded = run_status(audit_rows).first()
     audit.unpersist()
     result = spark.table(spec.audit_table).where(F.col("run_id") == run_id)
@@ -310,11 +312,19 @@ def ingest_directory(
 def ingest_file(
     spark: SparkSession, spec: LoadSpec, path: str, run_id: str | None = None, as_of: datetime | None = None
 ) -> LoadResult:
-    """Load one delivery file (a path under the landing root) into its period's partition."""
+    """Load one delivery file (a path under the landing root) into its period's partition.
+
+    A path that does not exist gives status 2 (no data).
+    """
     run_id = run_id or new_run_id(spec.job_name)
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        files = spark.createDataFrame([], "path string, modificationTime timestamp, length long")
     listing = (
-        spark.read.format("binaryFile")
-        .load(path)
+        files
         .select(
             relative_to(F.col("path"), spec.landing_root).alias("path"),
             F.col("path").alias("file_path"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -37,18 +39,33 @@ def now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
 
+#: Per session: the overridden settings, each with its open blocks and its value before them.
+_OVERRIDES: WeakKeyDictionary[SparkSession, dict[str, list]] = WeakKeyDictionary()
+_LOCK = threading.Lock()
+
+
 @contextmanager
 def conf_override(spark: SparkSession, key: str, value: str):
-    """Set one session setting for the duration of a block and restore it afterwards."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Set one session setting for the duration of a block and restore it afterwards.
+
+    Blocks may overlap, as writes from several threads do: the first one sets the value and
+    the last one restores what was there before. All blocks of a key use the same value.
+    """
+    with _LOCK:
+        opened = _OVERRIDES.setdefault(spark, {}).setdefault(key, [0, spark.conf.get(key, None)])
+        opened[0] += 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+        with _LOCK:
+            opened[0] -= 1
+            if not opened[0]:
+                del _OVERRIDES[spark][key]
+                if opened[1] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, opened[1])
 
 
 def dynamic_partition_overwrite(spark: SparkSession):

@@ -1,6 +1,6 @@
 """Writers: partition overwrites, appends, exports, archives and quarantine.
 
-Every write here is safe to repeat: overwrites replace what they target, and the archive
+Every write but an append is safe to repeat: overwrites replace what they target, and the archive
 and quarantine folders are keyed by run and source file and replaced per key, so a retried
 run leaves one copy, not two.
 """

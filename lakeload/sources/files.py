@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 CORRUPT_COLUMN = "_corrupt_record"
 SOURCE_COLUMN = "source_file"
 
-# Field separator used to read a whole line as one field; it never occurs in text files.
+# Field separator used to read a whole line as one field. A line that holds it is malformed
+# to that reader, which then reports it as a whole in its corrupt-record column.
 _WHOLE_LINE_SEP = "\u0000"
 
 PathArg = str | Sequence[str]
@@ -129,14 +130,17 @@ def file_manifest(spark: SparkSession, root: str, match: str | None = None) -> D
 def read_text_lines(
     spark: SparkSession, paths: PathArg, root: str | None = None, with_source: bool = False
 ) -> DataFrame:
-    """One row per line of the files, without the newline; header and empty lines kept."""
+    """One row per line of the files, without the newline; header and empty lines kept.
+
+    Only a newline ends a line, so carriage returns stay in the text.
+    """
     paths = _as_list(paths)
     if not paths:
         cols = [T.StructField("value", T.StringType())]
         if with_source:
             cols.append(T.StructField(SOURCE_COLUMN, T.StringType()))
         return _empty(spark, T.StructType(cols))
-    df = spark.read.option("recursiveFileLookup", "true").text(paths)
+    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
     if with_source:
         path = decoded_file_path()
         df = df.withColumn(SOURCE_COLUMN, relative_to(path, root) if root else path)
@@ -177,7 +181,8 @@ def read_records(
         return _empty(spark, T.StructType(out_fields))
     lines = (
         spark.read.format("csv")
-        .schema("value string")
+        .schema("value string, whole string")
+        .option("columnNameOfCorruptRecord", "whole")
         .option("sep", _WHOLE_LINE_SEP)
         .option("quote", "")
         .option("header", str(header).lower())
@@ -193,7 +198,7 @@ def read_records(
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": corrupt_column,
     }
-    parsed = F.from_csv(F.col("value"), ddl_of(full), options)
+    parsed = F.from_csv(F.coalesce("whole", "value"), ddl_of(full), options)
     cols = []
     if with_source:
         path = decoded_file_path()

@@ -114,3 +114,10 @@ def test_cleansing_stays_in_code_generation(spark):
     assert "WholeStageCodegen" in plan or "*(" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_only_plain_numbers_are_read(spark):
+    texts = ["12", " -3.5 ", "1e3", ".5", "7.", "NaN", "12d", "12F", "inf", "-Infinity", "0x1", "1 2", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(read_number("t")).collect()
+    found = [r[0] for r in rows]
+    assert found[:5] == [12.0, -3.5, 1000.0, 0.5, 7.0] and found[5] != found[5] and found[6:] == [None] * 8

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeload import catalog
+from lakeload.plans import ingest
 from lakeload.plans.ingest import LoadSpec, ingest_directory, ingest_file
 from lakeload.sinks import overwrite_dynamic
 from lakeload.streaming.ingest import start_ingest_stream
@@ -258,3 +259,12 @@ def test_failures_that_are_not_file_reads_are_raised(spark, scratch):
     broken = LoadSpec(**{**spec.__dict__, "quote": "<>"})
     with pytest.raises(Exception):
         ingest_directory(spark, broken, as_of=AS_OF)
+
+
+def test_a_missing_file_is_no_data_and_lost_staging_is_an_error(spark, scratch, monkeypatch):
+    spec = make_spec(spark, scratch, "missing_t")
+    assert ingest_file(spark, spec, os.path.join(scratch, "landing", "person_feed_20220901.csv")).status == 2
+    build_landing(os.path.join(scratch, "landing"))
+    monkeypatch.setattr(ingest, "_stage_records", lambda *a: {})
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|UNABLE_TO_INFER"):
+        ingest_directory(spark, spec)

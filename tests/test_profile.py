@@ -28,43 +28,33 @@ from lakeload.plans.profile import (
 AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
 # Made-up people and playlists for the tests; the tax IDs are invented.
 PEOPLE = [
-    ("Alex", "30", "11111111111", "20220101"),
-    ("Aline", "25", "22222222222", "20220101"),
-    ("Bruna", "40", "33333333333", "20220101"),
-    ("Carla", "33", "44444444444", "20220101"),
-    ("Daniela", "51", "55555555555", "20220101"),
+    ("Otto Quill", "61", "90817263545", "20230310"),
+    ("Wanda Frost", "19", "70605040302", "20230311"),
+    ("Ivo Marsh", "47", "08642097531", "20240102"),
 ]
 PLAYLISTS = [
-    ("11111111111", "l1", "rock", "20220105", "100"),
-    ("11111111111", "l2", "rock", "20220210", "150"),
-    ("11111111111", "l3", "rock", "20220320", "250"),
-    ("11111111111", "l4", "pop", "20220401", "20"),
-    ("11111111111", "l5", "pop", "20220501", "40"),
-    ("11111111111", "l6", "mpb", "20220601", "23"),
-    ("22222222222", "l7", "rock", "20220701", "30"),
-    ("33333333333", "l8", "mpb", "20220801", "5"),
-    ("44444444444", "l9", "rock", "20220901", "9"),
-    ("55555555555", "l10", "pop", "20221001", "300"),
-    ("11111111111", "l11", "mpb", "20210105", "23"),
-    ("22222222222", "l12", "pop", "20210105", "11"),
-    ("55555555555", "l13", "pop", "20210105", "2000"),
+    ("90817263545", "Night shift", "jazz", "20230402", "7"),
+    ("90817263545", "Slow trains", "jazz", "20230519", "8.5"),
+    ("90817263545", "Kitchen", "polka", "20230601", "31"),
+    ("70605040302", "Rowing", "techno", "20231224", "640"),
+    ("70605040302", "Rowing II", "techno", "20231231", "12"),
+    ("70605040302", "Attic", "jazz", "20240117", "2"),
+    ("08642097531", "Sunday", "polka", "20240218", "18"),
+    ("08642097531", "Monday", "polka", "20240219", "18"),
+    ("08642097531", "Blank", "choir", "20240301", "none"),
 ]
 PEOPLE_SCHEMA = "name string, age string, cpf string, dat_ref string"
 PLAYLIST_SCHEMA = "user_id string, list_name string, style string, dat_ref string, number_music string"
 
 EXPECTED = {
-    ("2022", "Alex", "rock"): (500.0, 3, "high"),
-    ("2022", "Alex", "pop"): (60.0, 2, "high"),
-    ("2022", "Alex", "mpb"): (23.0, 1, "low"),
-    ("2022", "Aline", "rock"): (30.0, 1, "low"),
-    ("2022", "Bruna", "mpb"): (5.0, 1, "low"),
-    ("2022", "Carla", "rock"): (9.0, 1, "low"),
-    ("2022", "Daniela", "pop"): (300.0, 1, "high"),
-    ("2021", "Alex", "mpb"): (23.0, 1, "low"),
-    ("2021", "Aline", "pop"): (11.0, 1, "low"),
-    ("2021", "Daniela", "pop"): (2000.0, 1, "high"),
+    ("2023", "Otto Quill", "jazz"): (15.5, 2, "low"),
+    ("2023", "Otto Quill", "polka"): (31.0, 1, "none"),
+    ("2023", "Wanda Frost", "techno"): (652.0, 2, "high"),
+    ("2024", "Wanda Frost", "jazz"): (2.0, 1, "low"),
+    ("2024", "Ivo Marsh", "polka"): (36.0, 2, "high"),
+    ("2024", "Ivo Marsh", "choir"): (None, 1, "none"),
 }
-LABEL = {"high": HIGH_BAND_LABEL, "low": LOW_BAND_LABEL}
+LABEL = {"high": HIGH_BAND_LABEL, "low": LOW_BAND_LABEL, "none": NO_BAND_LABEL}
 
 
 @pytest.fixture()
@@ -77,7 +67,7 @@ def playlists(spark):
     return spark.createDataFrame(PLAYLISTS, PLAYLIST_SCHEMA)
 
 
-@pytest.mark.parametrize("year", ["2021", "2022"])
+@pytest.mark.parametrize("year", ["2023", "2024"])
 def test_profile_matches_fixture(people, playlists, year):
     rows = yearly_profile(people, playlists, year, AS_OF).collect()
     got = {
@@ -91,7 +81,7 @@ def test_profile_matches_fixture(people, playlists, year):
 
 
 def test_year_without_rows_is_empty(people, playlists):
-    assert yearly_profile(people, playlists, "2023", AS_OF).count() == 0
+    assert yearly_profile(people, playlists, "2019", AS_OF).count() == 0
 
 
 def test_band_edges(spark):
@@ -161,30 +151,30 @@ def test_clean_ids_join_on_digits(spark):
 
 def test_profile_job_replaces_only_its_year(spark, people, playlists):
     table = "profile_job_test"
-    assert run_yearly_profile(spark, people, playlists, table, "2021", AS_OF) == 0
-    assert run_yearly_profile(spark, people, playlists, table, "2022", AS_OF) == 0
-    assert run_yearly_profile(spark, people, playlists, table, "2022", AS_OF) == 0
-    assert read_profile_year(spark, table, "2022").count() == 7
-    assert read_profile_year(spark, table, "2021").count() == 3
+    assert run_yearly_profile(spark, people, playlists, table, "2024", AS_OF) == 0
+    assert run_yearly_profile(spark, people, playlists, table, "2023", AS_OF) == 0
+    assert run_yearly_profile(spark, people, playlists, table, "2023", AS_OF) == 0
+    assert read_profile_year(spark, table, "2023").count() == 3
+    assert read_profile_year(spark, table, "2024").count() == 3
     empty = playlists.where("false")
-    assert run_yearly_profile(spark, people, empty, table, "2021", AS_OF) == 0
-    assert read_profile_year(spark, table, "2021").count() == 0
-    assert read_profile_year(spark, table, "2022").count() == 7
+    assert run_yearly_profile(spark, people, empty, table, "2024", AS_OF) == 0
+    assert read_profile_year(spark, table, "2024").count() == 0
+    assert read_profile_year(spark, table, "2023").count() == 3
     assert run_yearly_profile(spark, people, playlists, table, "22", AS_OF) == 1
-    assert run_yearly_profile(spark, people, playlists, " ", "2022", AS_OF) == 1
+    assert run_yearly_profile(spark, people, playlists, " ", "2023", AS_OF) == 1
 
 
 def test_backfill_and_refresh(spark, people, playlists):
     table = "profile_backfill_test"
     run_profile_backfill(spark, people, playlists, table, AS_OF)
-    assert sorted(r[0] for r in spark.table(table).select("dat_partition").distinct().collect()) == ["2021", "2022"]
-    loads = playlists.withColumn("dt_ing", F.when(F.col("list_name") == "l12", "20240701").otherwise("20220101"))
+    assert sorted(r[0] for r in spark.table(table).select("dat_partition").distinct().collect()) == ["2023", "2024"]
+    loads = playlists.withColumn("dt_ing", F.when(F.col("list_name") == "Attic", "20240701").otherwise("20220101"))
     later = datetime(2025, 3, 1, tzinfo=timezone.utc)
     years = refresh_touched_years(spark, people, loads, table, "20240601", later)
-    assert years == ["2021"]
+    assert years == ["2024"]
     stamps = {r["dat_partition"]: r["time_stamp"] for r in spark.table(table).collect()}
-    assert stamps["2021"] == later.replace(tzinfo=None)
-    assert stamps["2022"] == AS_OF.replace(tzinfo=None)
+    assert stamps["2024"] == later.replace(tzinfo=None)
+    assert stamps["2023"] == AS_OF.replace(tzinfo=None)
 
 
 def _duck(data_dir, names):
@@ -283,13 +273,13 @@ def test_profile_changes_classify_groups(spark):
 def test_refresh_empties_a_touched_year_left_without_rows(spark, people, playlists):
     table = "profile_refresh_empty_test"
     run_profile_backfill(spark, people, playlists, table, AS_OF)
-    assert read_profile_year(spark, table, "2021").count() == 3
+    assert read_profile_year(spark, table, "2024").count() == 3
     # A late load touches 2021, but none of its owners is a known person any more.
-    orphans = playlists.where(F.col("dat_ref").startswith("2021")).withColumn("user_id", F.lit("99999999999"))
-    loads = playlists.where(F.col("dat_ref").startswith("2022")).withColumn("dt_ing", F.lit("20220101")).unionByName(
+    orphans = playlists.where(F.col("dat_ref").startswith("2024")).withColumn("user_id", F.lit("99999999999"))
+    loads = playlists.where(F.col("dat_ref").startswith("2023")).withColumn("dt_ing", F.lit("20220101")).unionByName(
         orphans.withColumn("dt_ing", F.lit("20240701"))
     )
     years = refresh_touched_years(spark, people, loads, table, "20240601", AS_OF)
-    assert years == ["2021"]
-    assert read_profile_year(spark, table, "2021").count() == 0
-    assert read_profile_year(spark, table, "2022").count() == 7
+    assert years == ["2024"]
+    assert read_profile_year(spark, table, "2024").count() == 0
+    assert read_profile_year(spark, table, "2023").count() == 3

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog
 from lakeload.plans.cleanse import cleanse_contacts_table, strip_contacts_table
+from lakeload.session import dynamic_partition_overwrite
 from lakeload.sinks import (
     append_rows,
     export_files,
@@ -178,3 +179,16 @@ def test_contact_table_jobs(spark):
     strip = {r["dat_ref"] for r in spark.table("contacts_strip_t").collect()}
     assert strip == {"20240101", "20240108"}
     assert spark.table("contacts_strip_t").where(F.col("cpf_tratado") == "00111222/000133").count() == 1
+
+
+def test_overlapping_writes_keep_the_other_partitions(spark, table):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    first, second = dynamic_partition_overwrite(spark), dynamic_partition_overwrite(spark)
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    spark.createDataFrame([("new", 9, "x")], SCHEMA).write.insertInto(table, overwrite=True)
+    second.__exit__(None, None, None)
+    assert _rows(spark, table) == [("b", 2, "y"), ("c", 3, "z"), ("new", 9, "x")]
+    assert spark.conf.get(key) == before

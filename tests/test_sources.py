@@ -190,3 +190,15 @@ def test_scan_partitions_converts_values_to_the_column_type(spark):
     assert [tuple(r) for r in got.collect()] == [("a", 7)]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "p=7" in plan
+
+
+def test_a_line_with_a_nul_is_judged_as_a_whole(spark, scratch):
+    lines = ["a;b", "1;2", "3;4\0tail;5", "6;7\0"]
+    records = read_records(spark, write_file(scratch, "feed.csv", lines), "a string, b string").collect()
+    assert [(r["a"], r["b"]) for r in records if r["_corrupt_record"] is None] == [("1", "2"), ("6", "7\0")]
+    assert [r["_corrupt_record"] for r in records if r["_corrupt_record"]] == ["3;4\0tail;5"]
+
+
+def test_text_lines_keep_carriage_returns(spark, scratch):
+    path = write_file(scratch, "raw.txt", ["one\rtwo", "three\r", ""])
+    assert [r["value"] for r in read_text_lines(spark, path).collect()] == ["one\rtwo", "three\r", ""]

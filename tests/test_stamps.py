@@ -28,3 +28,12 @@ def test_load_time_is_one_instant(spark):
     assert pinned.select("load_time").distinct().count() == 1
     now = stamp_load_time(df, "load_time")
     assert now.select("load_time").distinct().count() == 1
+
+
+def test_date_keys_around_clock_changes_of_the_session_zone(spark):
+    instants = [datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc), datetime(2024, 3, 10, 7, 30, tzinfo=timezone.utc),
+                datetime(2024, 11, 3, 5, 30, tzinfo=timezone.utc), datetime(2024, 11, 3, 6, 30, tzinfo=timezone.utc), None]
+    with conf_override(spark, "spark.sql.session.timeZone", "America/New_York"):
+        df = spark.createDataFrame([(i,) for i in instants], "timestamp_ing timestamp")
+        stamps = [r["stamp"] for r in stamp_date_keys(df).collect()]
+    assert stamps == ["20240310T023000", "20240310T073000", "20241103T053000", "20241103T063000", None]
