@@ -19,8 +19,8 @@ from lakeload.llm.common import slices
 #: How byte-level tokenizers cut a text into pieces that are merged on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A piece always starts at a space before a visible character, so texts can be cut there.
-#: Chunks that a worker remembers, about 100 MB; the bound does not change results.
-CACHED_CHUNKS = 500_000
+#: Chunks that a worker remembers, about 60 MB; the bound does not change results.
+CACHED_CHUNKS = 250_000
 _CHUNK = re.compile(r" (?=\S)")
 
 
@@ -71,12 +71,6 @@ class BytePairVocabulary:
         self.matcher.make_automaton()
         self._compatible: dict[tuple[int, int], bool] = {}
 
-        by_id = {vocab[name]: t.encode("latin-1") for name, t in zip(names, self.texts)}
-        by_id |= {i: content.encode() for content, i in self.special.items()}
-        sizes = np.array([len(by_id.get(i, b"")) for i in range(max(by_id) + 1)], dtype=np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.letters = np.frombuffer(b"".join(by_id.get(i, b"") for i in range(len(sizes))), dtype=np.uint8)
-
     def compatible(self, a: int, b: int) -> bool:
         """Whether merging the text of ``a`` and ``b`` together would leave these two tokens."""
         known = self._compatible.get((a, b))
@@ -133,6 +127,18 @@ class BytePairVocabulary:
                 at -= lengths[rank]
         return found
 
+
+class TokenTexts:
+    """The bytes of all tokens in a row, with an offset table: all that decoding needs."""
+
+    def __init__(self, spec: str):
+        model, letters = json.loads(spec), _byte_letters()
+        texts = {i: "".join(letters[c] for c in token).encode("latin-1") for token, i in model["model"]["vocab"].items() if all(c in letters for c in token)}
+        texts |= {t["id"]: t["content"].encode() for t in model.get("added_tokens", [])}
+        parts = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in parts])])
+        self.letters = np.frombuffer(b"".join(parts), dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, gathered from the token bytes by an offset table."""
         if not len(ids):
@@ -234,7 +240,7 @@ def encode_texts(
     return rows.mapInArrow(encode, f"doc_id {kind}, token_ids binary")
 
 
-def decode_tokens(encoded: DataFrame, vocabulary: str, *, cache_chunks: int = CACHED_CHUNKS) -> DataFrame:
+def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Turn ``token_ids`` back into texts: returns ``doc_id``, ``token_ids`` and ``text``.
 
     Special tokens are written out. Null ids give a null text and empty ids an empty one;
@@ -243,7 +249,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, *, cache_chunks: int = CA
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = worker_cache(sent.value, cache_chunks).vocabulary
+        tables = TokenTexts(sent.value)
         for batch in batches:
             for part in slices(batch):
                 texts = [None if x is None else tables.decode(np.frombuffer(x, "<u4")) for x in part.column(1).to_pylist()]

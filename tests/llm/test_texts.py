@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeload.llm.bpe import BytePairVocabulary, ChunkCache, decode_tokens, encode_texts
+from lakeload.llm.bpe import BytePairVocabulary, ChunkCache, TokenTexts, decode_tokens, encode_texts
 from lakeload.llm.exact_dedup import exact_duplicates
 from lakeload.llm.near_dedup import near_duplicates, shingles, super_minhash
 from lakeload.llm.passages import repeated_passages, without_passages
@@ -109,13 +109,13 @@ def test_signatures_estimate_similarity():
 
 def test_encoding_equals_the_library(vocabulary):
     library, cache = Tokenizer.from_str(vocabulary), ChunkCache(BytePairVocabulary(vocabulary), 50)
-    pick = random.Random(3)
+    texts, pick = TokenTexts(vocabulary), random.Random(3)
     letters = "ab'st \n\t <|endoftext|>éß日²½\x1c\x85\xa01.,!🙂re ll ve"
     for _ in range(3000):
         text = "".join(pick.choices(letters, k=pick.randint(0, 40)))
         ids = np.frombuffer(cache.encode_text(text), "<u4")
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
-        assert cache.vocabulary.decode(ids) == text
+        assert texts.decode(ids) == text
 
 
 def test_tokens_of_a_table(docs, rows, nothing, vocabulary):
