@@ -127,7 +127,7 @@ def quarantine_summary(quarantined: DataFrame, audit: DataFrame, run_column: str
     """Rejected lines per run and source file, beside the file's audited record count.
 
     ``quarantined`` holds one row per set-aside line with ``run_id`` and ``source_file``
-    (as read back by :func:`lakeload.sources.read_quarantine`); ``audit`` is the audit
+    (as read back by :func:`lakeload.sources.read_archive`); ``audit`` is the audit
     table. Lines are counted with a partial aggregation, so a file with many rejected lines
     is never gathered in one task. ``rejected_share`` is rejected lines over records.
     """

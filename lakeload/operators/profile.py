@@ -11,8 +11,10 @@ matching playlist ``k`` times).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,18 +177,15 @@ def all_years_profile(
     playlists: DataFrame,
     as_of: datetime,
     bands: Bands = DEFAULT_BANDS,
-    years: DataFrame | None = None,
+    years: Sequence[str] | None = None,
 ) -> DataFrame:
     """Profile rows of every four-digit year in the playlists, in one pass.
 
-    ``years`` (one ``year`` column) restricts the result to those years. Only four-digit
-    years can match, and there are at most 10,000 of them, so the distinct years are
-    broadcast.
+    ``years`` restricts the result to those years, with a filter that reaches the scan.
     """
     act = playlists
     if years is not None:
-        wanted = years.select("year").where(is_four_digit_year(F.col("year"))).distinct()
-        act = act.join(F.broadcast(wanted), year_of(F.col("dat_ref")) == F.col("year"), "left_semi")
+        act = act.where(reduce(Column.__or__, [F.col("dat_ref").startswith(y) for y in years], F.lit(False)))
     totals = totals_by_category(people, act, four_digit_years_only=True)
     return profile_rows(totals, as_of, bands)
 

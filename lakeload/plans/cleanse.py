@@ -1,8 +1,9 @@
 """Contact-table cleansing: cleaned columns beside the raw ones, across whole tables.
 
 The table jobs rewrite the contact table into a twin partitioned by ``dat_ref`` with one
-dynamic overwrite: every partition present in the source is replaced, all in one job and
-without a shuffle (rows stay in their scan partitions until the writer groups them).
+dynamic overwrite: every partition present in the source is replaced, all in one job. Rows are
+shuffled by partition first; pass ``rebalance=False`` for a source that is stored by ``dat_ref``
+already, whose scan then feeds the writer directly.
 """
 
 from __future__ import annotations
@@ -55,16 +56,18 @@ def stripped_contacts(contacts: DataFrame, keep_partition: bool = True) -> DataF
     )
 
 
-def _rewrite(spark: SparkSession, rows: DataFrame, target: str) -> None:
+def _rewrite(spark: SparkSession, rows: DataFrame, target: str, rebalance: bool) -> None:
     create_table(spark, target, CLEANSED_SCHEMA, partition_by=[PARTITION])
-    overwrite_dynamic(spark, rows, target)
+    overwrite_dynamic(spark, rows, target, rebalance)
 
 
-def cleanse_contacts_table(spark: SparkSession, contacts: DataFrame, target: str, phone_rule: str = "bounded") -> None:
+def cleanse_contacts_table(
+    spark: SparkSession, contacts: DataFrame, target: str, phone_rule: str = "bounded", rebalance: bool = True
+) -> None:
     """Rewrite the contacts into ``target`` with digits-only IDs and the bounded phone rule."""
-    _rewrite(spark, cleansed_contacts(contacts, phone_rule), target)
+    _rewrite(spark, cleansed_contacts(contacts, phone_rule), target, rebalance)
 
 
-def strip_contacts_table(spark: SparkSession, contacts: DataFrame, target: str) -> None:
+def strip_contacts_table(spark: SparkSession, contacts: DataFrame, target: str, rebalance: bool = True) -> None:
     """Rewrite the contacts into ``target`` with punctuation stripped and all else kept."""
-    _rewrite(spark, stripped_contacts(contacts), target)
+    _rewrite(spark, stripped_contacts(contacts), target, rebalance)

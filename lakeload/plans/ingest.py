@@ -1,23 +1,22 @@
-"""Load delimited landing files into a partitioned table, with quarantine, archive and audit.
+"""Load landing files into a partitioned table, with quarantine, archive and audit.
 
 One run of :func:`ingest_directory`:
 
 1. lists the landing root (sizes and times only) and keeps matching files that have no
    successful audit row with the same path, size and time;
-2. parses all pending files in one scan and stages the parsed records, with their source
-   file, as Parquet in the shared work folder; if the scan fails, the file set is split in
-   halves until the unreadable files are isolated, and those get status 1;
+2. parses the pending files, many in one scan, and stages the parsed records, with their
+   source file, as Parquet in the shared work folder; if a scan fails, its file set is split
+   in halves until the unreadable files are isolated, and those get status 1;
 3. counts total, valid and invalid records per file and gives each file a status;
 4. per period, lets the greatest path with a valid record fill the period's partition
    (also against winners of earlier runs) and overwrites only those partitions;
 5. archives the valid rows and the raw lines of every processed file (one with a period)
    and quarantines rejected lines, each per run and source file;
-6. appends the audit rows last, as the run's own partition of the audit table.
+6. writes the audit rows last, as the run's own partition of the audit table.
 
-Every write replaces exactly what it targets, so a run that stops midway and is started
-again (with the same or a new run id) ends with the same table, and a later run over
-unchanged files loads nothing. The work per run is a fixed number of Spark jobs, whatever
-the number of files.
+A run that stops midway and is started again (with the same or a new run id) ends with the
+same table, and a later run over unchanged files loads nothing. The number of Spark jobs grows
+with every ``FILES_PER_SCAN`` files, not with every file.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ import argparse
 import logging
 import sys
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import batched
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +40,7 @@ from lakeload.session import new_run_id, now_utc, shared_work_dir
 from lakeload.sinks.writes import (
     archive_raw_lines,
     archive_valid_rows,
+    file_key,
     overwrite_dynamic,
     quarantine_invalid_rows,
 )
@@ -48,10 +49,11 @@ from lakeload.sources.files import (
     SOURCE_COLUMN,
     file_manifest,
     file_name_of,
+    list_files,
     period_of,
-    read_records,
     read_text_lines,
-    relative_to,
+    read_with_options,
+    root_path,
     table_read_schema,
 )
 
@@ -69,24 +71,25 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("status", T.IntegerType()),
         T.StructField("error", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("file_key", T.StringType()),
         T.StructField("run_id", T.StringType()),
     ]
 )
 
-_LISTING_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("modified", T.TimestampType()),
-        T.StructField("period", T.StringType()),
-    ]
-)
+#: Files that one scan reads; the paths of no more than these are in the driver at a time.
+FILES_PER_SCAN = 10_000
+
+#: Formats whose files consist of lines, which the archive keeps as received.
+_TEXT_FORMATS = ("csv", "json", "text")
 
 
 @dataclass(frozen=True)
 class LoadSpec:
-    """Where a feed lands, what it must match and where its outputs go."""
+    """Where a feed lands, what it must match and where its outputs go.
+
+    ``options`` go to the reader of ``format``; ``sep``, ``header``, ``encoding`` and ``quote``
+    are those of delimited text ("csv").
+    """
 
     table: str
     landing_root: str
@@ -102,6 +105,15 @@ class LoadSpec:
     partition_column: str = "dt_ing"
     load_time_column: str = "timestamp_ing"
     job_name: str = "load"
+    format: str = "csv"
+    options: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def reader_options(self) -> dict[str, str]:
+        if self.format != "csv":
+            return self.options
+        own = {"sep": self.sep, "header": str(self.header).lower(), "encoding": self.encoding, "quote": self.quote}
+        return {**own, **self.options}
 
     @property
     def valid_rows_root(self) -> str:
@@ -124,10 +136,10 @@ def ensure_audit_table(spark: SparkSession, table: str) -> None:
     create_table(spark, table, AUDIT_SCHEMA, partition_by=["run_id"])
 
 
-def _staging_dir(spark: SparkSession, spec: LoadSpec, run_id: str) -> str:
+def _staging_dir(spark: SparkSession, spec: LoadSpec, run_id: str, attempt: str) -> str:
     """A new folder per attempt, so staging never replaces files it did not make."""
     base = spec.work_root or shared_work_dir(spark) + "/lakeload-staging"
-    return f"{base.rstrip('/')}/{spec.job_name}/{run_id}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/{spec.job_name}/{run_id}/{attempt}"
 
 
 def _read_schema(spark: SparkSession, spec: LoadSpec) -> T.StructType:
@@ -144,43 +156,34 @@ def _is_file_read_failure(err: Exception) -> bool:
     return any(tag in text for tag in _FILE_READ_FAILURES)
 
 
-def _stage_records(
-    spark: SparkSession, spec: LoadSpec, paths: list[str], staging: str
-) -> dict[str, str]:
-    """Parse ``paths`` and write the records under ``staging``; returns unreadable files.
+def _stage_records(spark: SparkSession, spec: LoadSpec, paths: list[str], target: str) -> dict[str, str]:
+    """Parse ``paths`` and write the records under ``target``; returns unreadable files.
 
     The common case is one scan and one write. Only when it fails because a file cannot
     be read is the set split in halves, recursively, so ``k`` bad files among ``n`` cost
-    about ``k log n`` retries; other failures are raised.
+    about ``k log n`` retries. Other failures are raised, and so is one of the storage: a
+    file only counts as unreadable if its folder can still be listed.
     """
     schema = _read_schema(spark, spec)
     failures: dict[str, str] = {}
 
     def attempt(chunk: list[str], tag: str) -> None:
         try:
-            read_records(
-                spark,
-                chunk,
-                schema,
-                sep=spec.sep,
-                header=spec.header,
-                encoding=spec.encoding,
-                quote=spec.quote,
-                root=spec.landing_root,
-                with_source=True,
-            ).write.parquet(f"{staging}/records/chunk={tag}")
+            read_with_options(
+                spark, chunk, schema, spec.reader_options, spec.format, root=spec.landing_root, with_source=True
+            ).write.parquet(f"{target}{tag}")
         except Exception as err:
             if not _is_file_read_failure(err):
                 raise
             if len(chunk) == 1:
+                spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(chunk[0].rpartition("/")[0])
                 failures[chunk[0]] = str(err)
                 return
             mid = len(chunk) // 2
             attempt(chunk[:mid], tag + "l")
             attempt(chunk[mid:], tag + "r")
 
-    if paths:
-        attempt(paths, "c")
+    attempt(paths, "c")
     return failures
 
 
@@ -212,34 +215,42 @@ def ingest_files(
     as_of: datetime,
     status_without_files: int = NO_DATA,
 ) -> LoadResult:
-    """Load the listed files (``path``, ``file_path``, ``length``, ``modified``) as one run."""
+    """Load the listed files (``path``, ``file_path``, ``length``, ``modified``) as one run.
+
+    A file without a length is missing; it is accounted for like an empty one.
+    """
     ensure_audit_table(spark, spec.audit_table)
     target = spark.table(spec.table)
     business = [f.name for f in _read_schema(spark, spec).fields if f.name != CORRUPT_COLUMN]
-
-    # One row per file: the listing is metadata, like the file index Spark keeps anyway.
-    # It is fixed here, because the pending set is a query over the audit table that this
-    # run appends to at the end.
-    file_rows = (
-        files.select("path", "file_path", "length", "modified")
-        .withColumn("period", period_of(file_name_of(F.col("path"))))
-        .collect()
-    )
-    listed = spark.createDataFrame(file_rows, _LISTING_SCHEMA)
-    if not file_rows:
+    attempt = uuid.uuid4().hex[:16]
+    staging = _staging_dir(spark, spec, run_id, attempt)
+
+    # The listing is fixed here, because the pending set is a query over the audit table that
+    # this run writes to at the end.
+    listing = files.select("path", "file_path", "length", "modified").withColumn("period", period_of(file_name_of(F.col("path"))))
+    listing.write.parquet(f"{staging}/files")
+    listed = spark.read.schema(listing.schema).parquet(f"{staging}/files")
+    if listed.isEmpty():
         audit = spark.createDataFrame(
-            [(None, None, None, None, 0, 0, 0, status_without_files, None, as_of, run_id)], AUDIT_SCHEMA
+            [(None, None, None, None, 0, 0, 0, status_without_files, None, as_of, None, run_id)], AUDIT_SCHEMA
         )
         overwrite_dynamic(spark, audit, spec.audit_table, rebalance=False)
         return LoadResult(run_id, status_without_files, 1 if status_without_files == FAILED else 0, audit)
 
-    staging = _staging_dir(spark, spec, run_id)
-    failures = _stage_records(spark, spec, [r["file_path"] for r in file_rows], staging)
-    staged = _read_staged(spark, spec, staging, readable=len(failures) < len(file_rows))
-
-    errors = spark.createDataFrame(
-        [(p, e) for p, e in failures.items()], "file_path string, error string"
-    )
+    failures: dict[str, str] = {}
+    n_read = 0
+    to_read = listed.where("length > 0").select("file_path", "period").orderBy("file_path")
+    for number, group in enumerate(batched(to_read.toLocalIterator(), FILES_PER_SCAN)):
+        failed = _stage_records(spark, spec, [r.file_path for r in group], f"{staging}/records/chunk={number}")
+        failures |= failed
+        n_read += len(group) - len(failed)
+        dated = [r.file_path for r in group if r.period is not None and r.file_path not in failed]
+        if dated and spec.format in _TEXT_FORMATS:
+            lines = read_text_lines(spark, dated, root=spec.landing_root, with_source=True)
+            archive_raw_lines(lines, spec.raw_lines_root, run_id, attempt)
+    staged = _read_staged(spark, spec, staging, readable=n_read > 0)
+
+    errors = spark.createDataFrame(list(failures.items()), "file_path string, error string")
     per_file = listed.join(errors, "file_path", "left")
     audit = file_status(load_audit(staged, per_file)).cache()
 
@@ -266,21 +277,14 @@ def ingest_files(
     overwrite_dynamic(spark, loaded.select(*[by_name[c].alias(c) for c in target.columns]), spec.table)
 
     processed = period_of(file_name_of(F.col(SOURCE_COLUMN))).isNotNull()
-    archive_valid_rows(valid.where(processed), spec.valid_rows_root, run_id, business)
-    quarantine_invalid_rows(
-        staged.where(F.col(CORRUPT_COLUMN).isNotNull() & processed), spec.error_root, run_id, CORRUPT_COLUMN
-    )
-    readable = [r["file_path"] for r in file_rows if r["period"] is not None and r["file_path"] not in failures]
-    if readable:
-        archive_raw_lines(
-            read_text_lines(spark, readable, root=spec.landing_root, with_source=True),
-            spec.raw_lines_root,
-            run_id,
-        )
+    archive_valid_rows(valid.where(processed), spec.valid_rows_root, run_id, attempt, business)
+    rejected = staged.where(F.col(CORRUPT_COLUMN).isNotNull() & processed)
+    quarantine_invalid_rows(rejected, spec.error_root, run_id, attempt, CORRUPT_COLUMN)
 
     audit_rows = audit.select(
         "path", "length", "modified", "period", "total_rows", "valid_rows", "invalid_rows", "status", "error",
-        F.lit(as_of).cast("timestamp").alias("loaded_at"), F.lit(run_id).alias("run_id"),
+        F.lit(as_of).cast("timestamp").alias("loaded_at"), file_key(F.col("path"), attempt).alias("file_key"),
+        F.lit(run_id).alias("run_id"),
     )
     overwrite_dynamic(spark, audit_rows, spec.audit_table, rebalance=False)
     folded = run_status(audit_rows).first()
@@ -316,23 +320,27 @@ def ingest_file(
 
     A path that does not exist gives status 2 (no data).
     """
-    run_id = run_id or new_run_id(spec.job_name)
-    try:
-        files = spark.read.format("binaryFile").load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        files = spark.createDataFrame([], "path string, modificationTime timestamp, length long")
-    listing = (
-        files
-        .select(
-            relative_to(F.col("path"), spec.landing_root).alias("path"),
-            F.col("path").alias("file_path"),
-            "length",
-            F.col("modificationTime").alias("modified"),
-        )
+    files = list_files(spark, path, spec.landing_root)
+    return ingest_files(spark, spec, files, run_id or new_run_id(spec.job_name), as_of or now_utc())
+
+
+def ingest_file_list(
+    spark: SparkSession, spec: LoadSpec, paths: DataFrame | Sequence[str],
+    run_id: str | None = None, as_of: datetime | None = None,
+) -> LoadResult:
+    """Load exactly the named files, given relative to the landing root, whether loaded before or not.
+
+    ``paths`` is a list or a table with a column ``path``. Each distinct path gets one audit row;
+    missing and empty files have status 2 and do not stop the others.
+    """
+    if not isinstance(paths, DataFrame):
+        paths = spark.createDataFrame([(p,) for p in paths], "path string")
+    wanted = paths.select("path").where(F.col("path").isNotNull()).distinct()
+    missing = F.concat(F.lit(root_path(spec.landing_root) + "/"), F.col("path"))
+    files = wanted.join(list_files(spark, spec.landing_root, spec.landing_root), "path", "left").withColumn(
+        "file_path", F.coalesce("file_path", missing)
     )
-    return ingest_files(spark, spec, listing, run_id, as_of or now_utc())
+    return ingest_files(spark, spec, files, run_id or new_run_id(spec.job_name), as_of or now_utc())
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -345,7 +353,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--error-root", required=True)
     parser.add_argument("--audit-table", required=True)
     parser.add_argument("--work-root")
+    parser.add_argument("--format", default="csv")
     parser.add_argument("--sep", default=";")
+    parser.add_argument("--no-header", dest="header", action="store_false")
+    parser.add_argument("--quote", default='"')
+    parser.add_argument("--encoding", default="UTF-8")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of the reader")
     parser.add_argument("--partition-column", default="dt_ing")
     parser.add_argument("--load-time-column", default="timestamp_ing")
     parser.add_argument("--job-name", default="load")
@@ -359,7 +372,12 @@ def main(argv: list[str] | None = None) -> int:
         error_root=args.error_root,
         audit_table=args.audit_table,
         work_root=args.work_root,
+        format=args.format,
         sep=args.sep,
+        header=args.header,
+        quote=args.quote,
+        encoding=args.encoding,
+        options=dict(option.split("=", 1) for option in args.option),
         partition_column=args.partition_column,
         load_time_column=args.load_time_column,
         job_name=args.job_name,

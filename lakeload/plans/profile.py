@@ -107,7 +107,7 @@ def refresh_touched_years(
         return []
     as_of = as_of or now_utc()
     stage = f"{work_dir or shared_work_dir(spark)}/profile-refresh-{uuid.uuid4().hex}"
-    all_years_profile(people, playlists, as_of, bands, years=years).write.parquet(stage)
+    all_years_profile(people, playlists, as_of, bands, years=year_list).write.parquet(stage)
     staged = spark.read.parquet(stage)
     overwrite_dynamic(spark, staged, table)
     written = {r[PROFILE_PARTITION] for r in staged.select(PROFILE_PARTITION).distinct().collect()}

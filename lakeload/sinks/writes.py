@@ -1,8 +1,7 @@
 """Writers: partition overwrites, appends, exports, archives and quarantine.
 
-Every write but an append is safe to repeat: overwrites replace what they target, and the archive
-and quarantine folders are keyed by run and source file and replaced per key, so a retried
-run leaves one copy, not two.
+Overwrites are safe to repeat, as they replace what they target. Archives and quarantine delete
+nothing: each attempt of a run has folders of its own, and the audit names the valid ones.
 """
 
 from __future__ import annotations
@@ -10,13 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.session import conf_override, dynamic_partition_overwrite, quote_identifier
-from lakeload.sources.files import SOURCE_COLUMN
-
-RUN_COLUMN = "run_id"
+from lakeload.sources.files import FILE_KEY, RUN_COLUMN, SOURCE_COLUMN
 
 
 def conform_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -131,36 +128,42 @@ def export_repartitioned(df: DataFrame, path: str, partitions: int, shuffle: boo
     reshaped.select(column).write.mode("errorifexists").text(path)
 
 
-def _write_by_run_and_file(df: DataFrame, root: str, fmt: str, run_id: str, options: dict[str, str] | None = None) -> None:
+def file_key(path: Column, attempt: str) -> Column:
+    """The folder name of a source file's archive: of one length, however long the path is."""
+    return F.concat(F.md5(path), F.lit("-" + attempt))
+
+
+def _write_by_run_and_file(df: DataFrame, root: str, fmt: str, run_id: str, attempt: str) -> None:
     (
         df.withColumn(RUN_COLUMN, F.lit(run_id))
+        .withColumn(FILE_KEY, file_key(F.col(SOURCE_COLUMN), attempt))
+        .drop(SOURCE_COLUMN)
         .write.format(fmt)
-        .options(**(options or {}))
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(RUN_COLUMN, SOURCE_COLUMN)
+        .mode("append")
+        .partitionBy(RUN_COLUMN, FILE_KEY)
         .save(root)
     )
 
 
-def archive_valid_rows(valid: DataFrame, root: str, run_id: str, columns: Sequence[str]) -> None:
+def archive_valid_rows(valid: DataFrame, root: str, run_id: str, attempt: str, columns: Sequence[str]) -> None:
     """Archive accepted rows (business columns only) as comma-separated text without a
     header, one folder per run and source file. The CSV writer's defaults apply, so values
     lose leading and trailing spaces and are quoted where needed."""
-    _write_by_run_and_file(valid.select(*columns, SOURCE_COLUMN), root, "csv", run_id)
+    _write_by_run_and_file(valid.select(*columns, SOURCE_COLUMN), root, "csv", run_id, attempt)
 
 
-def quarantine_invalid_rows(invalid: DataFrame, root: str, run_id: str, line_column: str) -> None:
+def quarantine_invalid_rows(invalid: DataFrame, root: str, run_id: str, attempt: str, line_column: str) -> None:
     """Set aside rejected lines exactly as delivered, as plain text per run and source file.
 
     Files without rejected lines write nothing.
     """
-    _write_by_run_and_file(invalid.select(F.col(line_column).alias("value"), SOURCE_COLUMN), root, "text", run_id)
+    rows = invalid.select(F.col(line_column).alias("value"), SOURCE_COLUMN)
+    _write_by_run_and_file(rows, root, "text", run_id, attempt)
 
 
-def archive_raw_lines(lines: DataFrame, root: str, run_id: str) -> None:
+def archive_raw_lines(lines: DataFrame, root: str, run_id: str, attempt: str) -> None:
     """Keep each delivery as received, line by line, per run and source file.
 
     ``lines`` has ``value`` and ``source_file``. The landing files stay where they are.
     """
-    _write_by_run_and_file(lines.select("value", SOURCE_COLUMN), root, "text", run_id)
+    _write_by_run_and_file(lines.select("value", SOURCE_COLUMN), root, "text", run_id, attempt)

@@ -13,7 +13,7 @@ from lakeload.sources.files import (
     read_drop_malformed,
     read_for_table,
     read_json_records,
-    read_quarantine,
+    read_archive,
     read_records,
     read_text_lines,
     read_untyped,
@@ -37,7 +37,7 @@ __all__ = [
     "read_drop_malformed",
     "read_for_table",
     "read_json_records",
-    "read_quarantine",
+    "read_archive",
     "read_records",
     "read_text_lines",
     "read_untyped",

@@ -12,7 +12,9 @@ the text a quarantine must keep.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -22,6 +24,8 @@ from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
 SOURCE_COLUMN = "source_file"
+RUN_COLUMN = "run_id"
+FILE_KEY = "file_key"
 
 # Field separator used to read a whole line as one field. A line that holds it is malformed
 # to that reader, which then reports it as a whole in its corrupt-record column.
@@ -31,16 +35,24 @@ PathArg = str | Sequence[str]
 
 _MAX_LEN = 2147483647
 
+# Reader options (in lower case) that choose files and lines; the others say how a record is parsed.
+_FILE_OPTIONS = {
+    "pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter",
+    "ignorecorruptfiles", "ignoremissingfiles", "linesep", "comment",
+}
+
+_MANIFEST_SCHEMA = "path string, file_path string, length bigint, modified timestamp"
+
 
 def _as_list(paths: PathArg) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def root_path(root: str) -> str:
-    """The path part of a root URI, without a trailing slash (``file:/a/b/`` -> ``/a/b``)."""
+    """The path part of a root URI, without spare slashes (``file:/a//b/`` -> ``/a/b``)."""
     parsed = urlparse(root)
     path = parsed.path if parsed.scheme else os.path.abspath(root)
-    return path.rstrip("/")
+    return re.sub("/+", "/", path).rstrip("/")
 
 
 def relative_to(path: Column, root: str) -> Column:
@@ -51,13 +63,28 @@ def relative_to(path: Column, root: str) -> Column:
     return F.when(pos > 0, path.substr(start, F.lit(_MAX_LEN))).otherwise(path)
 
 
-def decoded_file_path() -> Column:
+def decoded_file_path(uri: str = "_metadata.file_path") -> Column:
     """The scanned file's qualified path with URL escapes (``%20`` ...) decoded.
 
     ``_metadata.file_path`` is a URI; listing sources report decoded paths. A literal ``+``
     is protected so that decoding does not turn it into a space.
     """
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def _with_source(df: DataFrame, root: str | None) -> DataFrame:
+    path = decoded_file_path()
+    return df.withColumn(SOURCE_COLUMN, relative_to(path, root) if root else path)
+
+
+def _split_options(options: dict[str, str] | None) -> tuple[dict[str, str], dict[str, str]]:
+    """Options for the reader of files and lines, and options for the parser of records."""
+    files, records = {"recursiveFileLookup": "true"}, {}
+    for name, value in (options or {}).items():
+        if name.lower() == "recursivefilelookup":
+            name = "recursiveFileLookup"
+        (files if name.lower() in _FILE_OPTIONS else records)[name] = str(value)
+    return files, records
 
 
 def file_name_of(path: Column) -> Column:
@@ -91,42 +118,49 @@ def _schema_of(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
-def file_manifest(spark: SparkSession, root: str, match: str | None = None) -> DataFrame:
-    """Every file under ``root``, recursively: path relative to the root, size and time.
+def _zero_byte_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The files of a listing that hold nothing; file sources give no row for them."""
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    # Without a host the two forms differ: file:///a here, file:/a in the listing.
+    path = F.regexp_replace(decoded_file_path("uri"), "^([^:/]+):///", "$1:/")
+    found = files.select(F.col("path").alias("file_path"))
+    empty = listed.select(path.alias("file_path")).join(found, "file_path", "left_anti")
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    rows = []
+    for row in empty.toLocalIterator():
+        path = hadoop.Path(row.file_path)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        rows.append((row.file_path, 0, datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)))
+    return spark.createDataFrame(rows, "file_path string, length bigint, modified timestamp")
 
-    ``matched`` tells whether the relative path contains ``match`` (case-sensitive). Only
-    the file listing is read, never the contents. A missing root gives no rows.
-    Hidden files (names starting with ``_`` or ``.``) are skipped, as by every Spark file
-    source.
+
+def list_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """The file at ``path``, or every file under it: path relative to ``root``, size and time.
+
+    Only the listing is read, never the contents. A missing path gives no rows. Hidden files
+    (names starting with ``_`` or ``.``) are skipped, as by every Spark file source.
     """
-    schema = T.StructType(
-        [
-            T.StructField("path", T.StringType()),
-            T.StructField("file_path", T.StringType()),
-            T.StructField("length", T.LongType()),
-            T.StructField("modified", T.TimestampType()),
-            T.StructField("matched", T.BooleanType()),
-        ]
-    )
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select(F.col("path").alias("file_path"), "length", F.col("modificationTime").alias("modified"))
-        )
-        listing.schema  # resolve now so that a missing root fails here
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return _empty(spark, schema)
+        if "PATH_NOT_FOUND" in str(err):
+            return _empty(spark, _schema_of(_MANIFEST_SCHEMA))
         raise
-    rel = relative_to(F.col("file_path"), root)
-    matched = rel.contains(match) if match is not None else F.lit(True)
-    return listing.select(
-        rel.alias("path"), "file_path", "length", "modified", matched.alias("matched")
+    rows = files.select(F.col("path").alias("file_path"), "length", F.col("modificationTime").alias("modified"))
+    return rows.union(_zero_byte_files(spark, files)).select(
+        relative_to(F.col("file_path"), root).alias("path"), "file_path", "length", "modified"
     )
 
 
+def file_manifest(spark: SparkSession, root: str, match: str | None = None) -> DataFrame:
+    """Every file under ``root``, recursively, as :func:`list_files` gives it.
+
+    ``matched`` tells whether the relative path contains ``match`` (case-sensitive).
+    """
+    matched = F.col("path").contains(match) if match is not None else F.lit(True)
+    return list_files(spark, root, root).withColumn("matched", matched)
+
+
 def read_text_lines(
     spark: SparkSession, paths: PathArg, root: str | None = None, with_source: bool = False
 ) -> DataFrame:
@@ -141,10 +175,7 @@ def read_text_lines(
             cols.append(T.StructField(SOURCE_COLUMN, T.StringType()))
         return _empty(spark, T.StructType(cols))
     df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
-    if with_source:
-        path = decoded_file_path()
-        df = df.withColumn(SOURCE_COLUMN, relative_to(path, root) if root else path)
-    return df
+    return _with_source(df, root) if with_source else df
 
 
 def read_records(
@@ -179,19 +210,20 @@ def read_records(
     paths = _as_list(paths)
     if not paths:
         return _empty(spark, T.StructType(out_fields))
+    file_options, record_options = _split_options(parse_options)
     lines = (
         spark.read.format("csv")
+        .options(**file_options)
         .schema("value string, whole string")
         .option("columnNameOfCorruptRecord", "whole")
         .option("sep", _WHOLE_LINE_SEP)
         .option("quote", "")
         .option("header", str(header).lower())
         .option("encoding", encoding)
-        .option("recursiveFileLookup", "true")
         .load(paths)
     )
     options = {
-        **(parse_options or {}),
+        **record_options,
         "sep": sep,
         "quote": quote,
         "escape": escape,
@@ -216,17 +248,23 @@ def read_with_options(
     options: dict[str, str] | None = None,
     fmt: str = "csv",
     corrupt_column: str = CORRUPT_COLUMN,
+    root: str | None = None,
+    with_source: bool = False,
 ) -> DataFrame:
     """Read any file format with a schema and caller options, keeping malformed records.
 
     The mode is always PERMISSIVE, whatever the caller asked for, and the corrupt-record
     column is added when the schema lacks it. Delimited text goes through
     :func:`read_records`, so the valid/invalid split never depends on later projections.
+    With ``multiLine`` a record may span lines, so Spark's own reader finds the records.
+    With ``with_source`` a ``source_file`` column holds the file's path (relative to ``root``
+    when given).
     """
     opts = {k: v for k, v in (options or {}).items() if k.lower() != "mode"}
     schema = _schema_of(schema)
-    if fmt == "csv":
-        lower = {k.lower(): str(v) for k, v in opts.items()}
+    lower = {k.lower(): str(v) for k, v in opts.items()}
+    by_line = lower.get("multiline", "false").lower() != "true"
+    if fmt == "csv" and by_line:
         handled = {"sep", "delimiter", "header", "encoding", "charset", "quote", "escape", "columnnameofcorruptrecord"}
         return read_records(
             spark,
@@ -238,13 +276,15 @@ def read_with_options(
             quote=lower.get("quote", '"'),
             escape=lower.get("escape", "\\"),
             corrupt_column=corrupt_column,
+            root=root,
+            with_source=with_source,
             parse_options={k: str(v) for k, v in opts.items() if k.lower() not in handled},
         )
-    if fmt == "json" and str(opts.get("multiLine", "false")).lower() != "true":
-        return read_json_records(spark, paths, schema, opts, corrupt_column)
+    if fmt == "json" and by_line:
+        return read_json_records(spark, paths, schema, opts, corrupt_column, root, with_source)
     if corrupt_column not in schema.fieldNames():
         schema = schema.add(corrupt_column, T.StringType())
-    return (
+    records = (
         spark.read.format(fmt)
         .options(**opts)
         .option("mode", "PERMISSIVE")
@@ -252,6 +292,7 @@ def read_with_options(
         .schema(schema)
         .load(_as_list(paths))
     )
+    return _with_source(records, root) if with_source else records
 
 
 def read_json_records(
@@ -260,25 +301,31 @@ def read_json_records(
     schema: T.StructType | str,
     options: dict[str, str] | None = None,
     corrupt_column: str = CORRUPT_COLUMN,
+    root: str | None = None,
+    with_source: bool = False,
 ) -> DataFrame:
     """UTF-8 JSON-lines records with a corrupt-record column, parsed per line by ``from_json``.
 
     As with delimited text, the whole schema is always parsed, so a later projection
-    cannot change which lines are corrupt. Blank lines are no records.
+    cannot change which lines are corrupt. Blank lines are no records; a line that is not an
+    object, or holds a value that does not fit its column, is corrupt.
     """
     schema = _schema_of(schema)
     fields = [f for f in schema.fields if f.name != corrupt_column]
     full = T.StructType(fields + [T.StructField(corrupt_column, T.StringType())])
+    source = [SOURCE_COLUMN] if with_source else []
     paths = _as_list(paths)
     if not paths:
-        return _empty(spark, full)
-    opts = {
-        **{k: str(v) for k, v in (options or {}).items() if k.lower() != "mode"},
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": corrupt_column,
-    }
-    lines = spark.read.option("recursiveFileLookup", "true").text(paths).where(F.trim(F.col("value")) != "")
-    return lines.select(F.from_json(F.col("value"), full, opts).alias("r")).select("r.*")
+        return _empty(spark, T.StructType(full.fields + [T.StructField(c, T.StringType()) for c in source]))
+    file_options, record_options = _split_options({k: v for k, v in (options or {}).items() if k.lower() != "mode"})
+    opts = {**record_options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column}
+    lines = spark.read.options(**file_options).text(paths)
+    if with_source:
+        lines = _with_source(lines, root)
+    lines = lines.where(F.trim("value") != "")
+    parsed = lines.select(F.col("value").alias("_line"), *source, F.inline(F.array(F.from_json("value", full, opts))))
+    marker = F.when(F.ltrim("_line").startswith("{"), F.col(corrupt_column)).otherwise(F.col("_line"))
+    return parsed.withColumn(corrupt_column, marker).select(*full.fieldNames(), *source)
 
 
 def read_delimited(
@@ -390,15 +437,20 @@ def feed_paths(spark: SparkSession, root: str, match: str) -> list[str]:
     return [r["file_path"] for r in files.select("file_path").collect()]
 
 
-def read_quarantine(spark: SparkSession, error_root: str) -> DataFrame:
-    """Lines set aside by loads under ``error_root``, with their run and source file.
+def read_archive(
+    spark: SparkSession, root: str, audit: DataFrame, schema: str = "value string", fmt: str = "text"
+) -> DataFrame:
+    """Rows that loads archived or set aside under ``root``, with their run and source file.
 
-    Partition values are read as text, so run ids and paths keep their exact form.
+    The audit names the folder of each file, so what a repeated or broken-off run left behind
+    is not read. Run ids are read as text and keep their exact form.
     """
-    schema = "value string, run_id string, source_file string"
+    full = f"{schema}, {RUN_COLUMN} string, {FILE_KEY} string"
     try:
-        return spark.read.schema(schema).option("basePath", error_root).text(error_root)
+        rows = spark.read.schema(full).format(fmt).load(root)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return _empty(spark, T.StructType.fromDDL(schema))
-        raise
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        rows = _empty(spark, _schema_of(full))
+    files = audit.where(F.col("path").isNotNull()).select(RUN_COLUMN, FILE_KEY, F.col("path").alias(SOURCE_COLUMN))
+    return rows.join(files, [RUN_COLUMN, FILE_KEY]).drop(FILE_KEY)

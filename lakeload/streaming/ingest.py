@@ -6,6 +6,8 @@ records which files each batch held, so a restart resumes after the last committ
 and no file is loaded twice. A batch's run id is derived from its batch id, so a batch
 replayed after a crash overwrites its own outputs instead of adding a second copy.
 
+A file that could not be read is tried again with every later batch until it loads.
+
 The file stream remembers files by path: a delivery rewritten in place is not seen again.
 Run the batch :func:`lakeload.plans.ingest.ingest_directory` for such redeliveries; it
 matches files by path, size and time.
@@ -17,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeload.operators.audit import FAILED
 from lakeload.plans.ingest import LoadSpec, ensure_audit_table, ingest_files
 from lakeload.session import now_utc
-from lakeload.sources.files import relative_to
+from lakeload.sources.files import file_manifest, relative_to
 
 
 # The fixed schema of the binary file source; the stream never selects ``content``.
@@ -30,6 +33,16 @@ def batch_run_id(spec: LoadSpec, batch_id: int) -> str:
     return f"{spec.job_name}-batch-{batch_id:010d}"
 
 
+def _unreadable_before(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataFrame | None:
+    """The files that earlier batches could not read and none has loaded since, as they are now."""
+    audit = spark.table(spec.audit_table).where((F.col("run_id") != run_id) & F.col("path").isNotNull())
+    last = audit.groupBy("path").agg(F.max_by(F.struct("status", "error"), F.struct("loaded_at", "run_id")).alias("last"))
+    failed = last.where((F.col("last.status") == FAILED) & F.col("last.error").isNotNull()).select("path")
+    if failed.isEmpty():
+        return None
+    return file_manifest(spark, spec.landing_root).drop("matched").join(failed, "path", "left_semi")
+
+
 def start_ingest_stream(
     spark: SparkSession,
     spec: LoadSpec,
@@ -58,8 +71,13 @@ def start_ingest_stream(
     )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = batch.where(F.col("path").contains(spec.file_match))
-        ingest_files(batch.sparkSession, spec, matched, batch_run_id(spec, batch_id), now_utc())
+        session, run_id = batch.sparkSession, batch_run_id(spec, batch_id)
+        files = batch.where(F.col("path").contains(spec.file_match))
+        again = _unreadable_before(session, spec, run_id)
+        if again is not None:
+            files = files.unionByName(again).dropDuplicates(["path"])
+        if not files.isEmpty():
+            ingest_files(session, spec, files, run_id, now_utc())
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if processing_time:

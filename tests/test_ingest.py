@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog
 from lakeload.plans import ingest
-from lakeload.plans.ingest import LoadSpec, ingest_directory, ingest_file
+from lakeload.plans.ingest import LoadSpec, ingest_directory, ingest_file, ingest_file_list, ingest_files
 from lakeload.sinks import overwrite_dynamic
+from lakeload.sources import file_manifest, read_archive
 from lakeload.streaming.ingest import start_ingest_stream
 from tests.conftest import write_file
 
@@ -88,13 +89,13 @@ def test_directory_load(spark, scratch):
     assert ("Bruno", None, "00011122233", "20220202", "20220813") in rows
     assert {r["timestamp_ing"] for r in spark.table(spec.table).where("dt_ing = '20220813'").collect()} == {AS_OF.replace(tzinfo=None)}
 
-    quarantine = spark.read.option("basePath", spec.error_root).text(f"{spec.error_root}/run_id=run-a")
+    quarantine = read_archive(spark, spec.error_root, result.audit)
     assert sorted((r["source_file"], r["value"]) for r in quarantine.collect()) == [
         ("cadastro/2022/person_feed_20220813.csv", "Hugo;30;12345678901"),
         ("cadastro/2022/person_feed_20220815.csv", "Iris"),
         ("cadastro/2022/person_feed_20220815.csv", "Joao;1;2;3;4"),
     ]
-    raw = spark.read.option("basePath", spec.raw_lines_root).text(f"{spec.raw_lines_root}/run_id=run-a")
+    raw = read_archive(spark, spec.raw_lines_root, result.audit)
     per_file = {r["source_file"]: r["n"] for r in raw.groupBy("source_file").agg(F.count("*").alias("n")).collect()}
     assert per_file == {
         "cadastro/2022/person_feed_20220812.csv": 6,
@@ -103,9 +104,7 @@ def test_directory_load(spark, scratch):
         "cadastro/2022/person_feed_20220814.csv": 1,
         "cadastro/2022/person_feed_20220815.csv": 3,
     }
-    archived = spark.read.schema("name string, age string, cpf string, dat_ref string").option(
-        "basePath", spec.valid_rows_root
-    ).csv(f"{spec.valid_rows_root}/run_id=run-a")
+    archived = read_archive(spark, spec.valid_rows_root, result.audit, "name string, age string, cpf string, dat_ref string", "csv")
     assert archived.count() == 5 + 2 + 4
     assert archived.where(F.col("name") == "Carla").count() == 2
     assert archived.where(F.col("age") == "22; parte 2").count() == 2
@@ -115,7 +114,7 @@ def test_directory_load(spark, scratch):
     again = ingest_directory(spark, spec, run_id="run-a", as_of=AS_OF)
     assert again.status == 0
     assert table_rows(spark, spec.table) == rows
-    assert spark.read.option("basePath", spec.error_root).text(f"{spec.error_root}/run_id=run-a").count() == 3
+    assert read_archive(spark, spec.error_root, again.audit).count() == 3
 
     # A later run retries only files that did not load and loads nothing new.
     later = ingest_directory(spark, spec, run_id="run-b", as_of=AS_OF)
@@ -235,13 +234,11 @@ def test_command_line_returns_the_run_status(spark, scratch):
 
 def test_quarantine_summary_agrees_with_the_audit(spark, scratch):
     from lakeload.operators import quarantine_summary
-    from lakeload.sources import read_quarantine
 
     spec = make_spec(spark, scratch, "people_quarantine")
-    assert read_quarantine(spark, spec.error_root).count() == 0
     build_landing(spec.landing_root)
     ingest_directory(spark, spec, run_id="run-q", as_of=AS_OF)
-    rows = quarantine_summary(read_quarantine(spark, spec.error_root), spark.table(spec.audit_table)).collect()
+    rows = quarantine_summary(read_archive(spark, spec.error_root, spark.table(spec.audit_table)), spark.table(spec.audit_table)).collect()
     got = {r["source_file"]: (r["rejected_lines"], r["total_rows"], r["matches_audit"], r["rejected_share"]) for r in rows}
     assert got == {
         "cadastro/2022/person_feed_20220813.csv": (1, 5, True, 0.2),
@@ -268,3 +265,82 @@ def test_a_missing_file_is_no_data_and_lost_staging_is_an_error(spark, scratch,
     monkeypatch.setattr(ingest, "_stage_records", lambda *a: {})
     with pytest.raises(Exception, match="PATH_NOT_FOUND|UNABLE_TO_INFER"):
         ingest_directory(spark, spec)
+
+
+def test_long_paths_and_repaired_files(spark, scratch):
+    spec = make_spec(spark, scratch, "people_repair")
+    path = "/".join(["d" * 100] * 3) + "/person_feed_20220101.csv"
+    write_file(spec.landing_root, path, [HEADER, "Ana;1;2;3", "cut;short"])
+    first = ingest_directory(spark, spec, run_id="same", as_of=AS_OF)
+    lines = read_archive(spark, spec.error_root, first.audit).collect()
+    assert [(r["value"], r["run_id"], r["source_file"]) for r in lines] == [("cut;short", "same", path)]
+    write_file(spec.landing_root, path, [HEADER, "Ana;1;2;3", "no;longer;cut;short"])
+    again = ingest_directory(spark, spec, run_id="same", as_of=AS_OF)
+    assert read_archive(spark, spec.error_root, again.audit).count() == 0
+    assert read_archive(spark, spec.raw_lines_root, again.audit).count() == 3
+
+
+def test_listed_files_are_all_accounted_for(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_SCAN", 2)
+    spec = make_spec(spark, scratch, "people_list")
+    build_landing(spec.landing_root)
+    empty = "cadastro/a b+c/person_feed_20220901.csv"
+    os.makedirs(os.path.join(spec.landing_root, "cadastro/a b+c"))
+    open(os.path.join(spec.landing_root, empty), "w").close()
+    manifest = {r["path"]: r for r in file_manifest(spark, spec.landing_root, "person_feed").collect()}
+    assert manifest[empty]["length"] == 0 and manifest[empty]["matched"] and manifest[empty]["modified"] is not None
+    assert len(manifest) == 8
+    paths = [
+        empty, "gone/person_feed_20991231.csv", "cadastro/person_feed/reenvio.csv", "cadastro/2022/person_feed_20220812.csv",
+        "cadastro/2022/person_feed_20220813.csv", "cadastro/2022/person_feed_20220814.csv",
+    ]
+    result = ingest_file_list(spark, spec, paths * 2, as_of=AS_OF)
+    rows = [(r["path"], r["total_rows"], r["status"]) for r in result.audit.collect()]
+    assert sorted(rows) == sorted(zip(paths, [0, 0, 1, 5, 5, 0], [2, 2, 1, 0, 0, 2]))
+    assert spark.table(spec.table).count() == 9
+
+
+def test_json_feed(spark, scratch):
+    name = "json_feed"
+    spec = make_spec(spark, scratch, name)
+    catalog.create_table(spark, name + "_typed", "who string, songs bigint, timestamp_ing timestamp, dt_ing string", partition_by=["dt_ing"])
+    spec = LoadSpec(**{**spec.__dict__, "table": name + "_typed", "format": "json", "options": {"pathGlobFilter": "*.json"}})
+    bad = ['{"who": "b", "songs": "many"}', "who;songs", '["a", 1]', "null", " 7"]
+    write_file(spec.landing_root, "x/person_feed_20220101.json", ['{"who": " a ", "songs": 12}', "", '{"songs": null}', *bad])
+    result = ingest_directory(spark, spec, as_of=AS_OF)
+    assert [(r["total_rows"], r["valid_rows"], r["status"]) for r in result.audit.collect()] == [(7, 2, 0)]
+    assert sorted(table_rows(spark, spec.table), key=repr) == [(" a ", 12, "20220101"), (None, None, "20220101")]
+    assert sorted(r["value"] for r in read_archive(spark, spec.error_root, result.audit).collect()) == sorted(bad)
+
+
+def test_fields_over_several_lines(spark, scratch):
+    spec = make_spec(spark, scratch, "multi_feed")
+    spec = LoadSpec(**{**spec.__dict__, "options": {"multiLine": "true"}})
+    write_file(spec.landing_root, "x/person_feed_20220101.csv", [HEADER, 'Ana;"two', 'lines; one field";1;2', "", 'Bo;"cut', 'short"', " C;;3;4"])
+    result = ingest_directory(spark, spec, as_of=AS_OF)
+    assert [(r["total_rows"], r["valid_rows"]) for r in result.audit.collect()] == [(3, 2)]
+    assert table_rows(spark, spec.table) == [(" C", None, "3", "4", "20220101"), ("Ana", "two\nlines; one field", "1", "2", "20220101")]
+    assert {r["value"] for r in read_archive(spark, spec.error_root, result.audit).collect()} == {'Bo;"cut', 'short"'}
+
+
+def test_a_lost_folder_fails_the_run_not_its_files(spark, scratch):
+    spec = make_spec(spark, scratch, "outage")
+    gone = os.path.join(scratch, "unmounted/person_feed_20220101.csv")
+    files = spark.createDataFrame([("person_feed_20220101.csv", gone, 5, AS_OF)], "path string, file_path string, length long, modified timestamp")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ingest_files(spark, spec, files, "run-o", AS_OF)
+    assert spark.table(spec.audit_table).count() == 0
+
+
+def test_the_stream_tries_unreadable_files_again(spark, scratch):
+    spec = make_spec(spark, scratch, "people_again")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    late = os.path.join(spec.landing_root, "x/person_feed_20220102.csv.gz")
+    write_file(spec.landing_root, "x/person_feed_20220101.csv", [HEADER, "Ana;1;2;3"])
+    whole = gzip.compress(f"{HEADER}\nBo;1;2;3\n".encode())
+    for content in (whole[:20], whole):
+        with open(late, "wb") as fh:
+            fh.write(content)
+        start_ingest_stream(spark, spec, checkpoint).awaitTermination()
+        write_file(spec.landing_root, "x/other.csv", ["beside the feed"])
+    assert {r[0] for r in spark.table(spec.table).select("name").collect()} == {"Ana", "Bo"}
