@@ -7,6 +7,7 @@ from lakeload.sources.files import (
     feed_paths,
     feed_records,
     file_manifest,
+    list_files,
     file_name_of,
     period_of,
     read_delimited,
@@ -30,6 +31,7 @@ __all__ = [
     "feed_paths",
     "feed_records",
     "file_manifest",
+    "list_files",
     "file_name_of",
     "period_of",
     "range_source",
