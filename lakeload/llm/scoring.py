@@ -25,6 +25,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(27))
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each count."""
+    return np.frexp(counts.astype(float))[1]
+
+
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of all tokens, of the tokens before them, and the number of tokens per text."""
     words = [(t or "").encode().lower().split() for t in texts]
@@ -48,11 +53,13 @@ class CountFilter:
     A count of level q (q - 1 is its binary logarithm, rounded down) is stored as the entries
     (n-gram, 1) to (n-gram, q) and read by asking for one after the other. The filter consists of
     ``len(segments)`` segments of ``2**bits`` bits; the upper bits of an n-gram's name choose the
-    segment. A level is never reported too low, and rarely too high.
+    segment. A stored level is never reported too low, and rarely too high. ``least`` has the lowest
+    level that each segment had room for; n-grams below it are not stored.
     """
 
     segments: np.ndarray
     bits: int
+    least: np.ndarray
 
     @staticmethod
     def _walk(names: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +67,9 @@ class CountFilter:
         return first, _mixed(first + _ODD) | np.uint64(1)
 
     @classmethod
-    def segment(cls, names: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
-        """One segment. If not all levels fit into half of its bits, the rarest n-grams go first."""
-        levels = np.frexp(counts.astype(float))[1]
+    def segment(cls, names: np.ndarray, counts: np.ndarray, bits: int) -> tuple[bytes, int]:
+        """One segment and its lowest level: if not all fit into half of its bits, the rarest n-grams stay out."""
+        levels = _levels(counts)
         top = int(levels.max(initial=0))
         entries = np.cumsum([(levels == q).sum() * q for q in range(top, 0, -1)])
         least = top + 1 - int((entries * PROBES <= 0.69 * (1 << bits)).sum())
@@ -72,10 +79,10 @@ class CountFilter:
             first, step = cls._walk(names[levels >= level], level)
             for probe in range(PROBES):
                 filled[(first + step * np.uint64(probe)) & mask] = 1
-        return np.packbits(filled, bitorder="little").tobytes()
+        return np.packbits(filled, bitorder="little").tobytes(), least
 
     def levels(self, names: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 for one that is not stored."""
+        """The level of each n-gram; 0 for one never counted, -1 for one that may have been left out."""
         segment = (names >> np.uint64(65 - len(self.segments).bit_length())).astype(np.int64)
         found, left, mask = np.zeros(len(names), np.int64), np.arange(len(names)), np.uint64((1 << self.bits) - 1)
         for level in range(1, 64):
@@ -87,7 +94,8 @@ class CountFilter:
             if not len(left):
                 break
             found[left] = level
-        return found
+        least = self.least[segment]
+        return np.where(found >= least, found, np.where(least > 1, -1, 0))
 
 
 @dataclass
@@ -102,6 +110,13 @@ class Model:
     n_words: int
     unseen: float
 
+    def known(self, names: np.ndarray) -> np.ndarray:
+        """Counts of frequent words; 0 for others."""
+        if not len(self.words):
+            return np.zeros(len(names), np.int64)
+        place = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
+        return np.where(self.words[place] == names, self.counts[place], 0)
+
 
 def _planes(names: np.ndarray, low: int) -> bytes:
     """Sorted names without their ``low`` lowest bytes, byte by byte: the upper ones compress."""
@@ -140,27 +155,38 @@ def _tally(batches: Iterator[pa.RecordBatch], parts: int, words: int = 600_000)
         yield rows()
 
 
+_NGRAMS = "part long, word long, n long, pair long, level long, segment binary"
+
+
 def _merged(batches: Iterator[pa.RecordBatch], parts: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of a part: words as rows, and a segment of the filter for each part."""
-    names = ["part", "word", "n", "segment"]
+    """Add up the counts of a part: a segment of the filter, all words, and the pairs that it has no room for."""
+
+    def filled(rows: int, **columns: pa.Array) -> pa.RecordBatch:
+        fields = [f.split() for f in _NGRAMS.split(", ")]
+        return pa.RecordBatch.from_arrays(
+            [columns.get(name, pa.nulls(rows, pa.binary() if kind == "binary" else pa.int64())) for name, kind in fields], [name for name, _ in fields]
+        )
+
     for rows in by_key(batches, "part"):
         low = 2 * (rows[0]["part"] // parts)
         grams, at = np.unique(np.concatenate([_names(r["names"], low) for r in rows]), return_inverse=True)
         n = np.bincount(at, np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([rows[0]["part"]]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([CountFilter.segment(grams, n, bits)])], names
-        )
-        if not low:
-            none = [pa.nulls(len(grams), t) for t in (pa.int64(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([none[0], pa.array(grams.view(np.int64)), pa.array(n), none[1]], names)
+        segment, least = CountFilter.segment(grams, n, bits)
+        yield filled(1, part=pa.array([rows[0]["part"]]), level=pa.array([least]), segment=pa.array([segment]))
+        if low:
+            levels = _levels(n).astype(np.int64)
+            out = levels < least
+            yield filled(int(out.sum()), pair=pa.array(grams[out].view(np.int64)), level=pa.array(levels[out]))
+        else:
+            yield filled(len(grams), word=pa.array(grams.view(np.int64)), n=pa.array(n))
 
 
-def train(texts: DataFrame, *, table_words: int = 2_000_000, filter_bytes: int = 32 << 20) -> tuple[Model, DataFrame]:
+def train(texts: DataFrame, *, table_words: int = 2_000_000, filter_bytes: int = 32 << 20) -> tuple[Model, DataFrame, DataFrame]:
     """Count words and word pairs of a one-column table of texts.
 
-    Returns the model and a staged table of all words with their exact counts. The model holds
-    the counts of at most ``table_words`` frequent words and a filter of at most
-    ``filter_bytes``; the counts themselves cover every text.
+    Returns the model, the exact counts of the words that its table lacks, and the levels of the
+    pairs that its filter lacks, both staged. The model holds the counts of at most ``table_words``
+    frequent words and a filter of at most ``filter_bytes``; together the three cover every text.
     """
     size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
     parts = 1 << min(16, max(8, (size >> 28).bit_length()))
@@ -168,7 +194,7 @@ def train(texts: DataFrame, *, table_words: int = 2_000_000, filter_bytes: int =
     merged = staged(
         texts.mapInArrow(lambda b: _tally(b, parts), "part long, names binary, counts binary")
         .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(lambda b: _merged(b, parts, bits), "part long, word long, n long, segment binary"),
+        .mapInArrow(lambda b: _merged(b, parts, bits), _NGRAMS),
         "ngrams",
     )
     words = merged.where("word IS NOT NULL").select("word", "n")
@@ -184,51 +210,66 @@ def train(texts: DataFrame, *, table_words: int = 2_000_000, filter_bytes: int =
     known, counts = np.asarray(table["word"]).view(np.uint64), np.asarray(table["n"])
     order = np.argsort(known)
     segments = np.zeros((2 * parts, max(1, (1 << bits) // 8)), np.uint8)
-    for row in merged.where("segment IS NOT NULL").select("part", "segment").toLocalIterator():
-        segments[row.part] = np.frombuffer(row.segment, np.uint8)
+    lowest = np.ones(2 * parts, np.int64)
+    for row in merged.where("segment IS NOT NULL").select("part", "level", "segment").toLocalIterator():
+        segments[row.part], lowest[row.part] = np.frombuffer(row.segment, np.uint8), row.level
     n_tokens, n_words, once = (x or 0 for x in total)
     model = Model(
-        known[order], counts[order], CountFilter(segments[:parts], bits), CountFilter(segments[parts:], bits),
+        known[order], counts[order], CountFilter(segments[:parts], bits, lowest[:parts]), CountFilter(segments[parts:], bits, lowest[parts:]),
         n_tokens, n_words, (once + 1) / (n_tokens + 2),
     )
-    return model, words.where(F.col("n") < least)
+    return model, words.where(F.col("n") < least), merged.where("pair IS NOT NULL").select("pair", "level")
 
 
-_SCORED = "doc_id long, word long, follows double, n_tokens long, n_known long, base_score double, score double"
+_SCORED = (
+    "doc_id long, word long, pair long, before long, n_word long, pair_level long, before_level long, "
+    "n_tokens long, n_known long, base_score double, score double"
+)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model, share: float) -> Iterator[pa.RecordBatch]:
-    """One row of sums per text, and one for each token that the table of frequent words lacks."""
+    """One row of sums per text, and one for each token of which the model lacks a count.
+
+    Such a row has -1 for each count to be looked up by the name beside it. The names of all other
+    counts are arbitrary, so that a join spreads them.
+    """
+    names = [c.split()[0] for c in _SCORED.split(", ")]
     for batch in batches:
         for part in slices(batch, 200):
             tokens, before, sizes = _tokens(part.column(1).to_pylist())
             ids, owner = np.asarray(part.column(0).fill_null(-1)), np.repeat(np.arange(len(sizes)), sizes)
-            names, at = np.unique(tokens, return_inverse=True)
-            place = np.minimum(np.searchsorted(model.words, names), max(0, len(model.words) - 1))
-            found = model.words[place] == names if len(model.words) else np.zeros(len(names), bool)
-            counts = np.where(found, model.counts[place] if len(model.words) else 0, 0)[at]
-            found = found[at]
+            own, at = np.unique(tokens, return_inverse=True)
+            counts = model.known(own)[at]
+            found = counts > 0
 
-            pair = model.double.levels(_pairs(before, tokens))
+            pairs = _pairs(before, tokens)
+            pair, first = model.double.levels(pairs), np.zeros(len(tokens), np.int64)
             seen = np.flatnonzero(pair)
-            first = model.single.levels(before[seen])
-            follows = np.zeros(len(tokens))
-            follows[seen] = np.where(first > 0, np.minimum(1.0, 2.0 ** (pair[seen] - first)), 0)
-
-            known = counts[found]
-            alone = (1 - model.unseen) * known / max(1, model.n_tokens)
-            score = np.log10(share * follows[found] + (1 - share) * alone)
-            base = np.log10((known + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-            per_text = [np.bincount(owner[found], w, len(sizes)).astype(t) for w, t in ((None, int), (base, float), (score, float))]
-            rare = ~found
-            columns = [
-                np.append(ids, ids[owner[rare]]), np.append(_mixed(np.arange(len(ids)).astype(np.uint64) + names[0]), tokens[rare]).view(np.int64),
-                np.append(np.zeros(len(ids)), follows[rare]), np.append(sizes, np.zeros(rare.sum(), np.int64)),
-                *(np.append(x, np.zeros(rare.sum(), x.dtype)) for x in per_text),
+            first[seen] = model.single.levels(before[seen])
+            left = np.flatnonzero(first < 0)
+            exact = model.known(before[left])
+            first[left] = np.where(exact > 0, _levels(exact), np.where(before[left] == _START, 0, -1))
+            pair[first == 0] = 0
+            whole = found & (pair >= 0) & (first >= 0)
+            follows = np.where((pair > 0) & (first > 0), np.minimum(1.0, 2.0 ** (pair - first)), 0)
+
+            alone = (1 - model.unseen) * counts[whole] / max(1, model.n_tokens)
+            score = np.log10(share * follows[whole] + (1 - share) * alone)
+            base = np.log10((counts[found] + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
+            sums = [np.bincount(owner[k], w, len(sizes)).astype(t) for k, w, t in ((found, None, int), (found, base, float), (whole, score, float))]
+            rest = np.flatnonzero(~whole)
+            any_name = _mixed(np.arange(len(ids) + len(rest)).astype(np.uint64) + tokens[0]) | np.uint64(1)
+            spread = any_name[len(ids) :]
+            looked_up = [
+                np.where(lacks[rest], name[rest], spread) for lacks, name in ((~found, tokens), (pair < 0, pairs), (first < 0, before))
             ]
-            arrays = [pa.array(c) for c in columns]
-            arrays[2] = pa.array(columns[2], mask=np.arange(len(columns[2])) < len(ids))
-            yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in _SCORED.split(", ")])
+            text = np.arange(len(any_name)) < len(ids)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(ids, ids[owner[rest]])),
+                *(pa.array(np.append(any_name[: len(ids)], x).view(np.int64)) for x in looked_up),
+                *(pa.array(np.append(np.zeros(len(ids), np.int64), x[rest]), mask=text) for x in (np.where(found, counts, -1), pair, first)),
+                *(pa.array(np.append(x, np.zeros(len(rest), x.dtype))) for x in (sizes, *sums)),
+            ], names)
 
 
 def score_texts(
@@ -239,32 +280,45 @@ def score_texts(
 
     Tokens are words in lower case (ASCII letters, ASCII white space) and one end mark per text.
     A token's probability is ``share`` times its share among the successors of the token before,
-    read from the filter, plus the rest times its own share of all tokens; tokens never seen
+    by the powers of two in their counts, plus the rest times its own share of all tokens; tokens never seen
     have as much probability together as those seen once.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word counts with half a count added) and ``score``
     (log10 probability by the model).
 
-    Exact counts of frequent words are broadcast, in bounded size; those of the others are
-    joined, and such words are too rare to crowd a task. Null texts count as empty. Ids are
+    Counts of frequent words and pairs are broadcast, in bounded size; those of the others are
+    joined, and they are too rare to crowd a task. Null texts count as empty. Ids are
     unique and not negative; rows without an id are scored as one, with the id -1.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    model, others = train(docs.where(training).select(text_col), table_words=table_words, filter_bytes=filter_bytes)
+    model, others, pairs = train(docs.where(training).select(text_col), table_words=table_words, filter_bytes=filter_bytes)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     scored = rows.mapInArrow(lambda b: _scored(b, sent.value, share), _SCORED)
-    n = F.coalesce("n", F.lit(0))
-    total, rare = F.lit(float(max(1, model.n_tokens))), F.col("follows").isNotNull()
-    alone = F.when(n > 0, (1 - model.unseen) * n / total).otherwise(model.unseen)
-    score = F.log10(share * F.col("follows") + (1 - share) * alone)
+    scored = scored.join(others.hint("merge"), "word", "left")
+    if (model.double.least > 1).any():
+        scored = scored.join(pairs.hint("merge"), "pair", "left")
+    else:
+        scored = scored.withColumn("level", F.lit(0))
+    if (model.single.least > 1).any():
+        firsts = others.select(F.col("word").alias("before"), F.length(F.bin("n")).alias("first"))
+        scored = scored.join(firsts.hint("merge"), "before", "left")
+    else:
+        scored = scored.withColumn("first", F.lit(0))
+
+    def count(given: str, joined: str) -> Column:
+        return F.when(F.col(given) < 0, F.coalesce(joined, F.lit(0))).otherwise(F.col(given))
+
+    n, pair, first = count("n_word", "n"), count("pair_level", "level"), count("before_level", "first")
+    follows = F.when((pair > 0) & (first > 0), F.least(F.lit(1.0), F.pow(F.lit(2.0), pair - first))).otherwise(0.0)
+    alone = F.when(n > 0, (1 - model.unseen) * n / F.lit(float(max(1, model.n_tokens)))).otherwise(model.unseen)
+    score = F.log10(share * follows + (1 - share) * alone)
     base = F.log10((n + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-    return (
-        scored.join(others.hint("merge"), "word", "left").groupBy("doc_id").agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-            F.sum(F.when(rare, base).otherwise(F.col("base_score"))).alias("base_score"),
-            F.sum(F.when(rare, score).otherwise(F.col("score"))).alias("score"),
-        )
+    rare = F.col("n_word") < 0
+    return scored.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.sum(F.when(rare, base).otherwise(F.col("base_score"))).alias("base_score"),
+        F.sum(F.when(F.col("n_word").isNotNull(), score).otherwise(F.col("score"))).alias("score"),
     )

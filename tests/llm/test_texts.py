@@ -160,13 +160,35 @@ def test_scores(docs, rows, nothing):
     assert score_texts(nothing, training).collect() == []
 
 
+def test_scores_do_not_depend_on_the_size_of_the_filter(spark):
+    pick = random.Random(4)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7))}" for _ in range(60)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [["", *t.split(), None] for t in texts]
+    tokens = Counter(w for ws in words[:150] for w in ws[1:])
+    firsts = tokens | {"": 0}
+    pairs = Counter(p for ws in words[:150] for p in zip(ws, ws[1:]))
+    total, unseen = sum(tokens.values()), (sum(n == 1 for n in tokens.values()) + 1) / (sum(tokens.values()) + 2)
+
+    def wanted(a, b):
+        seen = pairs[a, b] and firsts[a]
+        follows = min(1, 2.0 ** (pairs[a, b].bit_length() - firsts[a].bit_length())) if seen else 0
+        return log10(0.1 * follows + 0.9 * ((1 - unseen) * tokens[b] / total if tokens[b] else unseen))
+
+    expected = [sum(wanted(a, b) for a, b in zip(ws, ws[1:])) for ws in words]
+    for table_words in (2_000_000, 20):
+        for filter_bytes in (32 << 20, 4096):
+            found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") < 150, table_words=table_words, filter_bytes=filter_bytes).collect()}
+            assert np.mean([abs(found[i] - x) for i, x in enumerate(expected)]) < 0.5
+
+
 def test_count_filter_never_reports_too_little():
     names = np.random.default_rng(2).integers(0, 2**63, 2000).astype(np.uint64)
     counts = np.arange(1, 2001)
-    segment = np.frombuffer(CountFilter.segment(names, counts, 19), np.uint8)
-    levels = CountFilter(segment[None, :], 19).levels(names)
+    segment, least = CountFilter.segment(names, counts, 19)
+    levels = CountFilter(np.frombuffer(segment, np.uint8)[None, :], 19, np.array([least])).levels(names)
     wanted = np.array([int(c).bit_length() for c in counts])
     assert (levels >= wanted).all() and (levels > wanted).mean() < 0.05
     # A segment that is too small keeps the most frequent names.
-    small = np.frombuffer(CountFilter.segment(names, counts, 17), np.uint8)
-    assert (CountFilter(small[None, :], 17).levels(names[counts >= 1024]) >= 11).all()
+    small, least = CountFilter.segment(names, counts, 17)
+    assert (CountFilter(np.frombuffer(small, np.uint8)[None, :], 17, np.array([least])).levels(names[counts >= 1024]) >= 11).all()
