@@ -3,63 +3,52 @@
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate, islice, pairwise
+from math import ceil, floor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.common import numbered, staged
 
+#: Absorbs rounding errors of floating-point times next to a whole slot.
+_CLOSE = 1e-6
 
-def pfair_period(quotas: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in a period of ``sum(quotas)`` slots.
 
-    Block k of a source with quota q in n slots is released at floor(k n / q) and due by
-    ceil((k + 1) n / q). Of the released blocks the one due first runs. All deadlines are met, so
-    after any number of slots each source is less than one block away from its share.
-    """
-    n = sum(quotas.values())
-    releases = sorted((k * n // q, -(-(k + 1) * n // q), name) for name, q in quotas.items() for k in range(q))
-    slots: dict[str, list[int]] = {name: [] for name in quotas}
-    ready: list[tuple[int, str]] = []
-    at = 0
-    for slot in range(n):
-        while at < n and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def quotas(weights: dict[str, float], units: int) -> dict[str, int]:
-    """Whole shares of ``units`` slots, one at least, closest to the weights."""
-    units = max(units, len(weights))
-    total = sum(weights.values())
-    exact = {name: w / total * units for name, w in weights.items()}
-    whole = {name: max(1, int(x)) for name, x in exact.items()}
-    while sum(whole.values()) != units:
-        step = 1 if sum(whole.values()) < units else -1
-        names = [n for n in whole if whole[n] + step >= 1]
-        whole[max(names, key=lambda n: (step * (exact[n] - whole[n]), n))] += step
-    return whole
-
-
-def _phases(blocks: dict[str, int], weights: dict[str, float], units: int) -> list[tuple]:
-    """Rows (source, first block, next phase's first block, quota, first slot, period, slots).
-
-    A phase repeats one period while every source still fills its quota; a last, partial period
-    follows, and the sources that are used up leave the mix.
+def fair_slots(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int]]:
+    """The source and number of the block in each slot, by Pfair scheduling with exact weights.
+
+    In an ideal mix all sources advance at once, each in proportion to its weight, and those left
+    share the weight of a source that is used up. A block is released in the slot in which the ideal mix
+    begins it and due when the ideal mix has finished it. Of the released blocks the one due first
+    runs. All deadlines are met, so after any number of slots each source is less than one block
+    away from the ideal mix. Only one block of each source is held at a time.
     """
-    rows, done, slot = [], dict.fromkeys(blocks, 0), 0
-    while left := {name: n - done[name] for name, n in blocks.items() if n > done[name]}:
-        quota = quotas({name: weights[name] for name in left}, units)
-        period, slots = sum(quota.values()), pfair_period(quota)
-        times = max(1, min(n // quota[name] for name, n in left.items()))
-        for name, n in left.items():
-            end = done[name] + min(n, times * quota[name])
-            rows.append((name, done[name], end, quota[name], slot, period, slots[name]))
-            done[name] = end
-        slot += times * period
-    return rows
+    ends = sorted((n / weights[name], weights[name]) for name, n in blocks.items())
+    rates = [*accumulate(w for _, w in reversed(ends))][::-1]
+    marks, slots = [0.0, *(end for end, _ in ends)], [0.0]
+    for (a, b), rate in zip(pairwise(marks), rates):
+        slots.append(slots[-1] + (b - a) * rate)
+
+    def when(name: str, block: int) -> float:
+        """The time, in slots, at which the ideal mix begins a block."""
+        progress = block / weights[name]
+        k = min(bisect_right(marks, progress), len(ends)) - 1
+        return slots[k] + (progress - marks[k]) * rates[k]
+
+    waiting = [(0, name, 0) for name in sorted(blocks)]
+    ready: list[tuple[int, str, int]] = []
+    for slot in range(sum(blocks.values())):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, name, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (ceil(when(name, block + 1) - _CLOSE), name, block))
+        _, name, block = heapq.heappop(ready)
+        yield name, block
+        if block + 1 < blocks[name]:
+            heapq.heappush(waiting, (floor(when(name, block + 1) + _CLOSE), name, block + 1))
 
 
 def mix_sources(
@@ -69,13 +58,13 @@ def mix_sources(
     """Schedule all documents so that sources are mixed in their target weights throughout.
 
     The documents of each source form blocks of ``block_rows``. Blocks get slots by Pfair
-    scheduling in periods of ``units`` slots; at any point of the order each source is less than
+    scheduling with the exact weights; at any point of the order each source is less than
     one block away from its weight. When a source is used up, the others share its weight.
     Nothing is dropped or repeated.
 
     ``weights`` maps every source to a positive number; without it a source weighs its number of
-    documents to the power 1 - ``evenness``. Only one period per phase is scheduled on the driver,
-    from the sizes of the sources; all blocks find their slots in parallel.
+    documents to the power 1 - ``evenness``. One task schedules all blocks from the sizes of the
+    sources and writes ``units`` slots at a time; it reads no documents.
 
     Returns ``doc_id``, ``source``, ``block`` (counted within the source), ``slot`` (when the block runs)
     and ``place`` (the row within its block). Order by slot and place to read the mix. A null
@@ -87,20 +76,21 @@ def mix_sources(
         weights = {name: n ** (1 - evenness) for name, n in sizes.items()}
     if missing := sorted(name for name in sizes if weights.get(name, 0) <= 0):
         raise ValueError(f"no weight for {missing[:5]}")
-    phases = _phases({name: -(-n // block_rows) for name, n in sizes.items()}, weights, units)
-    plan = docs.sparkSession.createDataFrame(
-        phases, "source string, first long, next long, quota long, start long, period long, slots array<long>"
-    ).groupBy("source").agg(F.array_sort(F.collect_list(F.struct("next", "first", "quota", "start", "period", "slots"))).alias("phases"))
-
+    blocks = {name: -(-n // block_rows) for name, n in sizes.items()}
+
+    def plan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scheduled, slot = fair_slots(blocks, weights), 0
+        while part := list(islice(scheduled, units)):
+            names, numbers = zip(*part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(numbers, pa.int64()), pa.array(range(slot, slot + len(part)), pa.int64())],
+                ["source", "block", "slot"],
+            )
+            slot += len(part)
+
+    slots = staged(docs.sparkSession.range(0, 1, 1, 1).mapInArrow(plan, "source string, block long, slot long"), "slots")
     ranked = numbered(rows, "source", F.col("doc_id"), "rank").withColumn("block", F.floor(F.col("rank") / block_rows))
-    phase = F.element_at(F.filter("phases", lambda p: F.col("block") < p["next"]), 1)
-    done = F.col("block") - F.col("phase.first")
-    slot = F.col("phase.start") + F.floor(done / F.col("phase.quota")) * F.col("phase.period")
-    return (
-        ranked.join(F.broadcast(plan), "source").withColumn("phase", phase)
-        .select(
-            "doc_id", "source", "block",
-            (slot + F.element_at("phase.slots", (done % F.col("phase.quota") + 1).cast("int"))).alias("slot"),
-            F.pmod("rank", F.lit(block_rows)).cast("int").alias("place"),
-        )
+    # Without the hint small plans would be broadcast and large ones would not.
+    return ranked.join(slots.hint("merge"), ["source", "block"]).select(
+        "doc_id", "source", "block", "slot", F.pmod("rank", F.lit(block_rows)).cast("int").alias("place")
     )

@@ -8,7 +8,7 @@ import pytest
 
 from lakeload.llm.common import connected_components
 from lakeload.llm.language import identify_languages, train_text_model
-from lakeload.llm.mixing import mix_sources, pfair_period, quotas
+from lakeload.llm.mixing import fair_slots, mix_sources
 from lakeload.llm.sharding import balanced_shards
 from lakeload.llm.vectors import near_duplicate_vectors
 
@@ -35,13 +35,34 @@ def test_shards_are_even_and_keep_links_together(spark, links):
         assert all(len(groups[x]) == 1 for x in (1, 2, 3))
 
 
-def test_periods_stay_within_one_block():
-    quota = quotas({"a": 5.0, "b": 3.3, "c": 1.1, "d": 0.001}, 97)
-    period = pfair_period(quota)
-    assert sum(quota.values()) == 97 and sorted(s for v in period.values() for s in v) == list(range(97))
-    for name, slots in period.items():
-        for t in range(98):
-            assert abs(sum(s < t for s in slots) - t * quota[name] / 97) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.3, "c": 1.1, "d": 0.001},
+    {"big": 0.1 ** 0.5} | {f"s{i}": (0.2 / 19) ** 0.5 for i in range(19)},
+    {f"s{i}": 1.0 + i % 7 for i in range(1500)},
+])
+def test_sources_stay_within_one_block_of_exact_weights(weights):
+    total, slots = sum(weights.values()), 20_000
+    blocks = {name: math.ceil(w / total * slots) + 1 for name, w in weights.items()}
+    found = list(fair_slots(blocks, weights))
+    assert len(found) == len(set(found)) == sum(blocks.values())
+    at = defaultdict(list)
+    for slot, (name, block) in enumerate(found[:slots]):
+        assert block == len(at[name])
+        at[name].append(slot)
+    # A source's distance from its weight is largest just before and just after one of its blocks.
+    until = min(n / weights[name] for name, n in blocks.items()) * total
+    for name, taken in at.items():
+        for k, slot in enumerate(taken):
+            if slot + 1 <= until:
+                assert k - slot * weights[name] / total > -1 and k + 1 - (slot + 1) * weights[name] / total < 1
+
+
+def test_sources_share_the_weight_of_one_that_is_used_up():
+    found = [name for name, _ in fair_slots({"a": 10, "b": 60, "c": 30}, {"a": 2.0, "b": 2.0, "c": 1.0})]
+    for t in range(101):
+        a = min(10, t * 0.4)
+        b = a if t <= 25 else 10 + (t - 25) * 2 / 3
+        assert abs(found[:t].count("a") - a) < 1 and abs(found[:t].count("b") - b) < 1
 
 
 def test_mix_keeps_all_rows_and_weights(spark):
