@@ -22,32 +22,48 @@ from lakeload.llm.reports import read_vocabulary
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``, joined alike at every size."""
-    return docs.join(staged(kept.select("doc_id"), "kept").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own: ids may be repeated or missing."""
+    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose row keys are in ``kept``, joined alike at every size."""
+    return keyed.join(staged(kept.select("row_key"), "kept").hint("merge"), "row_key", "left_semi").drop("row_key")
+
+
+def _one_of_each(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """One document of each group: the one with the smallest id, without an id only if none has one."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    ids = keyed.select("row_key", "doc_id").join(staged(groups, "groups").hint("merge"), "row_key")
+    return _only(keyed, ids.groupBy("group").agg(first).select("first.row_key"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language which the corpus declares."""
-    model = train_text_model(docs, "text", "lang")
-    found = identify_languages(docs, model, "doc_id", "text", "lang", "source").withColumnRenamed("id", "doc_id")
-    return _only(docs, found.where("language <> 'und'"))
+    keyed = _keyed(docs)
+    model = train_text_model(keyed, "text", "lang")
+    found = identify_languages(keyed, model, "row_key", "text", "lang", "source").withColumnRenamed("id", "row_key")
+    return _only(keyed, found.where("language <> 'und'"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _one_of_each(keyed, exact_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _one_of_each(keyed, near_duplicates(keyed, "row_key").select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that mixes their sources in their target weights."""
-    order = staged(mix_sources(docs).select("doc_id", "slot", "place"), "order")
-    return docs.join(order.hint("merge"), "doc_id").orderBy("slot", "place").select(docs.columns)
+    keyed = _keyed(docs)
+    order = staged(mix_sources(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "slot", "place"), "order")
+    return keyed.join(order.hint("merge"), "row_key").orderBy("slot", "place").select(docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

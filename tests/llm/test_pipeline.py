@@ -17,3 +17,23 @@ def test_stages_drop_copies_and_keep_the_rest(spark, scratch):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, scratch).columns == docs.columns
         assert stage(spark, docs.limit(0), scratch).collect() == []
+
+
+def test_stages_handle_repeated_and_missing_ids(spark, scratch):
+    words = "the quick brown fox jumps over one lazy dog near an old stone wall while rain falls on green hills".split()
+    texts = [" ".join(words[i:] + words[:i]) + f" number {i} {i * i}" for i in range(6)]
+    long = " ".join(f"w{i}" for i in range(200))
+    ids = [(7, texts[0]), (7, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (None, long), (9, long), (9, long + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in ids], "doc_id long, text string, lang string, source string, n_chars long")
+    once = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (9, long)]
+    wanted = {
+        corpus_pipeline.known_language: ids,
+        corpus_pipeline.distinct_texts: [*once, (9, long + " more")],
+        corpus_pipeline.distinct_content: once,
+        corpus_pipeline.mixed_sources: ids,
+    }
+    for stage, rows in wanted.items():
+        found = [(r.doc_id, r.text) for r in stage(spark, docs, scratch).collect()]
+        if stage is corpus_pipeline.distinct_content:  # either of the two near copies with the id 9 may stay
+            found = [(i, t.removesuffix(" more")) for i, t in found]
+        assert sorted(found, key=str) == sorted(rows, key=str), stage.__name__
