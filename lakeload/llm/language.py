@@ -35,26 +35,33 @@ class TextModel:
     log_shares: np.ndarray
 
 
-def train_text_model(rows: DataFrame, text_col: str, language_col: str, *, max_languages: int = 200) -> TextModel:
+def train_text_model(rows: DataFrame, text_col: str, language_col: str) -> TextModel:
     """Learn letter statistics of each language from all rows that declare one.
 
-    The declarations may contain errors; they should mostly be right. The ``max_languages`` most
-    frequent codes become languages. Tasks add up their own rows before anything is shuffled.
+    The declarations may contain errors; they should mostly be right. Every declared code becomes a
+    language; the model takes 128 KB for each. Tasks add up their own rows before anything is shuffled.
     """
     code = _code(language_col)
     known = rows.select(code.alias("language"), F.col(text_col).alias("text")).where("language <> ''")
-    languages = [r.language for r in known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages).collect()]
+    languages = [r.language for r in known.groupBy("language").count().orderBy(F.desc("count"), "language").collect()]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), FEATURES), np.int64)
-        place = {name: i for i, name in enumerate(languages)}
+        place, held = {name: i for i, name in enumerate(languages)}, {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for i, counts in held.items():
+                used = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(i * FEATURES + used), pa.array(counts[used])], ["cell", "n"])
+            held.clear()
+
         for batch in batches:
             for part in slices(batch):
                 for language, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    if language in place:
-                        total[place[language]] += np.bincount(_features(text), minlength=FEATURES)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["cell", "n"])
+                    counts = held.setdefault(place[language], np.zeros(FEATURES, np.int64))
+                    counts += np.bincount(_features(text), minlength=FEATURES)
+                if len(held) > 500:
+                    yield from rows()
+        yield from rows()
 
     total = np.zeros(len(languages) * FEATURES)
     if languages:
@@ -69,11 +76,15 @@ def _code(column: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(column).cast("string"), F.lit("")), r"^\s*([A-Za-z]{2,3})\b", 1))
 
 
-def _shares(counts: list[Column], above: Column | None, weight: float) -> Column:
-    """Language shares of a group, drawn towards those of the group above it."""
-    total = sum(counts, F.lit(0.0))
-    even = 1 / len(counts)
-    return F.array(*((n + weight * (above[i] if above is not None else F.lit(even))) / (total + weight) for i, n in enumerate(counts)))
+def _tallied(counted: DataFrame, *keys: str) -> DataFrame:
+    """Rows per language of each group, as the map ``counts``, and their ``total``."""
+    sums = counted.groupBy(*keys, "best").agg(F.sum("n").alias("n"))
+    return sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("counts"), F.sum("n").alias("total"))
+
+
+def _shares(above: Column, weight: float) -> Column:
+    """Language shares of a tallied group, drawn towards those of the group above it."""
+    return F.transform(above, lambda a, i: (F.coalesce(F.try_element_at("counts", i), F.lit(0.0)) + weight * a) / (F.col("total") + weight))
 
 
 def identify_languages(
@@ -98,13 +109,14 @@ def identify_languages(
     floor = -float(np.log(FEATURES))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = sent.value.log_shares
+        table, place = sent.value.log_shares, {name: i for i, name in enumerate(sent.value.languages)}
         for batch in batches:
             for part in slices(batch):
                 found = [_features(t) for t in part.column(3).to_pylist()]
                 sums = [table[f].sum(axis=0).tolist() if len(f) else None for f in found]
                 sums = [s if s and (len(f) < 100 or max(s) > floor * len(f)) else None for s, f in zip(sums, found)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(sums, pa.list_(pa.float64()))], ["id", "declared", "host", "text"])
+                declared = pa.array([place.get(x) for x in part.column(1).to_pylist()], pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), declared, part.column(2), pa.array(sums, pa.list_(pa.float64()))], ["id", "declared", "host", "text"])
 
     given = rows.select(
         F.col(id_col).alias("id"), (_code(declared_col) if declared_col else F.lit("")).alias("declared"),
@@ -113,27 +125,27 @@ def identify_languages(
     kind = given.schema["id"].dataType.simpleString()
     if not names:
         return given.select("id", F.lit("und").alias("language"), F.lit(0.0).alias("probability"), F.lit("und").alias("text_language"))
-    weighed = staged(given.mapInArrow(weigh, f"id {kind}, declared string, host string, text array<double>"), "weighed")
-    best = F.array_position("text", F.array_max("text")) - 1
-    hosts = (
-        weighed.where("text IS NOT NULL").groupBy("host").agg(*(F.count_if(best == i).cast("double").alias(f"n{i}") for i in range(len(names))))
-        .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+    weighed = staged(given.mapInArrow(weigh, f"id {kind}, declared int, host string, text array<double>"), "weighed")
+    best = (F.array_position("text", F.array_max("text")) - 1).cast("int").alias("best")
+    counted = staged(
+        weighed.where("text IS NOT NULL").groupBy("host", best).agg(F.count("*").cast("double").alias("n"))
+        .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)),
+        "hosts",
     )
-    hosts = staged(hosts, "hosts")
-    counts = [F.col(f"n{i}") for i in range(len(names))]
-    sums = [F.sum(n).alias(f"n{i}") for i, n in enumerate(counts)]
-    everywhere = hosts.agg(*sums).select(_shares([F.coalesce(n, F.lit(0.0)) for n in counts], None, 1.0).alias("s")).first()["s"]
-    suffixes = hosts.groupBy("suffix").agg(*sums).select("suffix", _shares(counts, F.array(*map(F.lit, everywhere)), prior_rows).alias("of_suffix"))
-    domains = hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix").select("domain", _shares(counts, F.col("of_suffix"), prior_rows).alias("of_domain"))
-    priors = staged(hosts.join(domains, "domain").select("host", _shares(counts, F.col("of_domain"), prior_rows).alias("prior")), "priors")
+    rows_of = {r.best: r.n for r in counted.groupBy("best").agg(F.sum("n").alias("n")).collect()}
+    everywhere = F.array(*(F.lit((rows_of.get(i, 0.0) + 1 / len(names)) / (sum(rows_of.values()) + 1)) for i in range(len(names))))
+    suffixes = _tallied(counted, "suffix").select("suffix", _shares(everywhere, prior_rows).alias("of_suffix"))
+    domains = _tallied(counted, "suffix", "domain").join(suffixes, "suffix").select("domain", _shares(F.col("of_suffix"), prior_rows).alias("of_domain"))
+    priors = staged(_tallied(counted, "domain", "host").join(domains, "domain").select("host", _shares(F.col("of_domain"), prior_rows).alias("prior")), "priors")
 
     codes = F.array(*map(F.lit, names))
-    wrong = (1 - reliability) / max(1, len(names) - 1)
-    evidence = F.zip_with(
-        F.zip_with("text", "prior", lambda t, p: text_weight * t + F.log(p)), codes,
-        lambda e, name: e + F.when(~F.array_contains(codes, F.col("declared")), 0.0).when(name == F.col("declared"), F.log(F.lit(reliability))).otherwise(F.log(F.lit(wrong))),
+    right, wrong = float(np.log(reliability)), float(np.log((1 - reliability) / max(1, len(names) - 1)))
+    evidence = F.transform(
+        F.zip_with("text", "prior", lambda t, p: text_weight * t + F.log(p)),
+        lambda e, i: e + F.when(F.col("declared").isNull(), 0.0).when(i == F.col("declared"), right).otherwise(wrong),
     )
-    total = F.aggregate("evidence", F.lit(0.0), lambda s, e: s + F.exp(e - F.array_max("evidence")))
+    # As an element, the largest value is found once per row and not once per language.
+    total = F.transform(F.array(F.array_max("evidence")), lambda top: F.aggregate("evidence", F.lit(0.0), lambda s, e: s + F.exp(e - top)))[0]
 
     def name(scores: str) -> Column:
         return F.element_at(codes, F.array_position(scores, F.array_max(scores)).cast("int"))

@@ -114,3 +114,13 @@ def test_languages_by_text_markup_and_host(spark):
     assert found["blank"].language == found["signs"].language == "und" and found["signs"].probability == 0
     assert found["short"].language == "de" and found["host"].language == "fr"
     assert identify_languages(table.limit(0), model, "key", "body").collect() == []
+
+
+def test_every_declared_language_is_learnt(spark):
+    pick = np.random.default_rng(8)
+    codes = [a + b + c for a in "abcdefg" for b in "hijklmn" for c in "opqrst"]
+    words = {x: ["".join(pick.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(8)] for x in codes}
+    rows = [(f"{x}{i}", " ".join(pick.permutation(words[x] * 4)), x if i else None) for x in codes for i in range(4)]
+    table = spark.createDataFrame(rows, "key string, body string, code string")
+    found = identify_languages(table, train_text_model(table, "body", "code"), "key", "body", "code").collect()
+    assert len(codes) > 200 and {r.id: r.language for r in found} == {key: key[:3] for key, *_ in rows}
