@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.bpe import decode_tokens, encode_texts
+from lakeload.llm.chat import format_conversations, read_conversations
+from lakeload.llm.divergence import source_divergence
 from lakeload.llm.exact_dedup import exact_duplicates, normalised
 from lakeload.llm.language import identify_languages, page_text, train_text_model
 from lakeload.llm.mixing import mix_sources
 from lakeload.llm.near_dedup import near_duplicates
 from lakeload.llm.passages import repeated_passages, without_passages
+from lakeload.llm.quantise import compress_vectors
 from lakeload.llm.scoring import score_texts
 from lakeload.llm.sharding import balanced_shards
 from lakeload.llm.token_counts import count_tokens
@@ -109,3 +113,31 @@ def page_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
     model = train_text_model(pages, "text", "declared")
     return identify_languages(pages, model, "page_id", "text", "declared", "host").withColumnRenamed("id", "page_id")
+
+
+def source_term_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_divergence(_table(spark, tables, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, that of its label and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, tables, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    per_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and read them back: counts and digests of turns and learnt texts."""
+    vocabulary = read_vocabulary()
+    back = read_conversations(format_conversations(conversations, vocabulary), vocabulary)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.char_length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+        F.char_length("text").cast("long").alias("formatted_chars"),
+    )
