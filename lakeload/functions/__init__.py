@@ -1,6 +1,7 @@
 """Column functions: cleansing rules and text-to-number parsing."""
 
 from lakeload.functions.cleansing import (
+    calendar_day,
     clean_phone,
     clean_phone_bounded,
     clean_phone_bounded_from_digits,
@@ -12,9 +13,11 @@ from lakeload.functions.cleansing import (
     strip_leading_zeros,
     strip_phone_punctuation,
     strip_tax_id_punctuation,
+    utc_day,
 )
 
 __all__ = [
+    "calendar_day",
     "clean_phone",
     "clean_phone_bounded",
     "clean_phone_bounded_from_digits",
@@ -26,4 +29,5 @@ __all__ = [
     "strip_leading_zeros",
     "strip_phone_punctuation",
     "strip_tax_id_punctuation",
+    "utc_day",
 ]

@@ -99,6 +99,18 @@ def read_number(c: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def calendar_day(c: ColumnOrName) -> Column:
+    """The date that eight digits (``yyyyMMdd``) name; null for other text and for days that do not exist."""
+    text = _col(c)
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when((F.length(text) == 8) & text.rlike("^[0-9]{8}") & ~text.startswith("0000"), dashed.try_cast("date"))
+
+
+def utc_day(c: ColumnOrName) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def register_regex_replace(spark: SparkSession, name: str = "regex_replace") -> str:
     """Make ``name(input, pattern, replacement)`` callable from SQL in this session.
 

@@ -4,6 +4,7 @@ from lakeload.operators.audit import (
     FAILED,
     LOADED,
     NO_DATA,
+    feed_gaps,
     file_status,
     load_audit,
     load_history,
@@ -12,6 +13,7 @@ from lakeload.operators.audit import (
     run_status,
     select_period_winners,
 )
+from lakeload.operators.persons import contact_book, current_persons, person_history, year_in_review
 from lakeload.operators.profile import (
     DEFAULT_BANDS,
     HIGH_BAND_LABEL,
@@ -55,6 +57,9 @@ __all__ = [
     "Bands",
     "all_years_profile",
     "band_of",
+    "contact_book",
+    "current_persons",
+    "feed_gaps",
     "file_status",
     "filter_equals",
     "filter_year",
@@ -67,6 +72,7 @@ __all__ = [
     "profile_changes",
     "partition_from_path",
     "pending_files",
+    "person_history",
     "quarantine_summary",
     "profile_rows",
     "project_columns",
@@ -77,5 +83,6 @@ __all__ = [
     "totals_by_category",
     "touched_years",
     "valid_rows",
+    "year_in_review",
     "yearly_profile",
 ]

@@ -7,9 +7,10 @@ records with one partially aggregated ``groupBy``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeload.functions.cleansing import calendar_day
 from lakeload.sources.files import CORRUPT_COLUMN, SOURCE_COLUMN
 
 LOADED = 0
@@ -93,6 +94,20 @@ def select_period_winners(audit: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(audit: DataFrame, feed_column: str = "feed") -> DataFrame:
+    """Runs of days for which a feed delivered nothing usable, to request them again.
+
+    ``audit`` has ``period`` and ``valid_rows`` per file, and the feed's name. A day is covered if a
+    file of that period has a valid record; periods that are no calendar day, such as months, cover
+    nothing. One row per feed and unbroken run of days between the first and the last covered one.
+    """
+    day = calendar_day("period").alias("day")
+    covered = audit.where("valid_rows > 0").select(feed_column, day).where("day IS NOT NULL").distinct()
+    following = F.lead("day").over(Window.partitionBy(feed_column).orderBy("day"))
+    gaps = covered.select(feed_column, F.date_add("day", 1).alias("gap_from"), F.date_sub(following, 1).alias("gap_to"))
+    return gaps.where("gap_to >= gap_from").withColumn("days", (F.datediff("gap_to", "gap_from") + 1).cast("bigint"))
+
+
 def load_history(audit: DataFrame, run_column: str = "run_id") -> DataFrame:
     """One row per run of an audit table: folded status and file and record counts.
 

@@ -8,8 +8,8 @@ One run of :func:`ingest_directory`:
    source file, as Parquet in the shared work folder; if a scan fails, its file set is split
    in halves until the unreadable files are isolated, and those get status 1;
 3. counts total, valid and invalid records per file and gives each file a status;
-4. per period, lets the greatest path with a valid record fill the period's partition
-   (also against winners of earlier runs) and overwrites only those partitions;
+4. per period, lets the greatest path with a valid record (or, on request, the latest file) fill
+   the period's partition, also against winners of earlier runs, and overwrites only those partitions;
 5. archives the valid rows and the raw lines of every processed file (one with a period)
    and quarantines rejected lines, each per run and source file;
 6. writes the audit rows last, as the run's own partition of the audit table.
@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ from lakeload.sinks.writes import (
 )
 from lakeload.sources.files import (
     CORRUPT_COLUMN,
+    RUN_COLUMN,
     SOURCE_COLUMN,
     file_manifest,
     file_name_of,
@@ -88,7 +89,8 @@ class LoadSpec:
     """Where a feed lands, what it must match and where its outputs go.
 
     ``options`` go to the reader of ``format``; ``sep``, ``header``, ``encoding`` and ``quote``
-    are those of delimited text ("csv").
+    are those of delimited text ("csv"). Of several files of a period the greatest path fills its
+    partition, or with ``latest_wins`` the file with the latest time.
     """
 
     table: str
@@ -107,6 +109,7 @@ class LoadSpec:
     job_name: str = "load"
     format: str = "csv"
     options: dict[str, str] = field(default_factory=dict)
+    latest_wins: bool = False
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -123,6 +126,10 @@ class LoadSpec:
     def raw_lines_root(self) -> str:
         return self.archive_root.rstrip("/") + "/raw_lines"
 
+    @property
+    def archived_files_root(self) -> str:
+        return self.archive_root.rstrip("/") + "/files"
+
 
 @dataclass
 class LoadResult:
@@ -196,6 +203,23 @@ def _read_staged(spark: SparkSession, spec: LoadSpec, staging: str, readable: bo
     return spark.read.schema(full).parquet(f"{staging}/records")
 
 
+def _priority(spec: LoadSpec) -> Column:
+    """What decides between the files of a period: the greatest wins."""
+    return F.struct("modified", "path") if spec.latest_wins else F.struct("path")
+
+
+def fill_periods(spark: SparkSession, spec: LoadSpec, valid: DataFrame, winners: DataFrame, as_of: datetime) -> None:
+    """Replace the partition of each period in ``winners`` (``source_file``, ``_period``) with its file's records."""
+    # One row per period, written first: the join then knows how small it is and does not shuffle
+    # the records.
+    aside = _staging_dir(spark, spec, "winners", uuid.uuid4().hex[:16])
+    winners.write.parquet(aside)
+    loaded = valid.join(spark.read.schema(winners.schema).parquet(aside), SOURCE_COLUMN)
+    own = {spec.load_time_column: F.lit(as_of).cast("timestamp"), spec.partition_column: F.col("_period")}
+    columns = [own.get(c, F.col(c)).alias(c) for c in spark.table(spec.table).columns]
+    overwrite_dynamic(spark, loaded.select(*columns), spec.table)
+
+
 def _previous_winners(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataFrame | None:
     if not spark.catalog.tableExists(spec.audit_table):
         return None
@@ -203,7 +227,7 @@ def _previous_winners(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataF
         spark.table(spec.audit_table)
         .where((F.col("status") == 0) & F.col("path").isNotNull() & (F.col("run_id") != run_id))
         .groupBy("period")
-        .agg(F.max("path").alias("_previous"))
+        .agg(F.max(_priority(spec)).alias("_previous"))
     )
 
 
@@ -220,7 +244,6 @@ def ingest_files(
     A file without a length is missing; it is accounted for like an empty one.
     """
     ensure_audit_table(spark, spec.audit_table)
-    target = spark.table(spec.table)
     business = [f.name for f in _read_schema(spark, spec).fields if f.name != CORRUPT_COLUMN]
     attempt = uuid.uuid4().hex[:16]
     staging = _staging_dir(spark, spec, run_id, attempt)
@@ -252,29 +275,22 @@ def ingest_files(
 
     errors = spark.createDataFrame(list(failures.items()), "file_path string, error string")
     per_file = listed.join(errors, "file_path", "left")
+    # The archive names its own files, so that it can be read without the audit.
+    archived = per_file.where("length > 0 AND period IS NOT NULL AND error IS NULL").select(
+        "path", file_key(F.col("path"), attempt).alias("file_key"), F.lit(as_of).cast("timestamp").alias("archived_at"),
+        F.lit(run_id).alias(RUN_COLUMN),
+    )
+    archived.write.mode("append").partitionBy(RUN_COLUMN).parquet(spec.archived_files_root)
     audit = file_status(load_audit(staged, per_file)).cache()
 
-    # Period winners: greatest path with a valid record, also against earlier runs.
-    candidates = audit.where(F.col("status") == 0).groupBy("period").agg(F.max("path").alias("path"))
+    # Period winners among the files with a valid record, also against earlier runs.
+    candidates = audit.where(F.col("status") == 0).groupBy("period").agg(F.max(_priority(spec)).alias("_best"))
     previous = _previous_winners(spark, spec, run_id)
     if previous is not None:
-        candidates = candidates.join(previous, "period", "left").where(
-            F.col("_previous").isNull() | (F.col("path") >= F.col("_previous"))
-        ).drop("_previous")
-    # One row per period, written first: the join below then knows how small it is and does
-    # not shuffle the records.
-    winners = candidates.select(F.col("path").alias(SOURCE_COLUMN), F.col("period").alias("_period"))
-    winners.write.parquet(f"{staging}/winners")
-    winners = spark.read.schema(winners.schema).parquet(f"{staging}/winners")
-
+        candidates = candidates.join(previous, "period", "left").where("_previous IS NULL OR _best >= _previous")
+    winners = candidates.select(F.col("_best.path").alias(SOURCE_COLUMN), F.col("period").alias("_period"))
     valid = staged.where(F.col(CORRUPT_COLUMN).isNull())
-    loaded = valid.join(winners, SOURCE_COLUMN, "inner")
-    by_name = {
-        **{c: F.col(c) for c in business},
-        spec.load_time_column: F.lit(as_of).cast("timestamp"),
-        spec.partition_column: F.col("_period"),
-    }
-    overwrite_dynamic(spark, loaded.select(*[by_name[c].alias(c) for c in target.columns]), spec.table)
+    fill_periods(spark, spec, valid, winners, as_of)
 
     processed = period_of(file_name_of(F.col(SOURCE_COLUMN))).isNotNull()
     archive_valid_rows(valid.where(processed), spec.valid_rows_root, run_id, attempt, business)
@@ -336,13 +352,24 @@ def ingest_file_list(
     if not isinstance(paths, DataFrame):
         paths = spark.createDataFrame([(p,) for p in paths], "path string")
     wanted = paths.select("path").where(F.col("path").isNotNull()).distinct()
-    missing = F.concat(F.lit(root_path(spec.landing_root) + "/"), F.col("path"))
-    files = wanted.join(list_files(spark, spec.landing_root, spec.landing_root), "path", "left").withColumn(
-        "file_path", F.coalesce("file_path", missing)
-    )
+    files = locate_files(spark, spec, wanted)
     return ingest_files(spark, spec, files, run_id or new_run_id(spec.job_name), as_of or now_utc())
 
 
+def locate_files(spark: SparkSession, spec: LoadSpec, wanted: DataFrame) -> DataFrame:
+    """Add place, size and time to paths relative to the landing root; missing files have no size.
+
+    Only the folders of these paths are listed. A time that ``wanted`` brings along is kept.
+    """
+    folder = F.regexp_extract("path", "^(.*/)?[^/]*$", 1)
+    folders = [f"{spec.landing_root.rstrip('/')}/{row[0]}" for row in wanted.select(folder).distinct().collect()]
+    found = list_files(spark, folders, spec.landing_root).dropDuplicates(["path"])
+    if "modified" in wanted.columns:
+        found = found.drop("modified")
+    missing = F.concat(F.lit(root_path(spec.landing_root) + "/"), F.col("path"))
+    return wanted.join(found, "path", "left").withColumn("file_path", F.coalesce("file_path", missing))
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: load one landing directory and exit with the run's folded status."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.session import conf_override, dynamic_partition_overwrite, quote_identifier
-from lakeload.sources.files import FILE_KEY, RUN_COLUMN, SOURCE_COLUMN
+from lakeload.sources.files import FILE_KEY, OFFSET_COLUMN, RUN_COLUMN, SOURCE_COLUMN
 
 
 def conform_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -60,7 +60,7 @@ def overwrite_partition(
     df: DataFrame,
     table: str,
     partition_column: str,
-    value: str,
+    value: str | None,
     columns: Sequence[str] | None = None,
 ) -> None:
     """Replace partition ``partition_column = value`` with ``df``'s rows; keep all others.
@@ -78,7 +78,7 @@ def overwrite_partition(
     spark.sql(
         f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION ({quote_identifier(partition_column)} = :value) "
         f"SELECT {select} FROM {{src}}",
-        args={"table": table, "value": str(value)},
+        args={"table": table, "value": None if value is None else str(value)},
         src=df,
     )
 
@@ -164,6 +164,17 @@ def quarantine_invalid_rows(invalid: DataFrame, root: str, run_id: str, attempt:
 def archive_raw_lines(lines: DataFrame, root: str, run_id: str, attempt: str) -> None:
     """Keep each delivery as received, line by line, per run and source file.
 
-    ``lines`` has ``value`` and ``source_file``. The landing files stay where they are.
+    ``lines`` has ``value``, ``source_file`` and ``offset``, as :func:`lakeload.sources.read_text_lines`
+    gives them. The landing files stay where they are. A large file is read by several tasks; each
+    writes the lines from its offset on into a folder of that name, in their order, so the file's
+    first line is the first one under ``offset=0``.
     """
-    _write_by_run_and_file(lines.select("value", SOURCE_COLUMN), root, "text", run_id, attempt)
+    keys = [RUN_COLUMN, FILE_KEY, OFFSET_COLUMN]
+    (
+        lines.select(
+            "value", F.lit(run_id).alias(RUN_COLUMN), F.coalesce(file_key(F.col(SOURCE_COLUMN), attempt), F.lit("")).alias(FILE_KEY),
+            OFFSET_COLUMN, F.monotonically_increasing_id().alias("_order"),
+        )
+        .sortWithinPartitions(*keys, "_order").drop("_order")
+        .write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*keys).text(root)
+    )

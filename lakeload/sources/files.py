@@ -26,6 +26,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 SOURCE_COLUMN = "source_file"
 RUN_COLUMN = "run_id"
 FILE_KEY = "file_key"
+OFFSET_COLUMN = "offset"
 
 # Field separator used to read a whole line as one field. A line that holds it is malformed
 # to that reader, which then reports it as a whole in its corrupt-record column.
@@ -134,18 +135,22 @@ def _zero_byte_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "file_path string, length bigint, modified timestamp")
 
 
-def list_files(spark: SparkSession, path: str, root: str) -> DataFrame:
-    """The file at ``path``, or every file under it: path relative to ``root``, size and time.
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    conf = spark._jsc.hadoopConfiguration()
+    found = [(p, spark._jvm.org.apache.hadoop.fs.Path(p)) for p in paths]
+    return [p for p, path in found if path.getFileSystem(conf).exists(path)]
+
+
+def list_files(spark: SparkSession, path: PathArg, root: str) -> DataFrame:
+    """The file at each ``path``, or every file under it: path relative to ``root``, size and time.
 
     Only the listing is read, never the contents. A missing path gives no rows. Hidden files
     (names starting with ``_`` or ``.``) are skipped, as by every Spark file source.
     """
-    try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return _empty(spark, _schema_of(_MANIFEST_SCHEMA))
-        raise
+    paths = _existing(spark, _as_list(path))
+    if not paths:
+        return _empty(spark, _schema_of(_MANIFEST_SCHEMA))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     rows = files.select(F.col("path").alias("file_path"), "length", F.col("modificationTime").alias("modified"))
     return rows.union(_zero_byte_files(spark, files)).select(
         relative_to(F.col("file_path"), root).alias("path"), "file_path", "length", "modified"
@@ -166,16 +171,17 @@ def read_text_lines(
 ) -> DataFrame:
     """One row per line of the files, without the newline; header and empty lines kept.
 
-    Only a newline ends a line, so carriage returns stay in the text.
+    Only a newline ends a line, so carriage returns stay in the text. With ``with_source`` each line
+    carries its file and the ``offset`` at which the task that read it began.
     """
     paths = _as_list(paths)
     if not paths:
         cols = [T.StructField("value", T.StringType())]
         if with_source:
-            cols.append(T.StructField(SOURCE_COLUMN, T.StringType()))
+            cols += [T.StructField(OFFSET_COLUMN, T.LongType()), T.StructField(SOURCE_COLUMN, T.StringType())]
         return _empty(spark, T.StructType(cols))
     df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
-    return _with_source(df, root) if with_source else df
+    return _with_source(df.withColumn(OFFSET_COLUMN, F.col("_metadata.file_block_start")), root) if with_source else df
 
 
 def read_records(
@@ -453,4 +459,4 @@ def read_archive(
             raise
         rows = _empty(spark, _schema_of(full))
     files = audit.where(F.col("path").isNotNull()).select(RUN_COLUMN, FILE_KEY, F.col("path").alias(SOURCE_COLUMN))
-    return rows.join(files, [RUN_COLUMN, FILE_KEY]).drop(FILE_KEY)
+    return rows.join(files, [RUN_COLUMN, FILE_KEY]).drop(FILE_KEY, OFFSET_COLUMN)

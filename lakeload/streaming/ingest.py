@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.operators.audit import FAILED
-from lakeload.plans.ingest import LoadSpec, ensure_audit_table, ingest_files
+from lakeload.plans.ingest import LoadSpec, ensure_audit_table, ingest_files, locate_files
 from lakeload.session import now_utc
-from lakeload.sources.files import file_manifest, relative_to
+from lakeload.sources.files import relative_to
 
 
 # The fixed schema of the binary file source; the stream never selects ``content``.
@@ -33,14 +33,12 @@ def batch_run_id(spec: LoadSpec, batch_id: int) -> str:
     return f"{spec.job_name}-batch-{batch_id:010d}"
 
 
-def _unreadable_before(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataFrame | None:
-    """The files that earlier batches could not read and none has loaded since, as they are now."""
+def unreadable_before(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataFrame:
+    """Path and time of the files that earlier batches could not read and none has loaded since."""
     audit = spark.table(spec.audit_table).where((F.col("run_id") != run_id) & F.col("path").isNotNull())
-    last = audit.groupBy("path").agg(F.max_by(F.struct("status", "error"), F.struct("loaded_at", "run_id")).alias("last"))
-    failed = last.where((F.col("last.status") == FAILED) & F.col("last.error").isNotNull()).select("path")
-    if failed.isEmpty():
-        return None
-    return file_manifest(spark, spec.landing_root).drop("matched").join(failed, "path", "left_semi")
+    last = F.max_by(F.struct("status", "error", "modified"), F.struct("loaded_at", "run_id")).alias("last")
+    failed = (F.col("last.status") == FAILED) & F.col("last.error").isNotNull()
+    return audit.groupBy("path").agg(last).where(failed).select("path", "last.modified")
 
 
 def start_ingest_stream(
@@ -73,8 +71,9 @@ def start_ingest_stream(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session, run_id = batch.sparkSession, batch_run_id(spec, batch_id)
         files = batch.where(F.col("path").contains(spec.file_match))
-        again = _unreadable_before(session, spec, run_id)
-        if again is not None:
+        again = unreadable_before(session, spec, run_id).select("path")
+        if not again.isEmpty():
+            again = locate_files(session, spec, again).where("length IS NOT NULL")
             files = files.unionByName(again).dropDuplicates(["path"])
         if not files.isEmpty():
             ingest_files(session, spec, files, run_id, now_utc())
