@@ -32,6 +32,9 @@ OFFSET_COLUMN = "offset"
 # to that reader, which then reports it as a whole in its corrupt-record column.
 _WHOLE_LINE_SEP = "\u0000"
 
+# Characters up to the space are white space to that reader.
+_BLANK_LINE = r"\A[\x00-\x20]+\z"
+
 PathArg = str | Sequence[str]
 
 _MAX_LEN = 2147483647
@@ -200,9 +203,8 @@ def read_records(
 ) -> DataFrame:
     """Delimited records with the schema's columns plus a corrupt-record column.
 
-    A record is a non-empty line after each file's header (a line of only white space
-    counts as empty, as in Spark's CSV source). It is valid when it splits into
-    exactly as many fields as the schema has; then the marker is null. Otherwise its columns
+    A record is a non-empty line after each file's header, also one of only white space. It is
+    valid when it splits into exactly as many fields as the schema has; then the marker is null. Otherwise its columns
     take the first fields it has (the rest null) and the marker holds the raw line. Empty
     fields are null and spaces are kept. With ``with_source`` a ``source_file`` column holds
     the file's path (relative to ``root`` when given).
@@ -228,6 +230,8 @@ def read_records(
         .option("encoding", encoding)
         .load(paths)
     )
+    # That reader leaves out lines of only white space, so a text scan adds them.
+    blank = spark.read.options(**file_options).text(paths).where(F.col("value").rlike(_BLANK_LINE))
     options = {
         **record_options,
         "sep": sep,
@@ -236,15 +240,15 @@ def read_records(
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": corrupt_column,
     }
-    parsed = F.from_csv(F.coalesce("whole", "value"), ddl_of(full), options)
-    cols = []
+    source = [SOURCE_COLUMN] if with_source else []
     if with_source:
-        path = decoded_file_path()
-        cols.append((relative_to(path, root) if root else path).alias(SOURCE_COLUMN))
+        lines, blank = _with_source(lines, root), _with_source(blank, root)
+    lines = lines.select(F.coalesce("whole", "value").alias("value"), *source).union(blank.select("value", *source))
+    parsed = F.from_csv("value", ddl_of(full), options)
     # The parsed struct leaves through a one-row generator: a later filter on the marker
     # then stays above the parse instead of being pushed below it with a second copy of
     # the parse, so every line is parsed once.
-    return lines.select(F.inline(F.array(parsed)), *cols)
+    return lines.select(F.inline(F.array(parsed)), *source)
 
 
 def read_with_options(

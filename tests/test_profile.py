@@ -283,3 +283,12 @@ def test_refresh_empties_a_touched_year_left_without_rows(spark, people, playlis
     assert years == ["2024"]
     assert read_profile_year(spark, table, "2024").count() == 0
     assert read_profile_year(spark, table, "2023").count() == 3
+
+
+def test_partition_column_has_the_name_that_the_caller_gives(spark):
+    people = spark.createDataFrame(PEOPLE, PEOPLE_SCHEMA)
+    playlists = spark.createDataFrame(PLAYLISTS, PLAYLIST_SCHEMA)
+    assert run_yearly_profile(spark, people, playlists, "profile_by_ano", "2023", AS_OF, partition_column="ano") == 0
+    assert refresh_touched_years(spark, people, playlists.withColumn("dt_ing", F.lit("2")), "profile_by_ano", "1", partition_column="ano") == ["2023", "2024"]
+    assert spark.table("profile_by_ano").columns[-1] == "ano"
+    assert read_profile_year(spark, "profile_by_ano", "2024", "ano").count() == 3
