@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_file_order(table: DataFrame, into: str) -> DataFrame:
+    """Number the rows of a Parquet table 0, 1, 2, ... in the order in which they were written.
+
+    Spark reads files in any order and in any number of tasks. A row's place in its file and the
+    number in the file's name do not depend on that, so every scan gives a row the same number and
+    nothing has to be copied. Tables that are no plain scan of Parquet files are staged first.
+    """
+    try:
+        table.select("_metadata.row_index")
+    except AnalysisException:
+        table = staged(table, "rows")
+    path = F.col("_metadata.file_path")
+    written = F.regexp_extract("_path", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    earlier = Window.orderBy(written, "_path").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.
+    files = staged(table.select(path.alias("_path")).groupBy("_path").agg(F.count("*").alias("_rows")), "files")
+    files = files.select("_path", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    rows = table.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(staged(files, "files"), "_path").withColumn(into, F.col("_start") + F.col("_row")).drop("_path", "_row", "_start")
+
+
 def numbered(rows: DataFrame, group: str, key: Column, into: str) -> DataFrame:
     """Add the column ``into``: 0, 1, 2, ... within each value of ``group``, without gaps.
 
