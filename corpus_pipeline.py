@@ -1,7 +1,8 @@
 """Turn raw documents into a deduplicated, mixed and tokenised training corpus.
 
 Each stage reads the documents that the one before it kept, as Parquet, and returns a
-DataFrame; all but the last return the columns of ``documents``. ``run`` chains them.
+DataFrame; all but the last return the columns of ``documents``. ``run`` chains them. The order in
+which source mixing writes the documents is the column ``position`` of the result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.bpe import decode_tokens, encode_texts
-from lakeload.llm.common import staged
+from lakeload.llm.common import in_file_order, staged
 from lakeload.llm.exact_dedup import exact_duplicates
 from lakeload.llm.language import identify_languages, train_text_model
 from lakeload.llm.mixing import mix_sources
@@ -24,7 +25,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a ``row_key`` of their own: ids may be repeated or missing."""
-    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    return in_file_order(docs, "row_key")
 
 
 def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
@@ -67,12 +68,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; a text whose tokens do not decode to it would be marked."""
+    """Encode every text; a text whose tokens do not decode to it would be marked.
+
+    Sort by ``position`` to read the documents in the order of the mix.
+    """
     vocabulary = read_vocabulary()
-    rows = docs.select(F.struct("doc_id", "lang", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("row"), "text")
+    rows = in_file_order(docs, "position").select(F.struct("position", "doc_id", "lang", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")).alias("row"), "text")
     decoded = decode_tokens(encode_texts(rows, vocabulary, "row"), vocabulary)
     return decoded.select(
-        "doc_id.doc_id", "doc_id.lang", "doc_id.source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id.position", "doc_id.doc_id", "doc_id.lang", "doc_id.source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.xxhash64("text") == F.col("doc_id.hash")).alias("reversible"),
     )
 
