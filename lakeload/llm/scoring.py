@@ -1,4 +1,4 @@
-"""Language-model scores from n-gram counts held in a log-frequency Bloom filter."""
+"""Language-model scores from n-gram counts held in log-frequency Bloom filters."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.llm.common import by_key, slices, staged
+from lakeload.llm.common import by_key, in_file_order, slices, staged
 
 #: Bits that are set for each level of an n-gram.
-PROBES = 5
+PROBES = 7
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Stand before the first word and after the last one of a text.
 _START, _END = np.uint64(1), np.uint64(2)
@@ -25,11 +25,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(27))
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
-    """The number of binary digits of each count."""
-    return np.frexp(counts.astype(float))[1]
-
-
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of all tokens, of the tokens before them, and the number of tokens per text."""
     words = [(t or "").encode().lower().split() for t in texts]
@@ -46,279 +41,243 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return _mixed(before * _ODD + tokens) >> np.uint64(16) << np.uint64(16)
 
 
+def _part(names: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the counts that a name belongs to, by its upper bits."""
+    return (names >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+
+
 @dataclass
 class CountFilter:
     """Quantised n-gram counts as set membership.
 
     A count of level q (q - 1 is its binary logarithm, rounded down) is stored as the entries
-    (n-gram, 1) to (n-gram, q) and read by asking for one after the other. The filter consists of
-    ``len(segments)`` segments of ``2**bits`` bits; the upper bits of an n-gram's name choose the
-    segment. A stored level is never reported too low, and rarely too high. ``least`` has the lowest
-    level that each segment had room for; n-grams below it are not stored.
+    (n-gram, 1) to (n-gram, q) and read by asking for one after the other. Each part of the names has
+    a segment of its own, with room for its entries. A level is never reported too low, and rarely
+    too high.
     """
 
-    segments: np.ndarray
-    bits: int
-    least: np.ndarray
+    bits: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @staticmethod
     def _walk(names: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         first = _mixed(names + np.uint64(level * int(_ODD) % 2**64))
-        return first, _mixed(first + _ODD) | np.uint64(1)
+        return first >> np.uint64(1), _mixed(first + _ODD) >> np.uint64(8)
 
     @classmethod
-    def segment(cls, names: np.ndarray, counts: np.ndarray, bits: int) -> tuple[bytes, int]:
-        """One segment and its lowest level: if not all fit into half of its bits, the rarest n-grams stay out."""
-        levels = _levels(counts)
-        top = int(levels.max(initial=0))
-        entries = np.cumsum([(levels == q).sum() * q for q in range(top, 0, -1)])
-        least = top + 1 - int((entries * PROBES <= 0.69 * (1 << bits)).sum())
-        names, levels = names[levels >= least], levels[levels >= least]
-        filled, mask = np.zeros(1 << bits, np.uint8), np.uint64((1 << bits) - 1)
-        for level in range(1, top + 1):
+    def segment(cls, names: np.ndarray, counts: np.ndarray) -> bytes:
+        levels = np.frexp(counts.astype(float))[1]
+        size = 8 * (int(levels.sum() * PROBES / 0.69) // 8 + 1)
+        filled = np.zeros(size, np.uint8)
+        for level in range(1, levels.max(initial=0) + 1):
             first, step = cls._walk(names[levels >= level], level)
             for probe in range(PROBES):
-                filled[(first + step * np.uint64(probe)) & mask] = 1
-        return np.packbits(filled, bitorder="little").tobytes(), least
+                filled[(first + step * np.uint64(probe)) % np.uint64(size)] = 1
+        return np.packbits(filled, bitorder="little").tobytes()
 
-    def levels(self, names: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 for one never counted, -1 for one that may have been left out."""
-        segment = (names >> np.uint64(65 - len(self.segments).bit_length())).astype(np.int64)
-        found, left, mask = np.zeros(len(names), np.int64), np.arange(len(names)), np.uint64((1 << self.bits) - 1)
+    @classmethod
+    def joined(cls, segments: dict[int, bytes], parts: int) -> CountFilter:
+        """One filter from the segments of some parts; the others are empty."""
+        starts, sizes = np.zeros(parts, np.int64), np.full(parts, 8, np.uint64)
+        own = np.fromiter(segments, np.int64, len(segments))
+        lengths = np.array([len(s) for s in segments.values()], np.int64)
+        starts[own], sizes[own] = 8 * (np.cumsum(lengths) - lengths + 1), 8 * lengths
+        return cls(np.frombuffer(b"\0" + b"".join(segments.values()), np.uint8), starts, sizes)
+
+    def counts(self, names: np.ndarray) -> np.ndarray:
+        """The count of each n-gram, rounded down to a power of two; 0 for one never counted."""
+        part = _part(names, len(self.starts))
+        starts, sizes = self.starts[part], self.sizes[part]
+        found, left = np.zeros(len(names), np.int64), np.arange(len(names))
         for level in range(1, 64):
             first, step = self._walk(names[left], level)
             for probe in range(PROBES):
-                at = ((first + step * np.uint64(probe)) & mask).astype(np.int64)
-                hit = self.segments[segment[left], at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+                at = starts[left] + ((first + step * np.uint64(probe)) % sizes[left]).astype(np.int64)
+                hit = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
                 left, first, step = left[hit], first[hit], step[hit]
             if not len(left):
                 break
-            found[left] = level
-        least = self.least[segment]
-        return np.where(found >= least, found, np.where(least > 1, -1, 0))
-
-
-@dataclass
-class Model:
-    """What workers need to score texts; its size is bounded by the arguments of ``train``."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    single: CountFilter
-    double: CountFilter
-    n_tokens: int
-    n_words: int
-    unseen: float
-
-    def known(self, names: np.ndarray) -> np.ndarray:
-        """Counts of frequent words; 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(names), np.int64)
-        place = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
-        return np.where(self.words[place] == names, self.counts[place], 0)
+            found[left] = 1 << (level - 1)
+        return found
 
 
-def _planes(names: np.ndarray, low: int) -> bytes:
-    """Sorted names without their ``low`` lowest bytes, byte by byte: the upper ones compress."""
-    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, low:].T.tobytes()
+def _planes(numbers: np.ndarray, low: int = 0) -> bytes:
+    """Numbers without their ``low`` lowest bytes, byte by byte: the upper ones compress."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, low:].T.tobytes()
 
 
-def _names(data: bytes, low: int) -> np.ndarray:
+def _numbers(data: bytes, low: int = 0) -> np.ndarray:
     out = np.zeros((len(data) // (8 - low), 8), np.uint8)
     out[:, low:] = np.frombuffer(data, np.uint8).reshape(8 - low, -1).T
     return out.view("<u8").ravel()
 
 
-def _tally(batches: Iterator[pa.RecordBatch], parts: int, words: int = 600_000) -> Iterator[pa.RecordBatch]:
-    """Count tokens and pairs of some texts at a time; one row for each part of the names."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+_ASKED = "part long, chunk long, names binary, counts binary"
+
 
-    def rows() -> pa.RecordBatch:
-        keys, names, counts = [], [], []
+def _asked(batches: Iterator[pa.RecordBatch], parts: int, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The words and pairs of each chunk of texts, with their counts in its training texts.
+
+    One row for each part of the names: words have the parts 0, 1, ..., pairs those after them.
+    """
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def rows(chunk: int) -> pa.RecordBatch:
+        out = []
+        learn = np.concatenate([h[2] for h in held])
         for order in (0, 1):
-            own, n = np.unique(np.concatenate([h[order] for h in held]), return_counts=True)
-            cuts = np.searchsorted(own >> np.uint64(65 - parts.bit_length()), np.arange(1, parts, dtype=np.uint64))
-            for part, (a, b) in enumerate(zip(np.split(own, cuts), np.split(n, cuts))):
-                keys.append(order * parts + part)
-                names.append(_planes(a, 2 * order))
-                counts.append(b.astype("<u4").tobytes())
+            names = np.concatenate([h[order] for h in held])
+            own, (seen, n) = np.unique(names), np.unique(names[learn], return_counts=True)
+            counts = np.zeros(len(own), np.int64)
+            counts[np.searchsorted(own, seen)] = n
+            place = _part(own, parts)
+            cuts = np.flatnonzero(np.diff(place)) + 1
+            for first, a, b in zip(np.append(0, cuts), np.split(own, cuts), np.split(counts, cuts)):
+                out.append((order * parts + int(place[first]), chunk, _planes(a, 2 * order), _planes(b)))
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names), pa.array(counts)], ["part", "names", "counts"])
-
-    for batch in batches:
-        for part in slices(batch, 100):
-            tokens, before, _ = _tokens(part.column(0).to_pylist())
-            held.append((tokens, _pairs(before, tokens)))
-            if sum(len(h[0]) for h in held) >= words:
-                yield rows()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["part", "chunk", "names", "counts"])
+
+    last = None
+    for part in (part for batch in batches for part in slices(batch, 100)):
+        chunks = np.asarray(part.column(0))
+        cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1), len(chunks)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and (chunks[start] != last or sum(len(h[0]) for h in held) >= most):
+                yield rows(last)
+            last = int(chunks[start])
+            tokens, before, sizes = _tokens(part.column(2).slice(start, end - start).to_pylist())
+            learn = np.asarray(part.column(1).slice(start, end - start).to_numpy(zero_copy_only=False), bool)
+            held.append((tokens, _pairs(before, tokens), np.repeat(learn, sizes)))
     if held:
-        yield rows()
+        yield rows(last)
 
 
-_NGRAMS = "part long, word long, n long, pair long, level long, segment binary"
+_TOLD = "chunk long, part long, names binary, counts binary, tokens long, words long, once long"
 
 
-def _merged(batches: Iterator[pa.RecordBatch], parts: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of a part: a segment of the filter, all words, and the pairs that it has no room for."""
+def _told(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one part and tell every chunk those that it asked for.
 
-    def filled(rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        fields = [f.split() for f in _NGRAMS.split(", ")]
-        return pa.RecordBatch.from_arrays(
-            [columns.get(name, pa.nulls(rows, pa.binary() if kind == "binary" else pa.int64())) for name, kind in fields], [name for name, _ in fields]
-        )
-
-    for rows in by_key(batches, "part"):
-        low = 2 * (rows[0]["part"] // parts)
-        grams, at = np.unique(np.concatenate([_names(r["names"], low) for r in rows]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows])).astype(np.int64)
-        segment, least = CountFilter.segment(grams, n, bits)
-        yield filled(1, part=pa.array([rows[0]["part"]]), level=pa.array([least]), segment=pa.array([segment]))
-        if low:
-            levels = _levels(n).astype(np.int64)
-            out = levels < least
-            yield filled(int(out.sum()), pair=pa.array(grams[out].view(np.int64)), level=pa.array(levels[out]))
-        else:
-            yield filled(len(grams), word=pa.array(grams.view(np.int64)), n=pa.array(n))
-
-
-def train(texts: DataFrame, *, table_words: int = 2_000_000, filter_bytes: int = 32 << 20) -> tuple[Model, DataFrame, DataFrame]:
-    """Count words and word pairs of a one-column table of texts.
-
-    Returns the model, the exact counts of the words that its table lacks, and the levels of the
-    pairs that its filter lacks, both staged. The model holds the counts of at most ``table_words``
-    frequent words and a filter of at most ``filter_bytes``; together the three cover every text.
+    Words come back with exact counts, pairs as a segment of the chunk's filter. A row without a
+    chunk has the sums over all words.
     """
-    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
-    parts = 1 << min(16, max(8, (size >> 28).bit_length()))
-    bits = max(6, (min(filter_bytes * 8, 16 * size) // (2 * parts)).bit_length() - 1)
-    merged = staged(
-        texts.mapInArrow(lambda b: _tally(b, parts), "part long, names binary, counts binary")
-        .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(lambda b: _merged(b, parts, bits), _NGRAMS),
-        "ngrams",
-    )
-    words = merged.where("word IS NOT NULL").select("word", "n")
-    total = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    sizes = words.groupBy(F.floor(F.log2("n") * 4).alias("q")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("q")).collect()
-    least, room = 1 << 62, table_words
-    for row in sizes:
-        room -= row.words
-        if room < 0:
-            break
-        least = row.least
-    table = words.where(F.col("n") >= least).toArrow()
-    known, counts = np.asarray(table["word"]).view(np.uint64), np.asarray(table["n"])
-    order = np.argsort(known)
-    segments = np.zeros((2 * parts, max(1, (1 << bits) // 8)), np.uint8)
-    lowest = np.ones(2 * parts, np.int64)
-    for row in merged.where("segment IS NOT NULL").select("part", "level", "segment").toLocalIterator():
-        segments[row.part], lowest[row.part] = np.frombuffer(row.segment, np.uint8), row.level
-    n_tokens, n_words, once = (x or 0 for x in total)
-    model = Model(
-        known[order], counts[order], CountFilter(segments[:parts], bits, lowest[:parts]), CountFilter(segments[parts:], bits, lowest[parts:]),
-        n_tokens, n_words, (once + 1) / (n_tokens + 2),
-    )
-    return model, words.where(F.col("n") < least), merged.where("pair IS NOT NULL").select("pair", "level")
+    for rows in by_key(batches, "part"):
+        part, low = rows[0]["part"], 2 * (rows[0]["part"] // parts)
+        asked = [_numbers(r["names"], low) for r in rows]
+        names, at = np.unique(np.concatenate(asked), return_inverse=True)
+        n = np.zeros(len(names), np.int64)
+        np.add.at(n, at, np.concatenate([_numbers(r["counts"]) for r in rows]).astype(np.int64))
+        by_chunk: dict[int, list[np.ndarray]] = {}
+        for row, own in zip(rows, np.split(at, np.cumsum([len(a) for a in asked])[:-1])):
+            by_chunk.setdefault(row["chunk"], []).append(own[n[own] > 0])
+        out = []
+        for chunk, places in by_chunk.items():
+            own = np.unique(np.concatenate(places))
+            told = (None, CountFilter.segment(names[own], n[own])) if low else (_planes(names[own]), _planes(n[own]))
+            out.append((chunk, part, *told, None, None, None))
+        if not low:
+            out.append((None, part, None, None, int(n.sum()), int((n > 0).sum()), int((n == 1).sum())))
+        kinds = [pa.binary() if kind == "binary" else pa.int64() for _, kind in (f.split() for f in _TOLD.split(", "))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], [f.split()[0] for f in _TOLD.split(", ")])
 
 
-_SCORED = (
-    "doc_id long, word long, pair long, before long, n_word long, pair_level long, before_level long, "
-    "n_tokens long, n_known long, base_score double, score double"
-)
+@dataclass
+class Model:
+    """What is needed to score the texts of one chunk."""
 
+    words: np.ndarray
+    counts: np.ndarray
+    pairs: CountFilter
+    n_tokens: int
+    n_words: int
+    once: int
+    share: float
 
-def _scored(batches: Iterator[pa.RecordBatch], model: Model, share: float) -> Iterator[pa.RecordBatch]:
-    """One row of sums per text, and one for each token of which the model lacks a count.
+    def count(self, names: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(names), np.int64)
+        place = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
+        return np.where(self.words[place] == names, self.counts[place], 0)
 
-    Such a row has -1 for each count to be looked up by the name beside it. The names of all other
-    counts are arbitrary, so that a join spreads them.
-    """
-    names = [c.split()[0] for c in _SCORED.split(", ")]
-    for batch in batches:
-        for part in slices(batch, 200):
-            tokens, before, sizes = _tokens(part.column(1).to_pylist())
-            ids, owner = np.asarray(part.column(0).fill_null(-1)), np.repeat(np.arange(len(sizes)), sizes)
-            own, at = np.unique(tokens, return_inverse=True)
-            counts = model.known(own)[at]
-            found = counts > 0
-
-            pairs = _pairs(before, tokens)
-            pair, first = model.double.levels(pairs), np.zeros(len(tokens), np.int64)
-            seen = np.flatnonzero(pair)
-            first[seen] = model.single.levels(before[seen])
-            left = np.flatnonzero(first < 0)
-            exact = model.known(before[left])
-            first[left] = np.where(exact > 0, _levels(exact), np.where(before[left] == _START, 0, -1))
-            pair[first == 0] = 0
-            whole = found & (pair >= 0) & (first >= 0)
-            follows = np.where((pair > 0) & (first > 0), np.minimum(1.0, 2.0 ** (pair - first)), 0)
-
-            alone = (1 - model.unseen) * counts[whole] / max(1, model.n_tokens)
-            score = np.log10(share * follows[whole] + (1 - share) * alone)
-            base = np.log10((counts[found] + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-            sums = [np.bincount(owner[k], w, len(sizes)).astype(t) for k, w, t in ((found, None, int), (found, base, float), (whole, score, float))]
-            rest = np.flatnonzero(~whole)
-            any_name = _mixed(np.arange(len(ids) + len(rest)).astype(np.uint64) + tokens[0]) | np.uint64(1)
-            spread = any_name[len(ids) :]
-            looked_up = [
-                np.where(lacks[rest], name[rest], spread) for lacks, name in ((~found, tokens), (pair < 0, pairs), (first < 0, before))
-            ]
-            text = np.arange(len(any_name)) < len(ids)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(ids, ids[owner[rest]])),
-                *(pa.array(np.append(any_name[: len(ids)], x).view(np.int64)) for x in looked_up),
-                *(pa.array(np.append(np.zeros(len(ids), np.int64), x[rest]), mask=text) for x in (np.where(found, counts, -1), pair, first)),
-                *(pa.array(np.append(x, np.zeros(len(rest), x.dtype))) for x in (sizes, *sums)),
-            ], names)
+    def scores(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Tokens, tokens seen in training, base score and score of each text."""
+        tokens, before, sizes = _tokens(texts)
+        n, unseen = self.count(tokens), (self.once + 1) / (self.n_tokens + 2)
+        # As many texts begin as end.
+        first = self.count(np.where(before == _START, _END, before))
+        follows = np.minimum(1, self.pairs.counts(_pairs(before, tokens)) / np.maximum(1, first)) * (first > 0)
+        alone = np.where(n > 0, (1 - unseen) * n / max(1, self.n_tokens), unseen)
+        base = np.log10((n + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+        score = np.log10(self.share * follows + (1 - self.share) * alone)
+        starts = np.cumsum(sizes) - sizes
+        return [sizes, *(np.add.reduceat(x, starts) for x in ((n > 0).astype(np.int64), base, score))]
+
+
+def _scored(batches: Iterator[pa.RecordBatch], parts: int, totals: tuple[int, int, int], share: float) -> Iterator[pa.RecordBatch]:
+    """Score texts, each chunk of which follows the counts that it was told."""
+    chunk, told, model = None, [], None
+    for part in (part for batch in batches for part in slices(batch, 200)):
+        chunks, is_text = np.asarray(part.column(0)), np.asarray(part.column(1)) == 2 * parts
+        cuts = [0, *(np.flatnonzero((np.diff(chunks) != 0) | (np.diff(is_text))) + 1), part.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            run = part.slice(start, end - start)
+            if chunks[start] != chunk:
+                chunk, told, model = chunks[start], [], None
+            if not is_text[start]:
+                told += run.select(["part", "names", "counts"]).to_pylist()
+                continue
+            if model is None:
+                known = [r for r in told if r["part"] < parts]
+                words = np.concatenate([np.empty(0, np.uint64), *(_numbers(r["names"]) for r in known)])
+                counts = np.concatenate([np.empty(0, np.uint64), *(_numbers(r["counts"]) for r in known)]).astype(np.int64)
+                order, told = np.argsort(words), [r for r in told if r["part"] >= parts]
+                pairs = CountFilter.joined({r["part"] - parts: r["counts"] for r in told}, parts)
+                model, told = Model(words[order], counts[order], pairs, *totals, share), []
+            found = model.scores(run.column("text").to_pylist())
+            trained = np.full(run.num_rows, model.n_tokens)
+            yield pa.RecordBatch.from_arrays(
+                [run.column("doc_id"), *map(pa.array, (*found[:2], trained, *found[2:]))],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
 
 def score_texts(
     docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", *,
-    share: float = 0.1, table_words: int = 2_000_000, filter_bytes: int = 32 << 20,
+    share: float = 0.1, chunk_rows: int = 1024, part_bytes: int = 1 << 26,
 ) -> DataFrame:
     """Score whole texts with a word-pair model learnt from the rows where ``training`` holds.
 
     Tokens are words in lower case (ASCII letters, ASCII white space) and one end mark per text.
-    A token's probability is ``share`` times its share among the successors of the token before,
-    by the powers of two in their counts, plus the rest times its own share of all tokens; tokens never seen
-    have as much probability together as those seen once.
+    A token's probability is ``share`` times its share among the successors of the token before, with
+    the count of the pair rounded down to a power of two, plus the rest times its own share of all
+    tokens. Tokens never seen count as one, with the probability of all those seen once. So the
+    probabilities of all tokens that can follow another add up to 1 at most.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by word counts with half a count added) and ``score``
-    (log10 probability by the model).
+    (log10 probability by the model), one row for each input row.
 
-    Counts of frequent words and pairs are broadcast, in bounded size; those of the others are
-    joined, and they are too rare to crowd a task. Null texts count as empty. Ids are
-    unique and not negative; rows without an id are scored as one, with the id -1.
+    The counts of a large corpus fit into no worker. They are added up in parts, one for about
+    ``part_bytes`` of text, which get packed names from each chunk of ``chunk_rows`` texts and send back
+    what it needs: exact word counts, and a Bloom filter of the levels of its pairs. So every
+    count is used, and memory does not grow with the corpus. Null texts count as empty; ids may be
+    repeated or null. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    model, others, pairs = train(docs.where(training).select(text_col), table_words=table_words, filter_bytes=filter_bytes)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    scored = rows.mapInArrow(lambda b: _scored(b, sent.value, share), _SCORED)
-    scored = scored.join(others.hint("merge"), "word", "left")
-    if (model.double.least > 1).any():
-        scored = scored.join(pairs.hint("merge"), "pair", "left")
-    else:
-        scored = scored.withColumn("level", F.lit(0))
-    if (model.single.least > 1).any():
-        firsts = others.select(F.col("word").alias("before"), F.length(F.bin("n")).alias("first"))
-        scored = scored.join(firsts.hint("merge"), "before", "left")
-    else:
-        scored = scored.withColumn("first", F.lit(0))
-
-    def count(given: str, joined: str) -> Column:
-        return F.when(F.col(given) < 0, F.coalesce(joined, F.lit(0))).otherwise(F.col(given))
-
-    n, pair, first = count("n_word", "n"), count("pair_level", "level"), count("before_level", "first")
-    follows = F.when((pair > 0) & (first > 0), F.least(F.lit(1.0), F.pow(F.lit(2.0), pair - first))).otherwise(0.0)
-    alone = F.when(n > 0, (1 - model.unseen) * n / F.lit(float(max(1, model.n_tokens)))).otherwise(model.unseen)
-    score = F.log10(share * follows + (1 - share) * alone)
-    base = F.log10((n + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-    rare = F.col("n_word") < 0
-    return scored.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare, (n > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(rare, base).otherwise(F.col("base_score"))).alias("base_score"),
-        F.sum(F.when(F.col("n_word").isNotNull(), score).otherwise(F.col("score"))).alias("score"),
+    rows = in_file_order(docs.withColumn("_learn", F.coalesce(training, F.lit(False))), "_at")
+    rows = rows.select(F.floor(F.col("_at") / chunk_rows).alias("chunk"), "_learn", F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 << max(6, (size // part_bytes).bit_length())
+    told = staged(
+        rows.select("chunk", "_learn", "text").mapInArrow(lambda b: _asked(b, parts), _ASKED)
+        .repartition("part").sortWithinPartitions("part").mapInArrow(lambda b: _told(b, parts), _TOLD),
+        "counts",
+    )
+    totals = tuple(x or 0 for x in told.agg(F.sum("tokens"), F.sum("words"), F.sum("once")).first())
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    texts = rows.select("chunk", F.lit(2 * parts).cast("long").alias("part"), "doc_id", "text", *(F.lit(None).cast("binary").alias(c) for c in ("names", "counts")))
+    counts = told.where("chunk IS NOT NULL").select("chunk", "part", F.lit(None).cast(kind).alias("doc_id"), F.lit(None).cast("string").alias("text"), "names", "counts")
+    return counts.union(texts).repartition("chunk").sortWithinPartitions("chunk", "part").mapInArrow(
+        lambda b: _scored(b, parts, totals, share),
+        f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -149,8 +149,8 @@ def test_scores(docs, rows, nothing):
     words = {i: [*(t or "").encode().lower().split(), None] for i, t in rows}
     seen = Counter(w for i, ws in words.items() if i % 3 for w in ws)
     total, kinds = sum(seen.values()), len(seen)
-    for table_words in (2_000_000, 10, 0):
-        found = {r.doc_id: r for r in score_texts(docs, training, table_words=table_words).collect()}
+    for sizes in ({}, {"chunk_rows": 7, "part_bytes": 1000}):
+        found = {r.doc_id: r for r in score_texts(docs, training, **sizes).collect()}
         assert found.keys() == words.keys()
         for i, ws in words.items():
             assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(ws), sum(seen[w] > 0 for w in ws), total)
@@ -160,35 +160,41 @@ def test_scores(docs, rows, nothing):
     assert score_texts(nothing, training).collect() == []
 
 
-def test_scores_do_not_depend_on_the_size_of_the_filter(spark):
+def test_scores_are_those_of_the_word_pair_model(spark):
     pick = random.Random(4)
     texts = [" ".join(f"w{int(pick.paretovariate(0.7))}" for _ in range(60)) for _ in range(200)]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Seven successors that occur once each, as rounding up their shares would give too much in all.
+    texts += [" ".join(f"seven s{i}" for i in range(7))] * 2
+    ids = [None if i == 3 else i // 2 for i in range(len(texts))]
+    table = spark.createDataFrame([(i, t, n % 4 != 0) for n, (i, t) in enumerate(zip(ids, texts))], "doc_id long, text string, learn boolean")
     words = [["", *t.split(), None] for t in texts]
-    tokens = Counter(w for ws in words[:150] for w in ws[1:])
-    firsts = tokens | {"": 0}
-    pairs = Counter(p for ws in words[:150] for p in zip(ws, ws[1:]))
+    learnt = [ws for n, ws in enumerate(words) if n % 4]
+    tokens = Counter(w for ws in learnt for w in ws[1:])
+    firsts = tokens | Counter({"": len(learnt)})
+    pairs = Counter(p for ws in learnt for p in zip(ws, ws[1:]))
     total, unseen = sum(tokens.values()), (sum(n == 1 for n in tokens.values()) + 1) / (sum(tokens.values()) + 2)
 
-    def wanted(a, b):
-        seen = pairs[a, b] and firsts[a]
-        follows = min(1, 2.0 ** (pairs[a, b].bit_length() - firsts[a].bit_length())) if seen else 0
-        return log10(0.1 * follows + 0.9 * ((1 - unseen) * tokens[b] / total if tokens[b] else unseen))
+    def chance(a, b):
+        follows = 2 ** (pairs[a, b].bit_length() - 1) / firsts[a] if pairs[a, b] else 0
+        return 0.1 * follows + 0.9 * ((1 - unseen) * tokens[b] / total if tokens[b] else unseen)
 
-    expected = [sum(wanted(a, b) for a, b in zip(ws, ws[1:])) for ws in words]
-    for table_words in (2_000_000, 20):
-        for filter_bytes in (32 << 20, 4096):
-            found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") < 150, table_words=table_words, filter_bytes=filter_bytes).collect()}
-            assert np.mean([abs(found[i] - x) for i, x in enumerate(expected)]) < 0.5
+    expected = sorted((i is None, i or 0, sum(log10(chance(a, b)) for a, b in zip(ws, ws[1:]))) for i, ws in zip(ids, words))
+    for sizes in ({}, {"chunk_rows": 16, "part_bytes": 100}):
+        found = sorted((r.doc_id is None, r.doc_id or 0, r.score) for r in score_texts(table, F.col("learn"), **sizes).collect())
+        assert [f[:2] for f in found] == [e[:2] for e in expected]
+        # The filter may take a few pairs for more frequent than they are.
+        assert np.mean([abs(f[2] - e[2]) for f, e in zip(found, expected)]) < 0.1
+    for first in firsts:
+        assert sum(chance(first, b) for b in tokens) + 0.9 * unseen <= 1 + 1e-9
 
 
 def test_count_filter_never_reports_too_little():
-    names = np.random.default_rng(2).integers(0, 2**63, 2000).astype(np.uint64)
-    counts = np.arange(1, 2001)
-    segment, least = CountFilter.segment(names, counts, 19)
-    levels = CountFilter(np.frombuffer(segment, np.uint8)[None, :], 19, np.array([least])).levels(names)
-    wanted = np.array([int(c).bit_length() for c in counts])
-    assert (levels >= wanted).all() and (levels > wanted).mean() < 0.05
-    # A segment that is too small keeps the most frequent names.
-    small, least = CountFilter.segment(names, counts, 17)
-    assert (CountFilter(np.frombuffer(small, np.uint8)[None, :], 17, np.array([least])).levels(names[counts >= 1024]) >= 11).all()
+    names = np.random.default_rng(2).integers(0, 2**64, 4000, np.uint64)
+    counts, parts = np.arange(1, 2001), 16
+    own = names[:2000] >> np.uint64(60)
+    segments = {int(p): CountFilter.segment(names[:2000][own == p], counts[own == p]) for p in np.unique(own) if p != 5}
+    found = CountFilter.joined(segments, parts).counts(names)
+    wanted = np.array([1 << (int(c).bit_length() - 1) for c in counts]) * (own != 5)
+    assert (found[:2000] >= wanted).all() and (found[:2000] > wanted).mean() < 0.05
+    assert (found[2000:] > 0).mean() < 0.05
+
