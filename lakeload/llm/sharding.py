@@ -53,13 +53,42 @@ def _propagated(parts: DataFrame, quota: int, shards: int, rounds: int) -> DataF
     return parts
 
 
+def _exchanged(parts: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
+    """Let full shards exchange documents, so that links which fit into one shard are not left apart.
+
+    All documents of such a link go to the shard with most of them, full or not. What comes in and
+    what leaves nearly cancels out. Then whole links leave the shards that are over their quota for
+    those with room, as many as the excess needs, until little is left of it.
+    """
+    most = F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("most")
+    sizes = staged(parts.groupBy("link").agg(F.sum("n").alias("size"), most), "sizes")
+    fitting = sizes.where(F.col("size") <= quota).select("link", "most.shard", F.col("size").alias("n"), F.lit(True).alias("whole"))
+    larger = parts.join(sizes.where(F.col("size") > quota).select("link"), "link", "left_semi")
+    parts = staged(fitting.unionByName(larger.withColumn("whole", F.lit(False))), "parts")
+    for turn in range(rounds):
+        room = [quota - n for n in _loads(parts, "shard", F.col("n"), shards)]
+        free = [max(0, r) for r in room]
+        if min(room) >= 0 or not sum(free):
+            break
+        can_move = F.col("whole") & (F.col("n") <= max(free)) & (_pick(room, F.col("shard")) < 0)
+        movable = _loads(parts.where(can_move), "shard", F.col("n"), shards)
+        rates = [min(1.0, -r / n) if r < 0 < n else 0.0 for r, n in zip(room, movable)]
+        chance, way = (F.pmod(F.xxhash64("link", F.lit(2 * turn + k)), F.lit(1 << 30)) for k in (0, 1))
+        ends = [F.struct(F.lit(sum(free[: s + 1])).cast("long").alias("until"), F.lit(s).alias("shard")) for s in range(shards)]
+        target = F.element_at(F.filter(F.array(*ends), lambda e: F.pmod(way, F.lit(sum(free))) < e["until"]), 1)["shard"]
+        moves = can_move & (chance < _pick(rates, F.col("shard")) * (1 << 30))
+        parts = staged(parts.withColumn("shard", F.when(moves, target).otherwise(F.col("shard"))), "parts")
+    return parts.select("link", "shard", "n")
+
+
 def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", *, shards: int = 24, rounds: int = 12) -> DataFrame:
     """Put every row into one of ``shards`` shards whose row counts differ by one at most.
 
     Rows with an equal, non-null ``link`` should share a shard. They start in shards chosen by a
     hash of the id and move towards the shard where most of their neighbours are, for up to
-    ``rounds`` rounds, as far as the quotas allow; a link with more rows than a shard holds
-    fills several. Rows without neighbours then fill the gaps.
+    ``rounds`` rounds, as far as the quotas allow; then full shards exchange what is still apart. A
+    link with more rows than a shard holds fills several. Rows without neighbours fill the gaps. A few
+    links stay split where whole ones do not add up to a shard.
 
     Returns the columns of ``docs`` (read once, so pass no long texts), ``shard`` and ``slot``, which
     counts the rows of a shard from 0. Repeated rows are placed each; an empty table gives an
@@ -73,7 +102,7 @@ def balanced_shards(docs: DataFrame, link: str, id_col: str = "doc_id", *, shard
     parts = staged(
         spread.withColumn("size", F.sum("n").over(Window.partitionBy("link"))).where("size > 1").drop("size"), "parts"
     )
-    parts = _propagated(parts, total // shards, shards, rounds)
+    parts = _exchanged(_propagated(parts, total // shards, shards, rounds), total // shards, shards, rounds)
 
     until = F.sum("n").over(Window.partitionBy("link").orderBy("shard"))
     places = staged(

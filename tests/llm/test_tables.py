@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.llm.common import connected_components
 from lakeload.llm.language import identify_languages, train_text_model
@@ -35,6 +36,13 @@ def test_shards_are_even_and_keep_links_together(spark, links):
         assert all(len(groups[x]) == 1 for x in (1, 2, 3))
 
 
+def test_full_shards_exchange_rows(spark):
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 3).alias("link"))
+    found = balanced_shards(rows, "link").cache()
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {1000}
+    assert found.groupBy("link").agg(F.countDistinct("shard").alias("shards")).where("shards > 1").count() < 80
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5.0, "b": 3.3, "c": 1.1, "d": 0.001},
     {"big": 0.1 ** 0.5} | {f"s{i}": (0.2 / 19) ** 0.5 for i in range(19)},
