@@ -27,7 +27,7 @@ def test_archive_alone_rebuilds_the_table(spark, scratch):
     loaded = table_rows(spark, spec.table)
     assert len([r for r in loaded if r[4] == "20220901"]) == 901
     assert [r for r in loaded if r[4] == "20220813"] == [("Corrected", "1", "2", "3", "20220813")]
-    again = replace(spec, table="people_again", landing_root=scratch + "/gone", audit_table="never_made")
+    again = replace(spec, table="people_rebuilt", landing_root=scratch + "/gone", audit_table="never_made")
     catalog.create_table(spark, again.table, TARGET, partition_by=["dt_ing"])
     for _ in range(2):
         rebuild_from_archive(spark, again)
