@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from lakeload.llm.bpe import BytePairVocabulary, ChunkCache, TokenTexts, decode_tokens, encode_texts
 from lakeload.llm.exact_dedup import exact_duplicates
 from lakeload.llm.near_dedup import near_duplicates, shingles, super_minhash
-from lakeload.llm.passages import repeated_passages, without_passages
+from lakeload.llm.passages import repeated_passages, repeated_suffixes, without_passages
 from lakeload.llm.scoring import CountFilter, score_texts
 from lakeload.llm.token_counts import count_tokens
 
@@ -198,3 +198,17 @@ def test_count_filter_never_reports_too_little():
     assert (found[:2000] >= wanted).all() and (found[:2000] > wanted).mean() < 0.05
     assert (found[2000:] > 0).mean() < 0.05
 
+
+
+def test_internal_nodes_are_what_counting_finds():
+    pick = random.Random(5)
+    for _ in range(200):
+        words = np.array([pick.randint(0, 1) for _ in range(pick.randint(1, 60))])
+        depth = pick.randint(1, 8)
+        places = range(len(words) - depth + 1)
+        copies = np.array([pick.choice([1, 1, 2]) for _ in places], np.int64)
+        seen = Counter()
+        for i in places:
+            seen[tuple(words[i : i + depth])] += copies[i]
+        expected = [i for i in places if seen[tuple(words[i : i + depth])] > 1]
+        assert sorted(repeated_suffixes(words, np.array(places, np.int64), copies, depth)) == expected
