@@ -130,7 +130,7 @@ def _joined(batches: Iterator[pa.RecordBatch], directions: np.ndarray, least: fl
 
 def near_duplicate_vectors(
     table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", *,
-    least: float = 0.93, block_rows: int = 1024,
+    least: float = 0.93, block_rows: int = 8192,
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``least``.
 
@@ -142,6 +142,9 @@ def near_duplicate_vectors(
     their bounds in these dimensions are near enough; pairs of blocks are halved in the same way
     until a product of two short pieces decides. Equal vectors are compared once.
 
+    A task holds two blocks of up to ``block_rows`` vectors. A vector travels once for each block
+    near its own, so longer blocks mean less to shuffle: halve them only if memory is short.
+
     Vectors of one table have one length. Vectors that are null, empty, all zero or hold nulls, NaN
     or infinities, and those without a label, link with nothing. Ids are unique integers.
     """
