@@ -18,6 +18,9 @@ from lakeload.llm.common import by_key, slices, staged
 PREFIXES = (2, 4, 8, 16)
 #: Windows that one prefix stands for, about.
 _SHARE = 16
+#: Hash slots in which prefixes of a length are counted. Each task reports so many counts at
+#: most; on a corpus that fills all slots, groups are named by the longest prefixes.
+_SLOTS = 1 << 14
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -253,21 +256,20 @@ def repeated_passages(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     words = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     groups = 1 << max(6, (4 * words // group_words).bit_length())
-    slots = 1 << min(20, max(8, (4 * _SHARE * words // group_words).bit_length()))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(PREFIXES), slots), np.int64)
+        total = np.zeros((len(PREFIXES), _SLOTS), np.int64)
         for table in _batches(batches, 200_000):
             found = [w for t in table["text"].to_pylist() for w in (t or "").encode().split()]
             for level, names in enumerate(_prefixes(found)):
-                total[level] += np.bincount((names & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+                total[level] += np.bincount((names & np.uint64(_SLOTS - 1)).astype(np.int64), minlength=_SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["slot", "n"])
 
     counts = rows.mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    crowded = np.zeros(len(PREFIXES) * slots, bool)
+    crowded = np.zeros(len(PREFIXES) * _SLOTS, bool)
     crowded[[r.slot for r in counts.where(F.col("n") * _SHARE > group_words).select("slot").collect()]] = True
-    sent = docs.sparkSession.sparkContext.broadcast(crowded.reshape(len(PREFIXES), slots))
+    sent = docs.sparkSession.sparkContext.broadcast(crowded.reshape(len(PREFIXES), _SLOTS))
 
     grouped = rows.mapInArrow(lambda b: _grouped(b, window, groups, sent.value), _GROUPED)
     found = (
