@@ -13,7 +13,8 @@ from lakeload.operators.audit import (
     run_status,
     select_period_winners,
 )
-from lakeload.operators.persons import contact_book, current_persons, person_history, year_in_review
+from lakeload.operators.listening import profile_coverage, shareable_profile, styles_by_age
+from lakeload.operators.persons import contact_book, current_persons, lost_persons, person_history, year_in_review
 from lakeload.operators.profile import (
     DEFAULT_BANDS,
     HIGH_BAND_LABEL,
@@ -68,18 +69,22 @@ __all__ = [
     "label_bands",
     "load_audit",
     "load_history",
+    "lost_persons",
     "order_profile",
     "profile_changes",
     "partition_from_path",
     "pending_files",
     "person_history",
     "quarantine_summary",
+    "profile_coverage",
     "profile_rows",
     "project_columns",
     "run_status",
     "select_period_winners",
+    "shareable_profile",
     "stamp_date_keys",
     "stamp_load_time",
+    "styles_by_age",
     "totals_by_category",
     "touched_years",
     "valid_rows",

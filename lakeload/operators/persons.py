@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.cleansing import calendar_day, clean_phone, digits_only, read_number, utc_day
 from lakeload.operators.profile import is_four_digit_year, year_of
+from lakeload.sources.files import SOURCE_COLUMN
 
 
 def _by_day(people: DataFrame) -> DataFrame:
@@ -64,6 +65,25 @@ def contact_book(contacts: DataFrame, people: DataFrame) -> DataFrame:
     return entries.join(current_persons(people).select("cpf", "name"), "cpf", "left").select("cpf", "name", "phones", "latest_phone")
 
 
+def playlists_once(playlists: DataFrame) -> DataFrame:
+    """Playlists with their owner's digits as ``cpf``; those delivered again (same owner, name, style,
+    date and size) count once, those without an owner not at all."""
+    rows = playlists.select(digits_only("user_id").alias("cpf"), "list_name", "style", "dat_ref", "number_music")
+    return rows.where("cpf <> ''").distinct()
+
+
+def lost_persons(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Persons who were delivered but are missing from the loaded table, with the files that name them.
+
+    ``delivered`` holds the valid records of all files with their ``source_file``, ``loaded`` the
+    table. A person is lost if other files replaced theirs, or if theirs had no period. ``paths`` is
+    sorted and has no repeats.
+    """
+    known = loaded.select(digits_only("cpf").alias("cpf"))
+    named = delivered.select(digits_only("cpf").alias("cpf"), SOURCE_COLUMN).where("cpf <> ''").distinct()
+    return named.join(known, "cpf", "left_anti").groupBy("cpf").agg(F.sort_array(F.collect_list(SOURCE_COLUMN)).alias("paths"))
+
+
 def _greatest_first(value: str) -> list[Column]:
     """Keys whose ascending order is the descending one of a number, NaN before all others."""
     return [~F.isnan(value), -F.col(value)]
@@ -77,8 +97,7 @@ def year_in_review(people: DataFrame, playlists: DataFrame, year_column: str = "
     lower case, has the most songs (ties: the smaller text); ``songs_before`` is null unless the
     person has playlists in the preceding calendar year. The year is the last column.
     """
-    rows = playlists.select(digits_only("user_id").alias("cpf"), "list_name", "style", "dat_ref", "number_music")
-    rows = rows.where((F.col("cpf") != "") & is_four_digit_year(year_of(F.col("dat_ref")))).distinct()
+    rows = playlists_once(playlists).where(is_four_digit_year(year_of(F.col("dat_ref"))))
     styles = rows.groupBy("cpf", year_of(F.col("dat_ref")).alias("_year"), F.lower(F.trim("style")).alias("style")).agg(
         F.count("*").alias("playlists"), F.sum(read_number("number_music")).alias("songs")
     )

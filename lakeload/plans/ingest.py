@@ -203,7 +203,7 @@ def _read_staged(spark: SparkSession, spec: LoadSpec, staging: str, readable: bo
     return spark.read.schema(full).parquet(f"{staging}/records")
 
 
-def _priority(spec: LoadSpec) -> Column:
+def load_priority(spec: LoadSpec) -> Column:
     """What decides between the files of a period: the greatest wins."""
     return F.struct("modified", "path") if spec.latest_wins else F.struct("path")
 
@@ -227,7 +227,7 @@ def _previous_winners(spark: SparkSession, spec: LoadSpec, run_id: str) -> DataF
         spark.table(spec.audit_table)
         .where((F.col("status") == 0) & F.col("path").isNotNull() & (F.col("run_id") != run_id))
         .groupBy("period")
-        .agg(F.max(_priority(spec)).alias("_previous"))
+        .agg(F.max(load_priority(spec)).alias("_previous"))
     )
 
 
@@ -284,7 +284,7 @@ def ingest_files(
     audit = file_status(load_audit(staged, per_file)).cache()
 
     # Period winners among the files with a valid record, also against earlier runs.
-    candidates = audit.where(F.col("status") == 0).groupBy("period").agg(F.max(_priority(spec)).alias("_best"))
+    candidates = audit.where(F.col("status") == 0).groupBy("period").agg(F.max(load_priority(spec)).alias("_best"))
     previous = _previous_winners(spark, spec, run_id)
     if previous is not None:
         candidates = candidates.join(previous, "period", "left").where("_previous IS NULL OR _best >= _previous")

@@ -26,6 +26,22 @@ def contact_book(spark: SparkSession, folder: str) -> DataFrame:
     return ops.contact_book(read_table(spark, folder, "contacts"), read_table(spark, folder, "people"))
 
 
+def styles_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The styles of each age group and year, most listeners first."""
+    return ops.styles_by_age(read_table(spark, folder, "people"), read_table(spark, folder, "playlists"))
+
+
+def shareable_profile(spark: SparkSession, folder: str, salt: str = "sal-2024", fewest: int = 5) -> DataFrame:
+    """Profiles to hand to outside analysts. Pass a secret salt of your own for a real release."""
+    people, playlists = read_table(spark, folder, "people"), read_table(spark, folder, "playlists")
+    return ops.shareable_profile(people, playlists, salt, fewest, "ano")
+
+
+def profile_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many playlist rows the yearly profiles use, and why they leave out the rest."""
+    return ops.profile_coverage(read_table(spark, folder, "people"), read_table(spark, folder, "playlists"))
+
+
 def run_year_in_review(
     spark: SparkSession, people: DataFrame, playlists: DataFrame, table: str, partition_column: str = "year"
 ) -> None:
@@ -130,3 +146,48 @@ FROM years y JOIN ({PERSON_HISTORY_SQL}) h ON h.cpf = y.cpf AND h.valid_to IS NU
 LEFT JOIN favourites f ON f.cpf = y.cpf AND f.ano = y.ano
 LEFT JOIN years b ON b.cpf = y.cpf AND CAST(b.ano AS INT) = CAST(y.ano AS INT) - 1
 """
+
+_AGE_FROM = """CASE WHEN regexp_full_match(trim(age), '[0-9]{1,3}') AND TRY_CAST(trim(age) AS INT) <= 120
+                    THEN TRY_CAST(trim(age) AS INT) // 10 * 10 END"""
+_HEARD = f"""
+SELECT row_number() OVER () AS id, cpf, dat_ref, lower(trim(style)) AS style, TRY_CAST(trim(number_music) AS DOUBLE) AS songs
+FROM (SELECT DISTINCT {_DIGITS.format("user_id")} AS cpf, list_name, style, dat_ref, number_music FROM playlists)
+WHERE cpf <> '' AND trim(style) <> ''
+"""
+
+STYLES_BY_AGE_SQL = f"""
+WITH heard AS (
+  SELECT *, CASE WHEN regexp_full_match(replace(dat_ref, '-', ''), '[0-9]{{8}}')
+                 THEN CAST(try_strptime(replace(dat_ref, '-', ''), '%Y%m%d') AS DATE) END AS day
+  FROM ({_HEARD})),
+aged AS (
+  SELECT h.*, {_AGE_FROM} AS age_from FROM heard h JOIN ({PERSON_HISTORY_SQL}) v ON v.cpf = h.cpf
+  WHERE h.day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY h.id ORDER BY CASE WHEN valid_from <= day THEN valid_from END DESC NULLS LAST, valid_from) = 1)
+SELECT year(day) AS year, age_from, style, count(DISTINCT cpf) AS listeners, sum(songs) AS songs,
+       rank() OVER (PARTITION BY year(day), age_from ORDER BY count(DISTINCT cpf) DESC) AS place
+FROM aged GROUP BY year(day), age_from, style
+"""
+
+SHAREABLE_PROFILE_SQL = f"""
+WITH profiles AS (
+  SELECT h.cpf, {_AGE_FROM} AS age_from, style, count(*) AS playlists, sum(songs) AS songs, dat_ref[1:4] AS ano
+  FROM ({_HEARD}) h JOIN ({PERSON_HISTORY_SQL}) v ON v.cpf = h.cpf AND v.valid_to IS NULL
+  WHERE regexp_full_match(dat_ref[1:4], '[0-9]{{4}}') GROUP BY ALL)
+SELECT sha256('sal-2024' || cpf) AS listener, age_from, style, playlists, songs, ano FROM profiles
+QUALIFY count(*) OVER (PARTITION BY ano, age_from, style) >= 5
+"""
+
+PROFILE_COVERAGE_SQL = f"""
+WITH judged AS (
+  SELECT CASE WHEN regexp_full_match(dat_ref[1:4], '[0-9]{{4}}') THEN dat_ref[1:4] END AS year, user_id,
+         {_DIGITS.format("user_id")} AS digits, (SELECT count(*) FROM people WHERE cpf = user_id) AS times
+  FROM playlists),
+named AS (
+  SELECT *, CASE WHEN year IS NULL THEN 'no_year' WHEN times > 0 THEN 'counted' WHEN coalesce(digits, '') = '' THEN 'no_id'
+                 WHEN digits IN (SELECT {_DIGITS.format("cpf")} FROM people WHERE cpf IS NOT NULL) THEN 'spelling'
+                 ELSE 'unknown' END AS outcome
+  FROM judged)
+SELECT year, outcome, count(*) AS playlists, sum(CASE WHEN outcome = 'counted' THEN times ELSE 0 END) AS times_used
+FROM named GROUP BY year, outcome
+"""

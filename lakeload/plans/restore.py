@@ -1,17 +1,21 @@
-"""Rebuild a loaded table from the archive of its deliveries."""
+"""Restore a loaded table from the archive of its deliveries: rebuild it, or take back one load."""
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime
 from functools import reduce
+from itertools import batched
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.plans.ingest import LoadSpec, fill_periods
+from lakeload.catalog import drop_partitions
+from lakeload.operators.audit import FAILED, LOADED
+from lakeload.plans.ingest import LoadSpec, fill_periods, load_priority
 from lakeload.session import now_utc, shared_work_dir
+from lakeload.sinks.writes import overwrite_dynamic
 from lakeload.sources.files import (
     CORRUPT_COLUMN,
     FILE_KEY,
@@ -24,14 +28,20 @@ from lakeload.sources.files import (
     table_read_schema,
 )
 
+#: The archive's list of its files. A row without a path withdraws the file of its key.
+ARCHIVED_FILES = f"path string, {FILE_KEY} string, archived_at timestamp, {RUN_COLUMN} string"
 
-def _archived_records(spark: SparkSession, spec: LoadSpec) -> DataFrame:
-    """All archived lines as records, with the key of their file."""
+#: Periods restored by one write; the driver holds no more file keys at a time.
+PERIODS_PER_WRITE = 1_000
+
+
+def _archived_records(spark: SparkSession, spec: LoadSpec, files: str = "*") -> DataFrame:
+    """Archived lines as records, with the key of their file; ``files`` is a pattern of such keys."""
     schema = table_read_schema(spark, spec.table, spec.partition_column, spec.load_time_column)
     found = []
     # A delivery's header is the first line under its first offset; other offsets begin with records.
     for offsets, header in (("0", spec.header), ("[1-9]*", False)):
-        folders = f"{spec.raw_lines_root}/{RUN_COLUMN}=*/{FILE_KEY}=*/{OFFSET_COLUMN}={offsets}"
+        folders = f"{spec.raw_lines_root}/{RUN_COLUMN}=*/{FILE_KEY}={files}/{OFFSET_COLUMN}={offsets}"
         options = {**spec.reader_options, "header": str(header).lower()} if spec.format == "csv" else spec.reader_options
         try:
             found.append(read_with_options(spark, folders, schema, options, spec.format, with_source=True))
@@ -49,14 +59,16 @@ def rebuild_from_archive(spark: SparkSession, spec: LoadSpec, as_of: datetime |
 
     Neither landing files nor audit or old table are read, and the archive stays as it is. Of a file
     that several runs archived, the latest run counts. Per period the greatest path with a valid
-    record fills the partition, as in a load; repeating the rebuild leaves the same rows.
+    record fills the partition, as in a load; repeating the rebuild leaves the same rows. Loads taken
+    back by :func:`undo_load` stay out.
 
     This works for formats with one record per line. Loads with ``latest_wins`` have to be replayed
     from their landing files, because the archive keeps no arrival times.
     """
     if spec.latest_wins:
         raise ValueError("the archive does not know which file of a period came last")
-    files = spark.read.schema(f"path string, {FILE_KEY} string, archived_at timestamp, {RUN_COLUMN} string").parquet(spec.archived_files_root)
+    files = spark.read.schema(ARCHIVED_FILES).parquet(spec.archived_files_root)
+    files = files.where("path IS NOT NULL").join(files.where("path IS NULL").select(FILE_KEY), FILE_KEY, "left_anti")
     latest = files.groupBy("path").agg(F.max(F.struct("archived_at", RUN_COLUMN, FILE_KEY)).alias("_latest"))
     latest = latest.select(F.col("path").alias(SOURCE_COLUMN), F.col(f"_latest.{FILE_KEY}").alias(FILE_KEY))
     aside = f"{shared_work_dir(spark)}/rebuild-{uuid.uuid4().hex}"
@@ -66,3 +78,45 @@ def rebuild_from_archive(spark: SparkSession, spec: LoadSpec, as_of: datetime |
     period = period_of(file_name_of(F.col(SOURCE_COLUMN)))
     winners = valid.groupBy(period.alias("_period")).agg(F.max(SOURCE_COLUMN).alias(SOURCE_COLUMN))
     fill_periods(spark, spec, valid, winners, as_of or now_utc())
+
+
+def undo_load(spark: SparkSession, spec: LoadSpec, run_id: str) -> None:
+    """Take back one load: every partition that it filled holds its earlier rows again.
+
+    Those rows come from the archive, with the load time that they had. What filled a period is the
+    best file of all loads still standing, so loads made after the undone one keep their partitions;
+    periods that no other load filled are dropped (an external table keeps the dropped files). All
+    other partitions are left untouched.
+
+    The audit keeps the run's files, with status 1 and the error "undone", so the next directory load
+    takes them again unless they have left the landing folder. The audit is written last: an undo that
+    broke off can be repeated, and a second one changes nothing.
+    """
+    audit = spark.table(spec.audit_table)
+    undone = F.col(RUN_COLUMN) == run_id
+    loaded = audit.where((F.col("status") == LOADED) & F.col("path").isNotNull())
+    filled = F.struct(load_priority(spec).alias("rank"), "loaded_at", RUN_COLUMN, "path", FILE_KEY)
+    periods = loaded.groupBy("period").agg(F.max(filled).alias("last"), F.max(F.when(~undone, filled)).alias("before"))
+    aside = f"{shared_work_dir(spark)}/undo-{uuid.uuid4().hex}"
+    periods = periods.where(F.col(f"last.{RUN_COLUMN}") == run_id).select("period", "before.path", f"before.{FILE_KEY}", "before.loaded_at")
+    periods.write.parquet(f"{aside}/periods")
+    periods = spark.read.schema(periods.schema).parquet(f"{aside}/periods")
+
+    for group in batched(periods.toLocalIterator(), PERIODS_PER_WRITE):
+        drop_partitions(spark, spec.table, spec.partition_column, [row.period for row in group if row.path is None])
+        keys = [row[FILE_KEY] for row in group if row.path is not None]
+        if keys:
+            records = _archived_records(spark, spec, "{" + ",".join(keys) + "}").where(F.col(CORRUPT_COLUMN).isNull())
+            restored = records.join(periods, FILE_KEY)
+            own = {spec.load_time_column: F.col("loaded_at"), spec.partition_column: F.col("period")}
+            overwrite_dynamic(spark, restored.select(*[own.get(c, F.col(c)).alias(c) for c in spark.table(spec.table).columns]), spec.table)
+
+    rows = audit.where(undone & (F.col("status") == LOADED))
+    withdrawn = rows.select(F.lit(None).cast("string").alias("path"), FILE_KEY, F.lit(now_utc()).cast("timestamp").alias("archived_at"), RUN_COLUMN)
+    withdrawn.write.mode("append").partitionBy(RUN_COLUMN).parquet(spec.archived_files_root)
+    was_loaded = F.col("status") == LOADED
+    marked = audit.where(undone).withColumn("error", F.when(was_loaded, "undone").otherwise(F.col("error")))
+    marked = marked.withColumn("status", F.when(was_loaded, FAILED).otherwise(F.col("status")))
+    # A table cannot be read while it is overwritten.
+    marked.write.parquet(f"{aside}/audit")
+    overwrite_dynamic(spark, spark.read.schema(marked.schema).parquet(f"{aside}/audit"), spec.audit_table, rebalance=False)

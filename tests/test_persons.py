@@ -42,6 +42,9 @@ def test_reports_match_their_sql(spark, data_dir):
     con = tables(duckdb.connect(), folder)
     assert bag(persons.person_history(spark, folder).collect()) == bag(con.execute(persons.PERSON_HISTORY_SQL).fetchall())
     assert bag(persons.contact_book(spark, folder).collect()) == bag(con.execute(persons.CONTACT_BOOK_SQL).fetchall())
+    assert bag(persons.styles_by_age(spark, folder).collect()) == bag(con.execute(persons.STYLES_BY_AGE_SQL).fetchall())
+    assert bag(persons.shareable_profile(spark, folder).collect()) == bag(con.execute(persons.SHAREABLE_PROFILE_SQL).fetchall())
+    assert bag(persons.profile_coverage(spark, folder).collect()) == bag(con.execute(persons.PROFILE_COVERAGE_SQL).fetchall())
     people, playlists = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("people", "playlists"))
     persons.run_year_in_review(spark, people, playlists, "reviews", "ano")
     assert bag(spark.table("reviews").collect()) == bag(con.execute(persons.YEAR_IN_REVIEW_SQL).fetchall())
@@ -90,6 +93,48 @@ def test_other_years_of_the_review_survive(spark):
     ])
 
 
+PLAYLISTS = "user_id string, list_name string, style string, dat_ref string, number_music string"
+
+
+def test_listening_of_odd_rows(spark):
+    # Made-up persons: one who turns 20 between two playlists, one without a readable age, one unknown.
+    people = spark.createDataFrame(
+        [("Ana", "19", "1-1", "20240110", loaded(1)), ("Ana", " 20 ", "11", "20240201", loaded(1)), ("Bia", "121", "22", "20240101", loaded(1)), ("X", "5", "", None, loaded(1))] * 2,
+        PEOPLE,
+    )
+    playlists = spark.createDataFrame(
+        [
+            ("11", "a", "Rock", "20230101", "1"), ("1.1", "a", "Rock", "20230101", "1"), ("11", "b", " rock", "2023-01-31", "x"),
+            ("11", "c", "rock", "20240201", "2"), ("22", "d", "rock", "20240201", "4"), ("22", "d", "pop", "20240230", "4"),
+            ("33", "e", "rock", "20240201", "8"), ("22", "f", None, "20240201", "8"), (None, "g", "rock", "20240201", "8"),
+            ("", "h", "rock", "2024", "8"), ("22", "i", "rock", None, "8"), ("x", "j", "rock", "2024", "8"),
+        ],
+        PLAYLISTS,
+    )
+    assert bag(ops.styles_by_age(people, playlists).collect()) == bag(
+        [(2023, 10, "rock", 1, 1.0, 1), (2024, 20, "rock", 1, 2.0, 1), (2024, None, "rock", 1, 4.0, 1)]
+    )
+    assert bag(ops.profile_coverage(people, playlists).collect()) == bag([
+        ("2023", "counted", 2, 4), ("2023", "spelling", 1, 0), ("2024", "counted", 5, 10), ("2024", "unknown", 1, 0),
+        ("2024", "no_id", 2, 0), (None, "no_year", 1, 0),
+    ])
+    assert ops.shareable_profile(people, playlists, "made-up salt", 2).collect() == []
+    shared = ops.shareable_profile(people, playlists, "made-up salt", 1)
+    assert bag(shared.drop("listener").collect()) == bag(
+        [(20, "rock", 2, 1.0, "2023"), (20, "rock", 1, 2.0, "2024"), (None, "rock", 1, 4.0, "2024"), (None, "pop", 1, 4.0, "2024")]
+    )
+    assert shared.select("listener").distinct().count() == 2
+    for operator in (ops.styles_by_age, ops.profile_coverage):
+        assert operator(people.limit(0), playlists.limit(0)).collect() == []
+
+
+def test_lost_persons(spark):
+    delivered = [("1-2", "b"), ("12", "a"), ("1.2", "a"), ("3", "a"), ("03", "c"), (None, "a"), ("x", "a")]
+    stored = spark.createDataFrame([("0-3",), (None,)], "cpf string")
+    found = ops.lost_persons(spark.createDataFrame(delivered, "cpf string, source_file string"), stored).collect()
+    assert sorted(map(tuple, found)) == [("12", ["a", "b"]), ("3", ["a"])]
+
+
 def files_of(folder):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
 

@@ -4,10 +4,11 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload import catalog
 from lakeload.plans.ingest import ingest_directory
-from lakeload.plans.restore import rebuild_from_archive
+from lakeload.plans.restore import rebuild_from_archive, undo_load
 from lakeload.session import conf_override
 from lakeload.streaming.arrival import start_arrival_stream
 from tests.conftest import write_file
@@ -35,6 +36,38 @@ def test_archive_alone_rebuilds_the_table(spark, scratch):
     assert not spark.catalog.tableExists("never_made")
 
 
+def test_undone_load_gives_back_earlier_rows(spark, scratch):
+    spec = make_spec(spark, scratch, "people_undone")
+    days = [datetime(2025, 1, d, tzinfo=timezone.utc) for d in range(1, 5)]
+
+    def rows():
+        return sorted(map(tuple, spark.table(spec.table).select("name", "dt_ing", F.day("timestamp_ing")).collect()))
+
+    # Made-up deliveries: the second load replaces d1, resends d2, fills d4 and leaves d3 alone.
+    for name, line in (("a/person_feed_d1", "Old;1;1;1"), ("a/person_feed_d2", "First;1;1;1"), ("b/person_feed_d3", "Stays;1;1;1")):
+        write_file(spec.landing_root, name + ".csv", [HEADER, line, line])
+    ingest_directory(spark, spec, "first", days[0])
+    before = rows()
+    for name, line in (("b/person_feed_d1", "New;1;1;1"), ("a/person_feed_d2", "Resent;1;1;1"), ("a/person_feed_d3", "Loses;1;1;1"), ("a/person_feed_d4", "Only;1;1;1"), ("a/person_feed_d5", "Bad;1;1;1")):
+        write_file(spec.landing_root, name + ".csv", [HEADER, line])
+    ingest_directory(spark, spec, "second", days[1])
+    write_file(spec.landing_root, "b/person_feed_d5.csv", [HEADER, "Later;1;1;1"])
+    ingest_directory(spark, spec, "third", days[2])
+    assert ("New", "d1", 2) in rows() and ("Later", "d5", 3) in rows()
+    untouched = spark.table(spec.table).where("dt_ing IN ('d3', 'd5')").select("_metadata.file_path", "_metadata.file_modification_time")
+    files = sorted(map(tuple, untouched.collect()))
+    for _ in range(2):
+        undo_load(spark, spec, "second")
+        assert rows() == sorted([*before, ("Later", "d5", 3)])
+        assert sorted(map(tuple, untouched.collect())) == files
+    again = replace(spec, table="people_after_undo")
+    catalog.create_table(spark, again.table, TARGET, partition_by=["dt_ing"])
+    rebuild_from_archive(spark, again)
+    assert table_rows(spark, again.table) == table_rows(spark, spec.table)
+    # The undone files are pending again.
+    assert ingest_directory(spark, spec, "fourth", days[3]).audit.count() == 5
+
+
 @pytest.mark.parametrize("groups", [[[0, 1, 2, 3, 4, 5]], [[3, 1], [0, 5], [4, 2]]])
 def test_latest_arrival_wins_in_any_grouping(spark, scratch, groups):
     spec = make_spec(spark, scratch, f"people_arrived_{len(groups)}")
