@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.session import quote_identifier
+
 CORRUPT_COLUMN = "_corrupt_record"
 SOURCE_COLUMN = "source_file"
 RUN_COLUMN = "run_id"
@@ -206,7 +209,8 @@ def read_records(
     A record is a non-empty line after each file's header, also one of only white space. It is
     valid when it splits into exactly as many fields as the schema has; then the marker is null. Otherwise its columns
     take the first fields it has (the rest null) and the marker holds the raw line. Empty
-    fields are null and spaces are kept. With ``with_source`` a ``source_file`` column holds
+    fields are null and spaces are kept. Where the schema has whole numbers, a field must consist of ASCII
+    digits with an optional sign and fit the column's type. With ``with_source`` a ``source_file`` column holds
     the file's path (relative to ``root`` when given).
     """
     schema = _schema_of(schema)
@@ -244,11 +248,21 @@ def read_records(
     if with_source:
         lines, blank = _with_source(lines, root), _with_source(blank, root)
     lines = lines.select(F.coalesce("whole", "value").alias("value"), *source).union(blank.select("value", *source))
-    parsed = F.from_csv("value", ddl_of(full), options)
+    # The parser itself would take digits of any script, so whole numbers are read as text first.
+    whole = {f.name: f.dataType for f in data_fields if isinstance(f.dataType, T.IntegralType)}
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in whole else f for f in full.fields])
+    parsed = F.from_csv("value", ddl_of(as_text), options)
     # The parsed struct leaves through a one-row generator: a later filter on the marker
     # then stays above the parse instead of being pushed below it with a second copy of
     # the parse, so every line is parsed once.
-    return lines.select(F.inline(F.array(parsed)), *source)
+    if not whole:
+        return lines.select(F.inline(F.array(parsed)), *source)
+    records = lines.select(F.col("value").alias("_line"), *source, F.inline(F.array(parsed)))
+    texts = {name: F.col(quote_identifier(name)) for name in whole}
+    numbers = {name: F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(whole[name])) for name, text in texts.items()}
+    misfit = reduce(Column.__or__, [texts[name].isNotNull() & numbers[name].isNull() for name in whole])
+    marker = F.coalesce(F.col(corrupt_column), F.when(misfit, F.col("_line")))
+    return records.withColumns({**numbers, corrupt_column: marker}).select(*map(quote_identifier, full.fieldNames()), *source)
 
 
 def read_with_options(
@@ -317,7 +331,7 @@ def read_json_records(
     """UTF-8 JSON-lines records with a corrupt-record column, parsed per line by ``from_json``.
 
     As with delimited text, the whole schema is always parsed, so a later projection
-    cannot change which lines are corrupt. Blank lines are no records; a line that is not an
+    cannot change which lines are corrupt. Empty lines are no records; a line that is not an
     object, or holds a value that does not fit its column, is corrupt.
     """
     schema = _schema_of(schema)
@@ -332,7 +346,7 @@ def read_json_records(
     lines = spark.read.options(**file_options).text(paths)
     if with_source:
         lines = _with_source(lines, root)
-    lines = lines.where(F.trim("value") != "")
+    lines = lines.where("value <> ''")
     parsed = lines.select(F.col("value").alias("_line"), *source, F.inline(F.array(F.from_json("value", full, opts))))
     marker = F.when(F.ltrim("_line").startswith("{"), F.col(corrupt_column)).otherwise(F.col("_line"))
     return parsed.withColumn(corrupt_column, marker).select(*full.fieldNames(), *source)

@@ -313,6 +313,18 @@ def test_json_feed(spark, scratch):
     assert sorted(r["value"] for r in read_archive(spark, spec.error_root, result.audit).collect()) == sorted(bad)
 
 
+def test_typed_feed(spark, scratch):
+    # Made-up records; the third number has digits of another script.
+    spec = make_spec(spark, scratch, "typed_feed")
+    catalog.create_table(spark, "typed_target", "who string, day date, songs int, timestamp_ing timestamp, dt_ing string", partition_by=["dt_ing"])
+    spec = LoadSpec(**{**spec.__dict__, "table": "typed_target", "options": {"dateFormat": "yyyyMMdd"}})
+    bad = ["b;20240101;1.0", "c;20240101; 1", "d;20240101;\u0663", "e;20240230;1", "f;2024-01-01;1", "g;20240101;2147483648", "h;20240101"]
+    write_file(spec.landing_root, "x/person_feed_20220101.csv", ["who;day;songs", "a;20240131;+7", ";;", "z;20240101;-2147483648", *bad])
+    result = ingest_directory(spark, spec, as_of=AS_OF)
+    assert {(r.who, str(r.day), r.songs) for r in spark.table("typed_target").collect()} == {("a", "2024-01-31", 7), (None, "None", None), ("z", "2024-01-01", -(2**31))}
+    assert sorted(r["value"] for r in read_archive(spark, spec.error_root, result.audit).collect()) == sorted(bad)
+
+
 def test_fields_over_several_lines(spark, scratch):
     spec = make_spec(spark, scratch, "multi_feed")
     spec = LoadSpec(**{**spec.__dict__, "options": {"multiLine": "true"}})
