@@ -1,4 +1,5 @@
-"""Restore a loaded table from the archive of its deliveries: rebuild it, or take back one load."""
+"""Mend a loaded table from the archive of its deliveries: rebuild it, take back one load, or add
+lines that were rejected and have been corrected since."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from functools import reduce
 from itertools import batched
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.catalog import drop_partitions
@@ -23,7 +24,9 @@ from lakeload.sources.files import (
     RUN_COLUMN,
     SOURCE_COLUMN,
     file_name_of,
+    parse_lines,
     period_of,
+    read_archive,
     read_with_options,
     table_read_schema,
 )
@@ -51,7 +54,28 @@ def _archived_records(spark: SparkSession, spec: LoadSpec, files: str = "*") ->
     if not found:
         raise FileNotFoundError(f"no archived deliveries under {spec.raw_lines_root}")
     key = F.regexp_extract(SOURCE_COLUMN, f"/{FILE_KEY}=([^/]+)/", 1)
-    return reduce(DataFrame.unionAll, found).withColumn(FILE_KEY, key).drop(SOURCE_COLUMN)
+    records = reduce(DataFrame.unionAll, found).withColumn(FILE_KEY, key).drop(SOURCE_COLUMN)
+    if spec.format != "csv":
+        return records
+    corrected = _corrections(spark, spec).select(F.col("corrected").alias("value"), FILE_KEY, F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return records.unionByName(_parsed(spark, spec, corrected, [FILE_KEY]))
+
+
+def _parsed(spark: SparkSession, spec: LoadSpec, lines: DataFrame, keep: list[str]) -> DataFrame:
+    schema = table_read_schema(spark, spec.table, spec.partition_column, spec.load_time_column)
+    options = {k: v for k, v in spec.reader_options.items() if k.lower() not in ("header", "encoding")}
+    return parse_lines(lines, schema, {"escape": "\\", **options}, keep=keep)
+
+
+def _corrections(spark: SparkSession, spec: LoadSpec) -> DataFrame:
+    """The corrected lines of each archived file, and how often the file holds the rejected line."""
+    schema = f"{FILE_KEY} string, line string, corrected string, times long"
+    try:
+        return spark.read.schema(schema).parquet(f"{spec.archive_root.rstrip('/')}/corrections")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def rebuild_from_archive(spark: SparkSession, spec: LoadSpec, as_of: datetime | None = None) -> None:
@@ -80,6 +104,29 @@ def rebuild_from_archive(spark: SparkSession, spec: LoadSpec, as_of: datetime |
     fill_periods(spark, spec, valid, winners, as_of or now_utc())
 
 
+def _filled_by(spec: LoadSpec) -> Column:
+    """The greatest of these among a period's loaded files is the one in the table."""
+    return F.struct(load_priority(spec).alias("rank"), "loaded_at", RUN_COLUMN, "path", FILE_KEY)
+
+
+def _refill(spark: SparkSession, spec: LoadSpec, periods: DataFrame) -> None:
+    """Fill each ``period`` from the archived file ``path`` with its old load time; without one, drop it."""
+    for group in batched(periods.toLocalIterator(), PERIODS_PER_WRITE):
+        drop_partitions(spark, spec.table, spec.partition_column, [row.period for row in group if row.path is None])
+        keys = [row[FILE_KEY] for row in group if row.path is not None]
+        if keys:
+            records = _archived_records(spark, spec, "{" + ",".join(keys) + "}").where(F.col(CORRUPT_COLUMN).isNull())
+            restored = records.join(periods, FILE_KEY)
+            own = {spec.load_time_column: F.col("loaded_at"), spec.partition_column: F.col("period")}
+            overwrite_dynamic(spark, restored.select(*[own.get(c, F.col(c)).alias(c) for c in spark.table(spec.table).columns]), spec.table)
+
+
+def _rewrite_audit(spark: SparkSession, spec: LoadSpec, rows: DataFrame, aside: str) -> None:
+    """Replace whole runs of the audit, which cannot be read while it is overwritten."""
+    rows.write.parquet(f"{aside}/audit")
+    overwrite_dynamic(spark, spark.read.schema(rows.schema).parquet(f"{aside}/audit"), spec.audit_table, rebalance=False)
+
+
 def undo_load(spark: SparkSession, spec: LoadSpec, run_id: str) -> None:
     """Take back one load: every partition that it filled holds its earlier rows again.
 
@@ -95,21 +142,14 @@ def undo_load(spark: SparkSession, spec: LoadSpec, run_id: str) -> None:
     audit = spark.table(spec.audit_table)
     undone = F.col(RUN_COLUMN) == run_id
     loaded = audit.where((F.col("status") == LOADED) & F.col("path").isNotNull())
-    filled = F.struct(load_priority(spec).alias("rank"), "loaded_at", RUN_COLUMN, "path", FILE_KEY)
+    filled = _filled_by(spec)
     periods = loaded.groupBy("period").agg(F.max(filled).alias("last"), F.max(F.when(~undone, filled)).alias("before"))
     aside = f"{shared_work_dir(spark)}/undo-{uuid.uuid4().hex}"
     periods = periods.where(F.col(f"last.{RUN_COLUMN}") == run_id).select("period", "before.path", f"before.{FILE_KEY}", "before.loaded_at")
     periods.write.parquet(f"{aside}/periods")
     periods = spark.read.schema(periods.schema).parquet(f"{aside}/periods")
 
-    for group in batched(periods.toLocalIterator(), PERIODS_PER_WRITE):
-        drop_partitions(spark, spec.table, spec.partition_column, [row.period for row in group if row.path is None])
-        keys = [row[FILE_KEY] for row in group if row.path is not None]
-        if keys:
-            records = _archived_records(spark, spec, "{" + ",".join(keys) + "}").where(F.col(CORRUPT_COLUMN).isNull())
-            restored = records.join(periods, FILE_KEY)
-            own = {spec.load_time_column: F.col("loaded_at"), spec.partition_column: F.col("period")}
-            overwrite_dynamic(spark, restored.select(*[own.get(c, F.col(c)).alias(c) for c in spark.table(spec.table).columns]), spec.table)
+    _refill(spark, spec, periods)
 
     rows = audit.where(undone & (F.col("status") == LOADED))
     withdrawn = rows.select(F.lit(None).cast("string").alias("path"), FILE_KEY, F.lit(now_utc()).cast("timestamp").alias("archived_at"), RUN_COLUMN)
@@ -117,6 +157,66 @@ def undo_load(spark: SparkSession, spec: LoadSpec, run_id: str) -> None:
     was_loaded = F.col("status") == LOADED
     marked = audit.where(undone).withColumn("error", F.when(was_loaded, "undone").otherwise(F.col("error")))
     marked = marked.withColumn("status", F.when(was_loaded, FAILED).otherwise(F.col("status")))
-    # A table cannot be read while it is overwritten.
-    marked.write.parquet(f"{aside}/audit")
-    overwrite_dynamic(spark, spark.read.schema(marked.schema).parquet(f"{aside}/audit"), spec.audit_table, rebalance=False)
+    _rewrite_audit(spark, spec, marked, aside)
+
+
+def _latest_loads(audit: DataFrame) -> DataFrame:
+    """Path, run and archive key of the last load of each file."""
+    last = F.max(F.struct("loaded_at", RUN_COLUMN, FILE_KEY)).alias("last")
+    return audit.where("path IS NOT NULL").groupBy("path").agg(last).select("path", f"last.{RUN_COLUMN}", f"last.{FILE_KEY}")
+
+
+def open_quarantine(spark: SparkSession, spec: LoadSpec) -> DataFrame:
+    """Rejected lines that still wait for a correction: ``value`` with ``run_id`` and ``source_file``,
+    from the last load of each file."""
+    latest = _latest_loads(spark.table(spec.audit_table))
+    done = _corrections(spark, spec).join(latest, FILE_KEY).select(F.col("path").alias(SOURCE_COLUMN), F.col("line").alias("value"))
+    return read_archive(spark, spec.error_root, latest).join(done, [SOURCE_COLUMN, "value"], "left_anti")
+
+
+def apply_corrections(spark: SparkSession, spec: LoadSpec, corrections: DataFrame) -> None:
+    """Bring corrected lines from the quarantine into the table, as if the files had held them.
+
+    ``corrections`` has ``source_file``, the rejected ``line`` as quarantined and the ``corrected`` one,
+    which stands for every copy of that line in the file. A file that fills its period gets the lines
+    beside its other records; one without a valid record until now may take over its period.
+    Corrections that are invalid themselves, or match no quarantined line, are ignored; of several for
+    one line the first applied counts (in one call, the greatest).
+
+    The quarantine's files stay as written; applied lines are listed in the archive, and
+    :func:`open_quarantine` leaves them out. Everything else follows from archive and list, so a call that broke off can be
+    repeated and a second one changes no row. Only periods of corrected files are written.
+    This works for delimited text with one record per line.
+    """
+    if spec.format != "csv":
+        raise ValueError("only lines of delimited text can be corrected")
+    aside = f"{shared_work_dir(spark)}/corrections-{uuid.uuid4().hex}"
+    audit = spark.table(spec.audit_table)
+    fixes = corrections.groupBy(SOURCE_COLUMN, F.col("line").alias("value")).agg(F.max("corrected").alias("corrected"))
+    latest = _latest_loads(audit).join(fixes.select(F.col(SOURCE_COLUMN).alias("path")), "path", "left_semi")
+    rejected = read_archive(spark, spec.error_root, latest).groupBy(SOURCE_COLUMN, "value").agg(F.count("*").alias("times"))
+    found = rejected.join(fixes, [SOURCE_COLUMN, "value"]).join(latest.withColumnRenamed("path", SOURCE_COLUMN), SOURCE_COLUMN)
+    lines = found.select(FILE_KEY, F.col("value").alias("_rejected"), F.col("corrected").alias("value"), F.col("corrected").alias("_corrected"), "times")
+    valid = _parsed(spark, spec, lines, [FILE_KEY, "_rejected", "_corrected", "times"]).where(F.col(CORRUPT_COLUMN).isNull())
+    new = valid.select(FILE_KEY, F.col("_rejected").alias("line"), F.col("_corrected").alias("corrected"), "times")
+    new = new.join(_corrections(spark, spec), [FILE_KEY, "line"], "left_anti").select(FILE_KEY, "line", "corrected", "times")
+    new.write.parquet(f"{aside}/new")
+    spark.read.schema(new.schema).parquet(f"{aside}/new").write.mode("append").parquet(f"{spec.archive_root.rstrip('/')}/corrections")
+
+    # Counts follow from the list, not from the counts before, so that repeating this is harmless.
+    waiting = open_quarantine(spark, spec).groupBy(F.col(SOURCE_COLUMN).alias("path")).agg(F.count("*").alias("_waiting"))
+    touched = _corrections(spark, spec).join(latest, FILE_KEY, "left_semi").select(FILE_KEY).distinct().withColumn("_touched", F.lit(True))
+    runs = latest.select(RUN_COLUMN).distinct()
+    rows = audit.join(runs, RUN_COLUMN, "left_semi").join(touched, FILE_KEY, "left").join(waiting, "path", "left")
+    left = F.when(F.col("_touched"), F.coalesce("_waiting", F.lit(0))).otherwise(F.col("invalid_rows"))
+    rows = rows.withColumns({
+        "invalid_rows": left, "valid_rows": F.col("total_rows") - left,
+        "status": F.when(F.col("_touched"), LOADED).otherwise(F.col("status")),
+    })
+    _rewrite_audit(spark, spec, rows.select(audit.columns), aside)
+
+    loaded = spark.table(spec.audit_table).where((F.col("status") == LOADED) & F.col("path").isNotNull())
+    periods = loaded.groupBy("period").agg(F.max(_filled_by(spec)).alias("last")).select("period", "last.path", f"last.{FILE_KEY}", "last.loaded_at")
+    periods = periods.join(touched, FILE_KEY, "left_semi")
+    periods.write.parquet(f"{aside}/periods")
+    _refill(spark, spec, spark.read.schema(periods.schema).parquet(f"{aside}/periods"))

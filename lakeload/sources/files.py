@@ -236,33 +236,33 @@ def read_records(
     )
     # That reader leaves out lines of only white space, so a text scan adds them.
     blank = spark.read.options(**file_options).text(paths).where(F.col("value").rlike(_BLANK_LINE))
-    options = {
-        **record_options,
-        "sep": sep,
-        "quote": quote,
-        "escape": escape,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": corrupt_column,
-    }
     source = [SOURCE_COLUMN] if with_source else []
     if with_source:
         lines, blank = _with_source(lines, root), _with_source(blank, root)
     lines = lines.select(F.coalesce("whole", "value").alias("value"), *source).union(blank.select("value", *source))
+    return parse_lines(lines, full, {**record_options, "sep": sep, "quote": quote, "escape": escape}, corrupt_column, source)
+
+
+def parse_lines(
+    lines: DataFrame, schema: T.StructType, options: dict[str, str], corrupt_column: str = CORRUPT_COLUMN, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Split lines held in ``value`` into records as :func:`read_records` does; ``keep`` names columns to carry along."""
+    options = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column}
     # The parser itself would take digits of any script, so whole numbers are read as text first.
-    whole = {f.name: f.dataType for f in data_fields if isinstance(f.dataType, T.IntegralType)}
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in whole else f for f in full.fields])
+    whole = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, T.IntegralType)}
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in whole else f for f in schema.fields])
     parsed = F.from_csv("value", ddl_of(as_text), options)
     # The parsed struct leaves through a one-row generator: a later filter on the marker
     # then stays above the parse instead of being pushed below it with a second copy of
     # the parse, so every line is parsed once.
     if not whole:
-        return lines.select(F.inline(F.array(parsed)), *source)
-    records = lines.select(F.col("value").alias("_line"), *source, F.inline(F.array(parsed)))
+        return lines.select(F.inline(F.array(parsed)), *keep)
+    records = lines.select(F.col("value").alias("_line"), *keep, F.inline(F.array(parsed)))
     texts = {name: F.col(quote_identifier(name)) for name in whole}
     numbers = {name: F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(whole[name])) for name, text in texts.items()}
     misfit = reduce(Column.__or__, [texts[name].isNotNull() & numbers[name].isNull() for name in whole])
     marker = F.coalesce(F.col(corrupt_column), F.when(misfit, F.col("_line")))
-    return records.withColumns({**numbers, corrupt_column: marker}).select(*map(quote_identifier, full.fieldNames()), *source)
+    return records.withColumns({**numbers, corrupt_column: marker}).select(*map(quote_identifier, schema.fieldNames()), *keep)
 
 
 def read_with_options(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog
 from lakeload.plans.ingest import ingest_directory
-from lakeload.plans.restore import rebuild_from_archive, undo_load
+from lakeload.plans.restore import apply_corrections, open_quarantine, rebuild_from_archive, undo_load
 from lakeload.session import conf_override
 from lakeload.streaming.arrival import start_arrival_stream
 from tests.conftest import write_file
@@ -68,6 +68,31 @@ def test_undone_load_gives_back_earlier_rows(spark, scratch):
     assert ingest_directory(spark, spec, "fourth", days[3]).audit.count() == 5
 
 
+def test_corrected_lines_join_their_file(spark, scratch):
+    spec = make_spec(spark, scratch, "people_corrected")
+    # Made-up deliveries: b/d1 fills its period, a/d1 does not, b/d2 has no valid record until corrected.
+    bad = "Bad;1;1;1;extra"
+    for name, lines in (
+        ("a/person_feed_d1", ["Hidden;1;1;1", bad]), ("b/person_feed_d1", ["Good;1;1;1", bad, bad, "short"]),
+        ("a/person_feed_d2", ["Earlier;1;1;1"]), ("b/person_feed_d2", [bad]), ("a/person_feed_d3", ["Stays;1;1;1", "short"]),
+    ):
+        write_file(spec.landing_root, name + ".csv", [HEADER, *lines])
+    ingest_directory(spark, spec, as_of=datetime(2025, 1, 1, tzinfo=timezone.utc))
+    files = [f"{folder}/person_feed_{day}.csv" for folder in "ab" for day in ("d1", "d2", "d3")]
+    given = [(f, bad, "Bad;1;1;1") for f in files] + [("b/person_feed_d1.csv", "short", "still short"), (None, bad, "x"), ("c", None, None)]
+    corrections = spark.createDataFrame(given * 2, "source_file string, line string, corrected string")
+    untouched = spark.table(spec.table).where("dt_ing = 'd3'").select("_metadata.file_path", "_metadata.file_modification_time")
+    before = sorted(map(tuple, untouched.collect()))
+    for _ in range(2):
+        apply_corrections(spark, spec, corrections)
+        assert [(r[0], r[4]) for r in table_rows(spark, spec.table)] == [("Bad", "d1"), ("Bad", "d1"), ("Bad", "d2"), ("Good", "d1"), ("Stays", "d3")]
+        waiting = [(r.source_file, r.value) for r in open_quarantine(spark, spec).collect()]
+        assert sorted(waiting) == [("a/person_feed_d3.csv", "short"), ("b/person_feed_d1.csv", "short")]
+        assert sorted(map(tuple, untouched.collect())) == before
+    counts = {r.path: (r.valid_rows, r.invalid_rows, r.status) for r in spark.table(spec.audit_table).collect()}
+    assert counts["b/person_feed_d1.csv"] == (3, 1, 0) and counts["b/person_feed_d2.csv"] == (1, 0, 0) and counts["a/person_feed_d3.csv"] == (1, 1, 0)
+
+
 @pytest.mark.parametrize("groups", [[[0, 1, 2, 3, 4, 5]], [[3, 1], [0, 5], [4, 2]]])
 def test_latest_arrival_wins_in_any_grouping(spark, scratch, groups):
     spec = make_spec(spark, scratch, f"people_arrived_{len(groups)}")
