@@ -27,6 +27,7 @@ from lakeload.operators.profile import (
     label_bands,
     order_profile,
     profile_changes,
+    profile_changes_since,
     profile_rows,
     totals_by_category,
     touched_years,
@@ -72,6 +73,7 @@ __all__ = [
     "lost_persons",
     "order_profile",
     "profile_changes",
+    "profile_changes_since",
     "partition_from_path",
     "pending_files",
     "person_history",

@@ -265,6 +265,39 @@ def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     joined = b.join(a, [F.col(k + "_b").eqNullSafe(F.col(k + "_a")) for k in keys], "full_outer")
     key_cols = [F.coalesce(F.col(k + "_b"), F.col(k + "_a")).alias(k) for k in keys]
+    return _classified(joined.select(*key_cols, *[c + side for c in cols for side in ("_before", "_after")], "_in_before", "_in_after"))
+
+
+def profile_changes_since(
+    people: DataFrame, playlists: DataFrame, year: str, loaded_since: str, load_partition: str = "dt_ing", bands: Bands = DEFAULT_BANDS
+) -> DataFrame:
+    """What the loads since ``loaded_since`` changed in a year's profile, per group.
+
+    The result is that of :func:`profile_changes` between the profile of earlier rows and that of all
+    rows, but each table is read and reduced once, with the earlier rows counted beside all rows.
+    """
+    old = F.col(load_partition) < loaded_since
+    value = read_number("number_music")
+    per_key = playlists.where(F.col("dat_ref").startswith(year)).groupBy(F.col("user_id").alias("_key"), "style").agg(
+        F.sum(value).alias("_sum"), F.count("number_music").alias("_count"), F.count_if(old).alias("_old_rows"),
+        F.sum(F.when(old, value)).alias("_old_sum"), F.count(F.when(old, F.col("number_music"))).alias("_old_count"),
+    )
+    per_person = people.groupBy("name", "cpf").agg(F.count("*").alias("_times"), F.count_if(old).alias("_old_times"))
+    existed = (F.col("_old_rows") > 0) & (F.col("_old_times") > 0)
+    before, after = F.col("_old_sum") * F.col("_old_times"), F.col("_sum") * F.col("_times")
+    joined = per_person.join(per_key, F.col("cpf") == F.col("_key")).select(
+        "name", "cpf", "style", F.lit(year).alias("year_month"),
+        F.when(existed, before).alias("number_all_music_by_style_before"), after.alias("number_all_music_by_style_after"),
+        F.when(existed, F.col("_old_count") * F.col("_old_times")).alias("number_playlist_used_by_style_before"),
+        (F.col("_count") * F.col("_times")).alias("number_playlist_used_by_style_after"),
+        F.when(existed, band_of(before, bands)).alias("perfil_before"), band_of(after, bands).alias("perfil_after"),
+        F.when(existed, True).alias("_in_before"), F.lit(True).alias("_in_after"),
+    )
+    return _classified(joined)
+
+
+def _classified(joined: DataFrame) -> DataFrame:
+    """Groups with their values on both sides: name the kind of change and leave out equal ones."""
     tb, ta = F.col("number_all_music_by_style_before"), F.col("number_all_music_by_style_after")
     same_total = tb.eqNullSafe(ta) | (F.abs(tb - ta) <= F.greatest(F.abs(tb), F.abs(ta)) * TOTAL_TOLERANCE)
     same = (
@@ -278,7 +311,7 @@ def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(~F.coalesce(same, F.lit(False)), F.lit("changed"))
     )
     return joined.select(
-        *key_cols,
+        "name", "cpf", "style", "year_month",
         change.alias("change"),
         tb.alias("total_before"),
         ta.alias("total_after"),

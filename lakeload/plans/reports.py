@@ -77,12 +77,7 @@ def profile_year_changes(
     """What loads since ``loaded_since`` changed in a year's profile: the profile from
     rows loaded before the cutoff against the profile from all rows, per group."""
     people, playlists = read_table(spark, folder, "people"), read_table(spark, folder, "playlists")
-    as_of = now_utc()
-    before = ops.yearly_profile(
-        people.where(F.col("dt_ing") < loaded_since), playlists.where(F.col("dt_ing") < loaded_since), year, as_of
-    )
-    after = ops.yearly_profile(people, playlists, year, as_of)
-    return ops.profile_changes(before, after)
+    return ops.profile_changes_since(people, playlists, year, loaded_since)
 
 
 def filter_year(spark: SparkSession, folder: str, year: str = "2022") -> DataFrame:

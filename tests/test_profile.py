@@ -270,6 +270,19 @@ def test_profile_changes_classify_groups(spark):
     assert got == {"A": "changed", "B": "gone", "F": "changed", "G": "new"}
 
 
+def test_changes_in_one_pass_equal_two_profiles(spark, data_dir):
+    from lakeload import operators as ops
+
+    people, playlists = (spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet") for name in ("people", "playlists"))
+    as_of, cutoff = datetime(2025, 1, 1), F.col("dt_ing") < "20240601"
+    before = ops.yearly_profile(people.where(cutoff), playlists.where(cutoff), "2024", as_of)
+    want = ops.profile_changes(before, ops.yearly_profile(people, playlists, "2024", as_of))
+    got = ops.profile_changes_since(people, playlists, "2024", "20240601")
+    keys = ["name", "cpf", "style", "change", "playlists_before", "playlists_after", "perfil_before", "perfil_after"]
+    assert got.count() == want.count() > 0
+    assert got.select(keys).exceptAll(want.select(keys)).count() == 0
+
+
 def test_refresh_empties_a_touched_year_left_without_rows(spark, people, playlists):
     table = "profile_refresh_empty_test"
     run_profile_backfill(spark, people, playlists, table, AS_OF)
