@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from datetime import datetime, timezone
 
 import duckdb
@@ -17,6 +18,7 @@ from lakeload.operators import (
     totals_by_category,
     yearly_profile,
 )
+from lakeload.operators import profile
 from lakeload.plans import reports
 from lakeload.plans.profile import (
     read_profile_year,
@@ -24,6 +26,7 @@ from lakeload.plans.profile import (
     run_profile_backfill,
     run_yearly_profile,
 )
+from lakeload.session import conf_override
 
 AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
 # Made-up people and playlists for the tests; the tax IDs are invented.
@@ -139,6 +142,18 @@ def test_repeated_people_multiply_and_null_or_unmatched_keys_drop(spark):
     assert len(pairs) == 3 * 2 + 1
 
 
+def test_pairs_of_a_frequent_key_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profile, "ROWS_PER_BLOCK", 10)
+    people = spark.range(95).selectExpr("concat('P', id) AS name", "if(id < 90, '', if(id < 93, 'a', null)) AS cpf")
+    playlists = spark.range(330).selectExpr(
+        "if(id < 300, '', if(id < 325, 'a', null)) AS user_id", "concat('s', id) AS style", "'20240101' AS dat_ref", "'1' AS number_music"
+    )
+    with conf_override(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), conf_override(spark, "spark.sql.adaptive.enabled", "false"):
+        pairs = join_user_activity(people, playlists).withColumn("task", F.spark_partition_id()).collect()
+    assert len(pairs) == len({(r.name, r.style) for r in pairs}) == 90 * 300 + 3 * 25
+    assert max(Counter(r.task for r in pairs).values()) < 0.6 * len(pairs)
+
+
 def test_clean_ids_join_on_digits(spark):
     people = spark.createDataFrame([("Ana", "1", "012.345.678-90", "x"), ("Sem", "1", "abc", "x")], PEOPLE_SCHEMA)
     playlists = spark.createDataFrame(
