@@ -356,3 +356,14 @@ def test_the_stream_tries_unreadable_files_again(spark, scratch):
         start_ingest_stream(spark, spec, checkpoint).awaitTermination()
         write_file(spec.landing_root, "x/other.csv", ["beside the feed"])
     assert {r[0] for r in spark.table(spec.table).select("name").collect()} == {"Ana", "Bo"}
+
+
+def test_stream_batches_are_planned_as_adaptively_as_batch_loads(spark, scratch, monkeypatch):
+    spec = make_spec(spark, scratch, "people_adaptive")
+    build_landing(spec.landing_root)
+    seen = []
+    monkeypatch.setattr(
+        "lakeload.streaming.ingest.ingest_files", lambda session, *_: seen.append(session.conf.get("spark.sql.adaptive.enabled"))
+    )
+    start_ingest_stream(spark, spec, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert seen == [spark.conf.get("spark.sql.adaptive.enabled")] == ["true"]
