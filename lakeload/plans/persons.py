@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import operators as ops
@@ -54,33 +54,40 @@ def run_year_in_review(
     overwrite_dynamic(spark, rows, table)
 
 
-def _erase(spark: SparkSession, table: str, id_column: str, digits: list[str]) -> int:
-    """Delete the rows of the IDs from one table; returns how many there were."""
+def _erase(spark: SparkSession, table: str, id_column: str, digits: list[str]) -> tuple[int, int]:
+    """Delete the rows of the IDs from one table; returns how many there were and how many are left."""
     rows = spark.table(table)
     parts = partition_columns(spark, table)
     if len(parts) > 1:
         raise ValueError(f"{table} has more than one partition column")
     listed = F.coalesce(digits_only(id_column).isin(digits), F.lit(False))
-    # One row per partition that holds such rows; the driver knows all partitions anyway.
-    touched = rows.groupBy(*parts).agg(F.count_if(listed).alias("removed"), F.count("*").alias("n")).where("removed > 0").collect()
-    if not touched:
-        return 0
-    left = rows.where(~listed)
-    if parts:
-        values = [row[0] for row in touched if row.removed < row.n]
-        known = F.col(parts[0]).isin([v for v in values if v is not None])
-        left = left.where(known | F.col(parts[0]).isNull() if None in values else known)
-    # A table cannot be read while it is overwritten, so the remaining rows are written aside first.
-    aside = f"{shared_work_dir(spark)}/erase-{uuid.uuid4().hex}"
-    left.write.parquet(aside)
-    staged = spark.read.schema(left.schema).parquet(aside)
-    overwrite_dynamic(spark, staged, table)
-    if parts:
-        nothing = staged.drop(*parts).limit(0)
-        for row in touched:
-            if row.removed == row.n:
-                overwrite_partition(spark, nothing, table, parts[0], row[0])
-    return sum(row.removed for row in touched)
+    # One row per partition; the driver knows all partitions anyway.
+    counts = rows.groupBy(*parts).agg(F.count_if(listed).alias("removed"), F.count("*").alias("n")).collect()
+    touched = [row for row in counts if row.removed]
+    removed = sum(row.removed for row in touched)
+    if touched and parts:
+        _rewrite_partitions(spark, table, rows.where(~listed), parts[0], touched)
+    elif touched:
+        # An unpartitioned table cannot be read while it is overwritten, so the remaining rows are written aside first.
+        aside = f"{shared_work_dir(spark)}/erase-{uuid.uuid4().hex}"
+        rows.where(~listed).write.parquet(aside)
+        overwrite_dynamic(spark, spark.read.schema(rows.schema).parquet(aside), table)
+    return removed, sum(row.n for row in counts) - removed
+
+
+def _rewrite_partitions(spark: SparkSession, table: str, left: DataFrame, part: str, touched: list[Row]) -> None:
+    """Replace the touched partitions by the rows ``left`` of them.
+
+    The table may be read meanwhile: old files go only when all new ones have been written.
+    """
+    values = [row[0] for row in touched if row.removed < row.n]
+    if values:
+        known = F.col(part).isin([v for v in values if v is not None])
+        overwrite_dynamic(spark, left.where(known | F.col(part).isNull() if None in values else known), table)
+    nothing = spark.createDataFrame([], left.drop(part).schema)
+    for row in touched:
+        if row.removed == row.n:
+            overwrite_partition(spark, nothing, table, part, row[0])
 
 
 def erase_persons(spark: SparkSession, tables: Mapping[str, str], ids: Sequence[str]) -> DataFrame:
@@ -92,7 +99,7 @@ def erase_persons(spark: SparkSession, tables: Mapping[str, str], ids: Sequence[
     Returns ``table_name``, ``removed`` and ``kept`` (rows left) for every table.
     """
     digits = sorted({"".join(c for c in i if c in "0123456789") for i in ids} - {""})
-    found = [(table, _erase(spark, table, column, digits), spark.table(table).count()) for table, column in tables.items()]
+    found = [(table, *_erase(spark, table, column, digits)) for table, column in tables.items()]
     return spark.createDataFrame(found, "table_name string, removed long, kept long")
 
 

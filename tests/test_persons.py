@@ -1,5 +1,6 @@
 """Person history, contact book, year in review and erasure."""
 
+import glob
 import math
 import os
 from collections import Counter
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeload import catalog
 from lakeload import operators as ops
 from lakeload.plans import persons
+from lakeload.session import shared_work_dir
 from lakeload.sinks import overwrite_dynamic
 
 PEOPLE = "name string, age string, cpf string, dat_ref string, timestamp_ing timestamp"
@@ -147,8 +149,11 @@ def test_erasure_touches_only_what_it_must(spark, scratch, partition):
     catalog.create_table(spark, name, "id string, note string, day string", partition_by=partition, location=f"{scratch}/{name}")
     overwrite_dynamic(spark, spark.createDataFrame(rows, "id string, note string, day string"), name)
     before = files_of(f"{scratch}/{name}")
+    aside = set(glob.glob(f"{shared_work_dir(spark)}/erase-*"))
     found = persons.erase_persons(spark, {name: "id"}, ["1.2", "777", "-"]).collect()
     assert [tuple(r) for r in found] == [(name, 3, 5)]
+    if partition:
+        assert set(glob.glob(f"{shared_work_dir(spark)}/erase-*")) == aside, "the remaining rows were copied first"
     assert {r.note for r in spark.table(name).collect()} == set("bcdeg")
     after = files_of(f"{scratch}/{name}")
     if partition:
@@ -159,6 +164,22 @@ def test_erasure_touches_only_what_it_must(spark, scratch, partition):
     assert files_of(f"{scratch}/{name}") == after
 
 
+@pytest.mark.parametrize("partition", [["day"], []])
+def test_erasure_keeps_repeats_and_empties_tables(spark, scratch, partition):
+    name = f"erased_all_{len(partition)}"
+    schema = "id string, note string, day string"
+    catalog.create_table(spark, name, schema, partition_by=partition, location=f"{scratch}/{name}")
+    assert [tuple(r) for r in persons.erase_persons(spark, {name: "id"}, ["12"]).collect()] == [(name, 0, 0)]
+    # Made-up IDs; rows come twice, and one has no ID.
+    rows = [("1-2", "a", None), ("3", "b", None), ("3", None, "d1"), (None, "c", "d1"), ("12", "d", "d1")] * 2
+    overwrite_dynamic(spark, spark.createDataFrame(rows, schema), name)
+    assert [tuple(r) for r in persons.erase_persons(spark, {name: "id"}, ["12"]).collect()] == [(name, 4, 6)]
+    assert bag(spark.table(name).collect()) == bag([r for r in rows if r[0] in ("3", None)])
+    overwrite_dynamic(spark, spark.createDataFrame([("3", "b", "d1"), ("3", "b", None)], schema), name)
+    assert [tuple(r) for r in persons.erase_persons(spark, {name: "id"}, ["3"]).collect()] == [(name, 2, 0)]
+    assert spark.table(name).collect() == []
+
+
 def test_gaps_between_usable_deliveries(spark):
     files = [
         ("a", "20231230", 3), ("a", "20240102", 1), ("a", "20240101", 0), ("a", "20240103", 1), ("a", "202401", 9), ("a", None, 9),
