shareable_profile: take the totals once for both of their uses

Symptom: The query read the playlists twice and shuffled more than five times the size of its input.
Evidence: Profiles are used twice, to count the persons of each group and to release the rows. The count needs no totals, so Spark left them out there, could not reuse the shuffled totals, and scanned and shuffled all playlists again. On 0.08 GB that cost 102 of 416 MB shuffled.
Fix: The count names the totals, so both uses read the same shuffled rows. The common groups, one row per year, age group and style, are broadcast, so the profiles are not shuffled once more to meet them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 548 s, shuffle 4.65 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.45 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4359 -> 2615 s, shuffle 25.72 -> 19.34 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.70 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 951 -> 917 s, shuffle 4.17 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.43 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -63,9 +63,14 @@ def shareable_profile(people: DataFrame, playlists: DataFrame, salt: str, fewest
     totals = rows.groupBy("cpf", "_year", "style").agg(F.count("*").alias("playlists"), F.sum("songs").alias("songs"))
     profiles = totals.join(current_persons(people).select("cpf", age_group("age").alias("age_from")), "cpf")
     # Counted by a partial aggregation and joined back: a window would gather a common group in one task.
-    common = profiles.groupBy(F.col("_year").alias("_y"), F.col("age_from").alias("_a"), F.col("style").alias("_s")).count().where(F.col("count") >= fewest)
+    # Every profile passes this test. It names both totals because Spark would otherwise leave them out here,
+    # and then read and shuffle the playlists a second time instead of using the same totals twice.
+    listened = (F.col("playlists") > 0) | F.col("songs").isNotNull()
+    group = [F.col("_year").alias("_y"), F.col("age_from").alias("_a"), F.col("style").alias("_s")]
+    common = profiles.groupBy(*group).agg(F.count_if(listened).alias("listeners")).where(F.col("listeners") >= fewest).select("_y", "_a", "_s")
     same = (F.col("_year") == F.col("_y")) & F.col("age_from").eqNullSafe(F.col("_a")) & (F.col("style") == F.col("_s"))
-    return profiles.join(common, same, "left_semi").select(
+    # One row per year, age group and style: so few, however many profiles there are, that these need not be shuffled.
+    return profiles.join(F.broadcast(common), same, "left_semi").select(
         F.sha2(F.concat(F.lit(salt), "cpf"), 256).alias("listener"), "age_from", "style", "playlists", "songs", F.col("_year").alias(year_column)
     )
 

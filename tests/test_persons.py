@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeload import catalog
 from lakeload import operators as ops
 from lakeload.plans import persons
-from lakeload.session import shared_work_dir
+from lakeload.session import conf_override, shared_work_dir
 from lakeload.sinks import overwrite_dynamic
 
 PEOPLE = "name string, age string, cpf string, dat_ref string, timestamp_ing timestamp"
@@ -130,6 +130,19 @@ def test_listening_of_odd_rows(spark):
         assert operator(people.limit(0), playlists.limit(0)).collect() == []
 
 
+def test_shared_profiles_take_their_totals_once(spark, scratch):
+    # Made-up persons: two share a group although the sizes of one do not read, one is alone, one has no ID.
+    people = [("Ana", "31", "1-1", "20240110", loaded(1)), ("Bia", "39", "22", "20240110", loaded(1)), ("Caio", None, "33", "20240110", loaded(1)), ("X", "31", None, None, loaded(1))]
+    playlists = [("11", "a", "rock", "20240101", "1"), ("22", "b", "Rock ", "20240102", "x"), ("22", "b", None, "20240102", "2"), ("33", "c", "rock", "20240103", "4"), (None, "d", "rock", "20240103", "8")]
+    spark.createDataFrame(people * 2, PEOPLE).write.parquet(f"{scratch}/people.parquet")
+    spark.createDataFrame(playlists * 2, PLAYLISTS).write.parquet(f"{scratch}/playlists.parquet")
+    with conf_override(spark, "spark.sql.adaptive.enabled", "false"), conf_override(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shared = persons.shareable_profile(spark, scratch, "made-up salt", 2)
+        assert bag(shared.drop("listener").collect()) == bag([(30, "rock", 1, 1.0, "2024"), (30, "rock", 1, None, "2024")])
+        plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2, plan
+
+
 def test_lost_persons(spark):
     delivered = [("1-2", "b"), ("12", "a"), ("1.2", "a"), ("3", "a"), ("03", "c"), (None, "a"), ("x", "a")]
     stored = spark.createDataFrame([("0-3",), (None,)], "cpf string")
