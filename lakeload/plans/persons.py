@@ -83,7 +83,9 @@ def _rewrite_partitions(spark: SparkSession, table: str, left: DataFrame, part:
     values = [row[0] for row in touched if row.removed < row.n]
     if values:
         known = F.col(part).isin([v for v in values if v is not None])
-        overwrite_dynamic(spark, left.where(known | F.col(part).isNull() if None in values else known), table)
+        left_there = left.where(known | F.col(part).isNull() if None in values else known)
+        # The rows of a partition already lie together in its files, so they need no shuffle.
+        overwrite_dynamic(spark, left_there, table, rebalance=False)
     nothing = spark.createDataFrame([], left.drop(part).schema)
     for row in touched:
         if row.removed == row.n:
